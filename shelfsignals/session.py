@@ -19,6 +19,7 @@ BASE_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -42,7 +43,7 @@ def build_session(master: str | None = None, app_name: str = "shelfsignals",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in BASE_CONF.items():
-        if key != "spark.ui.enabled":
+        if not key.startswith("spark.ui."):
             spark.conf.set(key, value)
     ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
