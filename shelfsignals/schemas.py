@@ -72,6 +72,7 @@ SCAN_POINTS = _struct(("point_id", LONG), ("source", STR), ("latitude", DBL), ("
 # Side outputs.
 QUARANTINE = _struct(("rejected_at", TS), ("product_id", STR), ("product_name", STR),
                      ("reason", STR), ("batch_id", STR))
+QUARANTINE_COLUMNS = ["rejected_at", "product_id", "product_name", "reason"]
 ERRORS = _struct(("run_ts", TS), ("platform_name", STR), ("zone", STR), ("payload_seq", INT),
                  ("store_id", STR), ("status_code", STR), ("reason", STR))
 
