@@ -21,9 +21,11 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsignals.sources.tables import read_or_empty
-from shelfsignals.sources.warehouse import DATE_PART, Warehouse, write_partitioned
+from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, partitioned_schema,
+                                            write_partitioned)
 
 MergePolicy = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -110,3 +112,30 @@ def merge_into(wh: Warehouse, table: str, read_table: Callable[[], DataFrame],
                             lambda existing: policy(existing, staged), compression)
     _fs_delete(spark, staged_path)
     return emptied
+
+
+def snapshot_dates(wh: Warehouse, table: str, dates: list) -> None:
+    """Keep a copy of ``table``'s partitions for ``dates`` as they were before first change.
+
+    Copy-on-first-touch: only dates not yet copied are copied, so the
+    snapshot costs what the changed dates hold, not the whole table. The
+    copy is written before its marker, and the marker before any rewrite.
+    """
+    spark = wh.spark
+    markers = wh.path(f"_snapshots/{table}")
+    marker_schema = T.StructType([T.StructField("snapshotted", T.BooleanType()),
+                                  T.StructField(DATE_PART, T.DateType())])
+    done = set(distinct_dates(read_or_empty(spark, markers, marker_schema)))
+    todo = [d for d in dates if d not in done]
+    if not todo:
+        return
+    current = wh.read(table, keep_partition=True).where(F.col(DATE_PART).isin(todo))
+    write_partitioned(current, wh.path(f"{table}_base"), dynamic=True)
+    marks = spark.createDataFrame([(True, d) for d in todo], marker_schema)
+    write_partitioned(marks, markers, dynamic=True)
+
+
+def snapshot_of(wh: Warehouse, table: str) -> DataFrame:
+    """The snapshot rows of ``table`` (with the partition column)."""
+    return read_or_empty(wh.spark, wh.path(f"{table}_base"),
+                         partitioned_schema(wh.TABLE_SCHEMAS[table]))

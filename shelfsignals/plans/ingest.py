@@ -57,26 +57,6 @@ class IngestStore:
             quality.outlier_baseline(self.wh.history()).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _snapshot(self, table: str, dates: list) -> None:
-        """Copy partitions of ``table`` for ``dates`` not yet snapshotted."""
-        spark = self.spark
-        markers = self.wh.path(f"_snapshots/{table}")
-        marker_schema = partitioned_schema(T.StructType([T.StructField("snapshotted",
-                                                                       T.BooleanType())]))
-        done = set(storage.distinct_dates(read_or_empty(spark, markers, marker_schema)))
-        todo = [d for d in dates if d not in done]
-        if not todo:
-            return
-        current = self.wh.read(table, keep_partition=True).where(F.col(DATE_PART).isin(todo))
-        write_partitioned(current, self.wh.path(f"{table}_base"), dynamic=True)
-        marks = spark.createDataFrame([(True, d) for d in todo],
-                                      "snapshotted boolean, observed_date date")
-        write_partitioned(marks, markers, dynamic=True)
-
-    def _base(self, table: str) -> DataFrame:
-        schema = self.wh.TABLE_SCHEMAS[table]
-        return read_or_empty(self.spark, self.wh.path(f"{table}_base"), partitioned_schema(schema))
-
     # Landed rows ---------------------------------------------------------
     def land(self, landed: DataFrame, epoch: str) -> list:
         """Store landed rows under their run date and ``epoch``; returns the run dates."""
@@ -120,12 +100,12 @@ class IngestStore:
                 F.col("run_ts").alias("rejected_at"), "product_id", "product_name", "reason"),
             "rejected_at")
 
-        self._snapshot("history", dates)
-        self._snapshot("prices", dates)
-        storage.rewrite_dates(wh, "history", lambda: self._base("history"), dates,
+        storage.snapshot_dates(wh, "history", dates)
+        storage.snapshot_dates(wh, "prices", dates)
+        storage.rewrite_dates(wh, "history", lambda: storage.snapshot_of(wh, "history"), dates,
                               lambda base: storage.replace_keys(HISTORY_KEY)(base, accepted))
         hot_rows = with_date_part(price_rows_of_history(accepted), "timestamp")
-        storage.rewrite_dates(wh, "prices", lambda: self._base("prices"), dates,
+        storage.rewrite_dates(wh, "prices", lambda: storage.snapshot_of(wh, "prices"), dates,
                               lambda base: storage.replace_keys(PRICES_KEY)(base, hot_rows))
         storage.rewrite_dates(wh, "quarantine", self._quarantine_with_part, dates,
                               lambda _old: rejected)
