@@ -50,11 +50,15 @@ class IngestStore:
         self.rules = rules
 
     # Frozen inputs -------------------------------------------------------
-    def ensure_baseline(self) -> DataFrame:
-        """Outlier baseline over history as it was when the store was first used."""
+    def ensure_baseline(self, history: DataFrame | None = None) -> DataFrame:
+        """Outlier baseline over history as it was when the store was first used.
+
+        ``history`` (current history) defaults to the store's own history table.
+        """
         path = self.wh.path("baseline")
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            quality.outlier_baseline(self.wh.history()).write.mode("overwrite").parquet(path)
+            source = self.wh.history() if history is None else history
+            quality.outlier_baseline(source).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     # Landed rows ---------------------------------------------------------
@@ -130,15 +134,25 @@ def quality_schema():
                          T.StructField("reason", T.StringType())])
 
 
-def open_store(spark: SparkSession, root: str, job: str) -> IngestStore:
-    """A fresh warehouse with history and the hot tier imported, ready for ingest."""
-    wh = Warehouse.fresh(spark, job).import_tables(root, ["history", "prices"])
+def open_store(spark: SparkSession, root: str, job: str,
+               dates: list | None = None) -> IngestStore:
+    """A fresh warehouse with history and the hot tier imported, ready for ingest.
+
+    With ``dates`` (the run dates a batch carries) only those dates are
+    imported; the outlier baseline always covers all of history.
+    """
+    wh = Warehouse.fresh(spark, job).import_tables(root, ["history", "prices"], dates=dates)
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
     store = IngestStore(wh, rules)
-    store.ensure_baseline()
+    store.ensure_baseline(current_history(read_table(spark, root, "history")))
     return store
 
 
+def run_dates(landed: DataFrame) -> list:
+    """Distinct UTC run dates of landed rows (bounded by the calendar)."""
+    return storage.distinct_dates(with_date_part(landed.select("run_ts"), "run_ts"))
+
+
 def batch_epoch(root: str) -> str:
     """A stable epoch label for a batch run over the tables under ``root``."""
     return "batch-" + hashlib.sha1(root.encode()).hexdigest()[:12]
@@ -157,9 +171,9 @@ def ingest_landed_batch(spark: SparkSession, root: str) -> DataFrame:
     Returns one row per accepted key with the values written. Fails when no
     row is accepted.
     """
-    store = open_store(spark, root, "ingest-landed")
-    accepted = store.ingest(read_table(spark, root, "landed_products"), batch_epoch(root),
-                            require_valid=True)
+    landed = read_table(spark, root, "landed_products")
+    store = open_store(spark, root, "ingest-landed", dates=run_dates(landed))
+    accepted = store.ingest(landed, batch_epoch(root), require_valid=True)
     return written_rows(store, accepted)
 
 

@@ -33,6 +33,19 @@ from shelfsignals.sources.tables import read_or_empty, read_table
 DATE_PART = "observed_date"
 
 
+def _on_dates(ts: str, dates: list):
+    """Rows whose ``ts`` falls on one of ``dates``, as time-range tests the scan can push down."""
+    import datetime as dt
+    cond = None
+    for d in dates:
+        start = dt.datetime.combine(d, dt.time())
+        test = ((F.col(ts) >= F.lit(start.isoformat(sep=" ")).cast("timestamp"))
+                & (F.col(ts) < F.lit((start + dt.timedelta(days=1)).isoformat(sep=" "))
+                   .cast("timestamp")))
+        cond = test if cond is None else cond | test
+    return cond if cond is not None else F.lit(False)
+
+
 def with_date_part(df: DataFrame, ts: str) -> DataFrame:
     return df.withColumn(DATE_PART, F.to_date(F.col(ts)))
 
@@ -89,26 +102,28 @@ class Warehouse:
         return self.path(os.path.join("feeds", feed))
 
     # Import --------------------------------------------------------------
-    def import_tables(self, source_root: str, names) -> "Warehouse":
+    def import_tables(self, source_root: str, names, dates: list | None = None) -> "Warehouse":
         """Copy input tables into the warehouse layout.
 
         ``history`` is stored as current history (latest version per key),
         ``prices`` as the hot tier and ``cold_prices`` as the gzip archive.
+        With ``dates``, only those observation dates are copied; the filter
+        is on the time column, so Parquet statistics skip other row groups.
         """
         spark = self.spark
+        layouts = {"history": ("history", "observed_at", None),
+                   "prices": ("prices", "timestamp", None),
+                   "cold_prices": ("cold", "timestamp", "gzip")}
         for name in names:
-            if name == "history":
-                df = with_date_part(current_history(read_table(spark, source_root, "history")),
-                                    "observed_at")
-                write_partitioned(df, self.path("history"))
-            elif name == "prices":
-                df = with_date_part(read_table(spark, source_root, "prices"), "timestamp")
-                write_partitioned(df, self.path("prices"))
-            elif name == "cold_prices":
-                df = with_date_part(read_table(spark, source_root, "cold_prices"), "timestamp")
-                write_partitioned(df, self.path("cold"), compression="gzip")
-            else:
+            if name not in layouts:
                 raise ValueError(f"no warehouse layout for table {name!r}")
+            target, ts, compression = layouts[name]
+            df = read_table(spark, source_root, name)
+            if dates is not None:
+                df = df.where(_on_dates(ts, dates))
+            if name == "history":
+                df = current_history(df)
+            write_partitioned(with_date_part(df, ts), self.path(target), compression=compression)
         return self
 
 
