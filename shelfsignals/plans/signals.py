@@ -173,3 +173,15 @@ def signal_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.signal_reports(stockouts.brand_stockouts(current),
                                   indices.inflation_index(current))
 
+
+
+def price_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Selling-price changes of each listing between consecutive observations."""
+    from shelfsignals.operators import movements
+    return movements.price_change_log(load_current_history(spark, root))
+
+
+def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive out-of-stock observations of each listing."""
+    from shelfsignals.operators import movements
+    return movements.stockout_streaks(load_current_history(spark, root))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shelfsignals.operators import filters, history, indices, reports, spreads, stockouts
+from shelfsignals.operators import (filters, history, indices, movements, reports, spreads,
+                                    stockouts)
 from shelfsignals.plans import signals
 
 from .conftest import data_root
@@ -44,6 +45,8 @@ CASES = {
     "latest_tickers": (signals.latest_tickers, reports.LATEST_TICKERS_SQL, True),
     "brand_stockout_report": (signals.brand_stockout_report, reports.BRAND_STOCKOUT_REPORT_SQL,
                               True),
+    "price_change_log": (signals.price_change_log, movements.PRICE_CHANGE_LOG_SQL, False),
+    "stockout_streaks": (signals.stockout_streaks, movements.STOCKOUT_STREAKS_SQL, False),
 }
 
 
