@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfsignals.functions.classify import TARGET_ZONES, store_city
 from shelfsignals.operators import filters, indices, spreads, stockouts
 from shelfsignals.plans.storage import DEFAULT_AS_OF, FEDERATE_TIERS_SQL, federate_tiers
+from shelfsignals.session import reliable_checkpoint
 
 SERIES_COLUMNS = ["signal", "observed_date", "series", "value"]
 
@@ -40,13 +41,13 @@ def dashboard_signals(spark: SparkSession, root: str, city: str | None = None,
     * ``staples_index``    -- the in-stock basket index, with ``drift`` and ``volatility``
     * ``spread_pct``       -- per product (series ``product | brand``), no date
     """
-    rows = federated_rows(spark, root, city, as_of)
+    # Every series reads the federated rows; materialise them once.
+    rows = reliable_checkpoint(federated_rows(spark, root, city, as_of))
     brand = stockouts.brand_stockouts(rows).select(
         F.lit("brand_oos_rate").alias("signal"), "observed_date",
         F.concat_ws(" | ", "platform_name", "brand_name").alias("series"),
         F.col("oos_rate").alias("value"))
-    zone_rows = rows.join(filters.filter_target_zones(rows, TARGET_ZONES).select(
-        *filters.KEY_COLUMNS), filters.KEY_COLUMNS, "left_semi")
+    zone_rows = filters.keep_target_zones(rows, TARGET_ZONES)
     velocity = stockouts.stockout_velocity(stockouts.zone_stockouts(zone_rows))
     zone = (velocity.select(F.lit("zone_sr").alias("signal"), "observed_date",
                             F.col("zone").alias("series"), F.col("sr").alias("value"))

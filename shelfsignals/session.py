@@ -88,3 +88,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     Writing jobs keep their tables here, so two runs never share state.
     """
     return os.path.join(scratch_root(spark), "shelfsignals", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
