@@ -114,12 +114,16 @@ def merge_into(wh: Warehouse, table: str, read_table: Callable[[], DataFrame],
     return emptied
 
 
-def snapshot_dates(wh: Warehouse, table: str, dates: list) -> None:
+def snapshot_dates(wh: Warehouse, table: str, dates: list,
+                   source: Callable[[list], DataFrame] | None = None) -> None:
     """Keep a copy of ``table``'s partitions for ``dates`` as they were before first change.
 
     Copy-on-first-touch: only dates not yet copied are copied, so the
     snapshot costs what the changed dates hold, not the whole table. The
     copy is written before its marker, and the marker before any rewrite.
+    ``source(dates)`` supplies the rows (with the partition column) when the
+    table's original lives outside the warehouse; by default the
+    warehouse's own table is copied.
     """
     spark = wh.spark
     markers = wh.path(f"_snapshots/{table}")
@@ -129,7 +133,10 @@ def snapshot_dates(wh: Warehouse, table: str, dates: list) -> None:
     todo = [d for d in dates if d not in done]
     if not todo:
         return
-    current = wh.read(table, keep_partition=True).where(F.col(DATE_PART).isin(todo))
+    if source is None:
+        current = wh.read(table, keep_partition=True).where(F.col(DATE_PART).isin(todo))
+    else:
+        current = source(todo)
     write_partitioned(current, wh.path(f"{table}_base"), dynamic=True)
     marks = spark.createDataFrame([(True, d) for d in todo], marker_schema)
     write_partitioned(marks, markers, dynamic=True)

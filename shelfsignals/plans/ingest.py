@@ -29,7 +29,7 @@ from shelfsignals.operators import quality, storage
 from shelfsignals.operators.history import current_history
 from shelfsignals.plans.storage import history_rows, price_rows_of_history
 from shelfsignals.sources.tables import path_exists, read_or_empty, read_table
-from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, partitioned_schema,
+from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, on_dates, partitioned_schema,
                                             with_date_part, write_partitioned)
 
 HISTORY_KEY = list(schemas.HISTORY_KEY)
@@ -44,10 +44,24 @@ class NoValidRows(RuntimeError):
 class IngestStore:
     """A warehouse prepared for ingest: snapshots, frozen baseline and landed rows."""
 
-    def __init__(self, wh: Warehouse, rules):
+    def __init__(self, wh: Warehouse, rules, source_root: str | None = None):
         self.wh = wh
         self.spark = wh.spark
         self.rules = rules
+        self.source_root = source_root
+
+    def _source(self, table: str):
+        """Rows of ``table`` on given dates, read from the source tables (lazy import)."""
+        if self.source_root is None:
+            return None
+        name, ts = {"history": ("history", "observed_at"), "prices": ("prices", "timestamp")}[table]
+
+        def rows(dates: list) -> DataFrame:
+            df = read_table(self.spark, self.source_root, name).where(on_dates(ts, dates))
+            if name == "history":
+                df = current_history(df)
+            return with_date_part(df, ts)
+        return rows
 
     # Frozen inputs -------------------------------------------------------
     def ensure_baseline(self, history: DataFrame | None = None) -> DataFrame:
@@ -104,8 +118,8 @@ class IngestStore:
                 F.col("run_ts").alias("rejected_at"), "product_id", "product_name", "reason"),
             "rejected_at")
 
-        storage.snapshot_dates(wh, "history", dates)
-        storage.snapshot_dates(wh, "prices", dates)
+        storage.snapshot_dates(wh, "history", dates, self._source("history"))
+        storage.snapshot_dates(wh, "prices", dates, self._source("prices"))
         storage.rewrite_dates(wh, "history", lambda: storage.snapshot_of(wh, "history"), dates,
                               lambda base: storage.replace_keys(HISTORY_KEY)(base, accepted))
         hot_rows = with_date_part(price_rows_of_history(accepted), "timestamp")
@@ -134,25 +148,20 @@ def quality_schema():
                          T.StructField("reason", T.StringType())])
 
 
-def open_store(spark: SparkSession, root: str, job: str,
-               dates: list | None = None) -> IngestStore:
-    """A fresh warehouse with history and the hot tier imported, ready for ingest.
+def open_store(spark: SparkSession, root: str, job: str) -> IngestStore:
+    """A fresh warehouse over the tables under ``root``, ready for ingest.
 
-    With ``dates`` (the run dates a batch carries) only those dates are
-    imported; the outlier baseline always covers all of history.
+    Nothing is copied up front: the history and hot-tier partitions of a run
+    date are copied from ``root`` when an ingest first touches that date.
+    The outlier baseline is frozen now, over all of current history.
     """
-    wh = Warehouse.fresh(spark, job).import_tables(root, ["history", "prices"], dates=dates)
+    wh = Warehouse.fresh(spark, job)
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
-    store = IngestStore(wh, rules)
+    store = IngestStore(wh, rules, source_root=root)
     store.ensure_baseline(current_history(read_table(spark, root, "history")))
     return store
 
 
-def run_dates(landed: DataFrame) -> list:
-    """Distinct UTC run dates of landed rows (bounded by the calendar)."""
-    return storage.distinct_dates(with_date_part(landed.select("run_ts"), "run_ts"))
-
-
 def batch_epoch(root: str) -> str:
     """A stable epoch label for a batch run over the tables under ``root``."""
     return "batch-" + hashlib.sha1(root.encode()).hexdigest()[:12]
@@ -172,7 +181,7 @@ def ingest_landed_batch(spark: SparkSession, root: str) -> DataFrame:
     row is accepted.
     """
     landed = read_table(spark, root, "landed_products")
-    store = open_store(spark, root, "ingest-landed", dates=run_dates(landed))
+    store = open_store(spark, root, "ingest-landed")
     accepted = store.ingest(landed, batch_epoch(root), require_valid=True)
     return written_rows(store, accepted)
 

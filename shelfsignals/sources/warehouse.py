@@ -33,7 +33,7 @@ from shelfsignals.sources.tables import read_or_empty, read_table
 DATE_PART = "observed_date"
 
 
-def _on_dates(ts: str, dates: list):
+def on_dates(ts: str, dates: list):
     """Rows whose ``ts`` falls on one of ``dates``, as time-range tests the scan can push down."""
     import datetime as dt
     cond = None
@@ -120,7 +120,7 @@ class Warehouse:
             target, ts, compression = layouts[name]
             df = read_table(spark, source_root, name)
             if dates is not None:
-                df = df.where(_on_dates(ts, dates))
+                df = df.where(on_dates(ts, dates))
             if name == "history":
                 df = current_history(df)
             write_partitioned(with_date_part(df, ts), self.path(target), compression=compression)
