@@ -34,16 +34,20 @@ DATE_PART = "observed_date"
 
 
 def on_dates(ts: str, dates: list):
-    """Rows whose ``ts`` falls on one of ``dates``, as time-range tests the scan can push down."""
+    """Rows whose ``ts`` falls on one of ``dates``.
+
+    One time-range test over the span of ``dates`` is pushed down to the
+    Parquet scan (row groups outside it are skipped); the exact set test on
+    the date runs on what is left.
+    """
     import datetime as dt
-    cond = None
-    for d in dates:
-        start = dt.datetime.combine(d, dt.time())
-        test = ((F.col(ts) >= F.lit(start.isoformat(sep=" ")).cast("timestamp"))
-                & (F.col(ts) < F.lit((start + dt.timedelta(days=1)).isoformat(sep=" "))
-                   .cast("timestamp")))
-        cond = test if cond is None else cond | test
-    return cond if cond is not None else F.lit(False)
+    if not dates:
+        return F.lit(False)
+    low = dt.datetime.combine(min(dates), dt.time())
+    high = dt.datetime.combine(max(dates), dt.time()) + dt.timedelta(days=1)
+    span = ((F.col(ts) >= F.lit(low.isoformat(sep=" ")).cast("timestamp"))
+            & (F.col(ts) < F.lit(high.isoformat(sep=" ")).cast("timestamp")))
+    return span & F.to_date(F.col(ts)).isin(list(dates))
 
 
 def with_date_part(df: DataFrame, ts: str) -> DataFrame:
