@@ -22,6 +22,8 @@ BASE_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Remove checkpoint files once the materialised frame is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -45,7 +47,7 @@ def build_session(master: str | None = None, app_name: str = "shelfsignals",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in BASE_CONF.items():
-        if not key.startswith("spark.ui."):
+        if key.startswith("spark.sql."):
             spark.conf.set(key, value)
     ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
