@@ -53,10 +53,12 @@ def dedupe_products(landed: DataFrame) -> DataFrame:
     """First occurrence of each product id within a fetch; null ids all kept.
 
     First means the lowest (payload_seq, ordinal), then product_name,
-    listed_price and discount_price, nulls first.
+    listed_price and discount_price, nulls first; the remaining columns
+    settle rows tied on all of those, so the pick is deterministic.
     """
     order = [F.col(c).asc_nulls_first() for c in
-             ("payload_seq", "ordinal", "product_name", "listed_price", "discount_price")]
+             ("payload_seq", "ordinal", "product_name", "listed_price", "discount_price",
+              "brand_name", "category", "stock_status", "source_store_id")]
     w = Window.partitionBy(*FETCH, "product_id").orderBy(*order)
     ranked = landed.withColumn("_rank", F.row_number().over(w))
     return (ranked.where(F.col("product_id").isNull() | (F.col("_rank") == 1))
@@ -227,7 +229,9 @@ DEDUPE_PRODUCTS_SQL = """SELECT * EXCLUDE (_rank) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY run_ts, platform_name, zone, product_id
     ORDER BY payload_seq NULLS FIRST, ordinal NULLS FIRST, product_name NULLS FIRST,
-             listed_price NULLS FIRST, discount_price NULLS FIRST) AS _rank
+             listed_price NULLS FIRST, discount_price NULLS FIRST, brand_name NULLS FIRST,
+             category NULLS FIRST, stock_status NULLS FIRST,
+             source_store_id NULLS FIRST) AS _rank
   FROM landed_products)
 WHERE product_id IS NULL OR _rank = 1"""
 
