@@ -89,11 +89,15 @@ def history_rows(batch: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(batch: DataFrame) -> DataFrame:
-    """Within a batch, the lowest (payload_seq, ordinal), then product_name, per history key."""
+    """Within a batch, the lowest (payload_seq, ordinal), then product_name, per history key.
+
+    The remaining columns settle rows tied on all of those.
+    """
     from pyspark.sql import Window
     w = Window.partitionBy(*HISTORY_KEY).orderBy(
-        F.col("payload_seq").asc_nulls_first(), F.col("ordinal").asc_nulls_first(),
-        F.col("product_name").asc_nulls_first())
+        *[F.col(c).asc_nulls_first() for c in
+          ("payload_seq", "ordinal", "product_name", "listed_price", "discount_price",
+           "brand_name", "category", "stock_status", "source_store_id")])
     return batch.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
