@@ -30,7 +30,8 @@ from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, partitioned_sc
 MergePolicy = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _fs_delete(spark: SparkSession, path: str) -> None:
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created (staging, an emptied partition it rewrote)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -64,10 +65,10 @@ def rewrite_dates(wh: Warehouse, table: str, read_table: Callable[[], DataFrame]
     emptied = [d for d in dates if d not in present]
     target = wh.path(table)
     for d in emptied:
-        _fs_delete(spark, f"{target}/{DATE_PART}={d.isoformat()}")
+        delete_path(spark, f"{target}/{DATE_PART}={d.isoformat()}")
     if present:
         write_partitioned(staged, target, compression=compression, dynamic=True)
-    _fs_delete(spark, staging)
+    delete_path(spark, staging)
     return emptied
 
 
@@ -110,7 +111,7 @@ def merge_into(wh: Warehouse, table: str, read_table: Callable[[], DataFrame],
     dates = distinct_dates(staged)
     emptied = rewrite_dates(wh, table, read_table, dates,
                             lambda existing: policy(existing, staged), compression)
-    _fs_delete(spark, staged_path)
+    delete_path(spark, staged_path)
     return emptied
 
 

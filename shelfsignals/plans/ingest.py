@@ -86,7 +86,7 @@ class IngestStore:
         staged_df = read_or_empty(self.spark, staged, rows.schema)
         dates = storage.distinct_dates(staged_df)
         write_partitioned(staged_df, path, part=[DATE_PART, "epoch"], dynamic=True)
-        storage._fs_delete(self.spark, staged)
+        storage.delete_path(self.spark, staged)
         return dates
 
     def landed_on(self, dates: list) -> DataFrame:

@@ -68,7 +68,7 @@ class HistoryMirror:
         dates = storage.distinct_dates(staged)
         storage.rewrite_dates(wh, self.TABLE, self.read, dates,
                               lambda existing: current_history(existing.unionByName(staged)))
-        storage._fs_delete(wh.spark, staged_path)
+        storage.delete_path(wh.spark, staged_path)
         return dates
 
     def on(self, dates: list) -> DataFrame:
@@ -108,7 +108,7 @@ def refresh_stockout_feed(wh: Warehouse, mirror: HistoryMirror, dates: list) ->
     present = {r[0] for r in rows.select("observed_date").distinct().collect()}
     for d in dates:
         if d not in present:
-            storage._fs_delete(wh.spark, f"{wh.feed_root('stockout')}/year={d:%Y}/month={d:%m}"
+            storage.delete_path(wh.spark, f"{wh.feed_root('stockout')}/year={d:%Y}/month={d:%m}"
                                          f"/day={d:%d}")
     if present:
         write_feed(wh, "stockout", rows)
@@ -168,7 +168,7 @@ def _land_payloads(store: ingest_plan.IngestStore, batch: DataFrame, epoch: str)
     staged = read_or_empty(wh.spark, staged_path, rows.schema)
     dates = storage.distinct_dates(staged)
     write_partitioned(staged, wh.path(PAYLOAD_LANDING), part=[DATE_PART, "epoch"], dynamic=True)
-    storage._fs_delete(wh.spark, staged_path)
+    storage.delete_path(wh.spark, staged_path)
     return dates
 
 
