@@ -27,6 +27,21 @@ BASE_CONF = {
 }
 
 
+# SQL settings the results depend on: UTC calendar dates and timestamp literals, and response
+# bodies with repeated keys still parsing. Applied to any session a job reads through.
+RESULT_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
+def apply_result_conf(spark: SparkSession) -> None:
+    """Set the settings results depend on, if the session has others."""
+    for key, value in RESULT_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app_name: str = "shelfsignals",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,

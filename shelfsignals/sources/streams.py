@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsignals import schemas
+from shelfsignals.session import apply_result_conf
 from shelfsignals.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    apply_result_conf(spark)
     path = table_path(root, name)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:

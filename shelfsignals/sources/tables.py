@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfsignals import schemas
+from shelfsignals.session import apply_result_conf
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,6 +20,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root`` with its declared schema when one exists."""
+    apply_result_conf(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:
@@ -36,6 +38,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet dataset, or an empty frame with ``schema`` if it is absent."""
+    apply_result_conf(spark)
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
