@@ -153,6 +153,11 @@ def valid_price(price: Column) -> Column:
     return price.isNotNull() & ~F.isnan(price)
 
 
+# Half-width of the quantile pair whose mean is the sketch median: below 1 / (2 n) for every
+# group the sketch still holds exactly, so small groups get the exact median.
+SKETCH_MEDIAN_HALF_WIDTH = 1e-6
+
+
 def outlier_baseline(history: DataFrame, approximate: bool = False,
                      accuracy: int = 10000) -> DataFrame:
     """Per product: stored price count, median and population standard deviation.
@@ -160,11 +165,18 @@ def outlier_baseline(history: DataFrame, approximate: bool = False,
     The exact median aggregates a value-to-count map per product, merged
     across map tasks, so a product polled all day costs memory in its
     distinct prices, not its rows. ``approximate`` uses a quantile sketch
-    instead (rank error ``1 / accuracy``).
+    instead (rank error ``1 / accuracy``) and takes the mean of the sketch
+    quantiles just below and just above one half, which is the exact
+    median (mean of the two middle values) while the sketch still holds
+    every value, and a stored-price estimate beyond that.
     """
     price = F.col("discount_price").cast("double")
-    median = (F.percentile_approx(price, 0.5, accuracy) if approximate
-              else F.median(price))
+    if approximate:
+        h = SKETCH_MEDIAN_HALF_WIDTH
+        pair = F.percentile_approx(price, [0.5 - h, 0.5 + h], accuracy)
+        median = (F.element_at(pair, 1) + F.element_at(pair, 2)) / 2.0
+    else:
+        median = F.median(price)
     return (history.where(F.col("discount_price").isNotNull())
             .groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("hist_rows"),
