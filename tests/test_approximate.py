@@ -47,3 +47,25 @@ def test_approximate_outliers_differ_only_where_allowed(spark, scale_name):
                                & (F.abs(F.col("outlier_rows") - F.col("outliers_exact"))
                                   > F.col("near_limit")))
     assert unexplained.count() == 0
+
+
+@pytest.mark.parametrize("scale_name", ["sf0.01", "odd"])
+def test_run_metrics_counts_current_rows(spark, scale_name):
+    from shelfsignals.operators.history import CURRENT_HISTORY_SQL
+
+    from .oracle import duck
+    root = data_root(scale_name)
+    con = duck(root)
+    want = dict(con.sql(f"SELECT platform_name, count(*) FROM ({CURRENT_HISTORY_SQL}) "
+                        "GROUP BY platform_name").fetchall())
+    row = signals.run_metrics(spark, root).collect()
+    assert len(row) == 1 and row[0].status == "success"
+    assert row[0].platform_breakdown == want
+    assert row[0].total_rows == sum(want.values())
+
+
+def test_run_metrics_of_empty_history(spark):
+    from shelfsignals import schemas
+    empty = spark.createDataFrame([], schemas.HISTORY)
+    row = stockouts.run_metrics(empty).collect()[0]
+    assert (row.status, row.total_rows, row.platform_breakdown) == ("success", 0, {})
