@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignals.functions.classify import TARGET_ZONES, staple_sector, store_city, store_zone
-from shelfsignals.operators import filters, history as hist, indices, reports, spreads, stockouts
+from shelfsignals import schemas
+from shelfsignals.operators import (filters, history as hist, indices, movements, reports,
+                                    spreads, stockouts)
 from shelfsignals.sources.tables import read_table
 
 DEFAULT_POINT_IN_TIME = "2026-10-15 00:00:00"
@@ -28,7 +30,6 @@ def current_history(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_history(spark: SparkSession, root: str) -> DataFrame:
     """The 11 analysis columns of current history."""
-    from shelfsignals import schemas
     return load_current_history(spark, root).select(*schemas.ANALYSIS_COLUMNS)
 
 
@@ -39,7 +40,6 @@ def conform_history(spark: SparkSession, root: str) -> DataFrame:
 
 def point_in_time(spark: SparkSession, root: str, t: str = DEFAULT_POINT_IN_TIME) -> DataFrame:
     """History as known at ``t`` (UTC)."""
-    from shelfsignals import schemas
     return hist.point_in_time(read_table(spark, root, "history"), t).select(
         *schemas.HISTORY_BASE_COLUMNS)
 
@@ -177,11 +177,9 @@ def signal_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def price_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Selling-price changes of each listing between consecutive observations."""
-    from shelfsignals.operators import movements
     return movements.price_change_log(load_current_history(spark, root))
 
 
 def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive out-of-stock observations of each listing."""
-    from shelfsignals.operators import movements
     return movements.stockout_streaks(load_current_history(spark, root))
