@@ -7,12 +7,17 @@ A merge never overwrites the path it reads. It:
 2. reads only those date partitions of the target (partition pruning);
 3. computes the new content of those dates and writes it to a staging folder;
 4. removes target partitions that end up empty;
-5. copies the staged dates over the target with dynamic partition overwrite,
-   which replaces exactly the dates present in the staged data;
+5. swaps each staged date folder into the target (remove the old folder,
+   rename the staged one into its place), the same delete-then-rename a
+   dynamic partition overwrite performs at commit, without writing the data
+   a second time;
 6. removes its staging folder.
 
-A crash before step 5 leaves the target untouched; rerunning the job
-recomputes the same content, so every job built on this is idempotent.
+A crash before step 5 leaves the target untouched, and rerunning the job
+recomputes the same content. Step 5 swaps one date at a time, so a crash
+inside it can leave a date missing from the target, exactly as a dynamic
+partition overwrite can; jobs that rebuild dates from a snapshot (the
+ingest and the stream mirrors) recompute it on the next run.
 """
 
 from __future__ import annotations
@@ -66,12 +71,26 @@ def rewrite_dates(wh: Warehouse, table: str, read_table: Callable[[], DataFrame]
     target = wh.path(table)
     for d in emptied:
         delete_path(spark, f"{target}/{DATE_PART}={d.isoformat()}")
-    if present:
-        write_partitioned(staged, target, compression=compression, dynamic=True)
+    for d in sorted(present):
+        part = f"{DATE_PART}={d.isoformat()}"
+        swap_in(spark, f"{staging}/{part}", f"{target}/{part}")
     delete_path(spark, staging)
     return emptied
 
 
+def swap_in(spark: SparkSession, staged: str, final: str) -> None:
+    """Replace the folder ``final`` by the folder ``staged`` (both written by this job)."""
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(staged)
+    dst = jvm.org.apache.hadoop.fs.Path(final)
+    fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(dst):
+        fs.delete(dst, True)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not move staged partition {staged} to {final}")
+
+
 def replace_keys(key) -> MergePolicy:
     """Rows of ``updates`` replace every existing row with the same key."""
     def policy(existing: DataFrame, updates: DataFrame) -> DataFrame:
