@@ -8,9 +8,9 @@ All work is column functions on one row, so nothing is shuffled whatever the tex
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,60 +60,46 @@ TEMPLATES = (
 )
 
 
-@dataclass(frozen=True)
-class _Entry:
-    notice: Notice
-    words: tuple[str, ...]
-    idf: tuple[float, ...]
-    rare: tuple[int, ...]
+#: An indexed notice: its words with their places and IDF shares, the places of its rarest words,
+#: and where its key phrase begins.
+ENTRY = ("label string, postings array<struct<word: string, at: int, share: double>>, rare array<int>, "
+         "key_at int, key array<string>")
 
 
-def _index(notices, rare_words: int) -> list[_Entry]:
+def _index(notices: tuple[Notice, ...], rare_words: int) -> list[dict]:
     texts = [n.text.split() for n in notices]
     seen = Counter(w for words in texts for w in set(words))
     out = []
     for notice, words in zip(notices, texts):
         idf = [math.log(1 + len(texts) / seen[w]) for w in words]
-        rare = sorted(range(len(words)), key=lambda k: (-idf[k], k))[:rare_words]
-        out.append(_Entry(notice, tuple(words), tuple(idf), tuple(rare)))
+        key = notice.key.split()
+        out.append({
+            "label": notice.label,
+            "postings": [{"word": w, "at": k, "share": idf[k] / sum(idf)} for k, w in enumerate(words)],
+            "rare": sorted(range(len(words)), key=lambda k: (-idf[k], k))[:rare_words],
+            "key_at": next(k for k in range(len(words)) if words[k:k + len(key)] == key), "key": key})
     return out
 
 
-def _stands(words: Column, start: Column, phrase: Sequence[str]) -> Column:
-    there = F.lit(True)
-    for k, word in enumerate(phrase):
-        there = there & F.coalesce(F.get(words, start + k) == word, F.lit(False))
-    return there
-
-
-def _starts(hits: Column, entry: _Entry) -> Column:
-    """Where the entry would start, by each hit of one of its rare words."""
-    def by(place: int) -> Column:
-        same = F.filter(hits, lambda h: h["word"] == entry.words[place])
-        return F.transform(same, lambda h: h["at"] - place)
-
-    return F.array_distinct(F.concat(*map(by, entry.rare)))
-
+def _literal(index: list[dict]) -> Column:
+    return F.from_json(F.lit(json.dumps(index)), f"array<struct<{ENTRY}>>")
 
-def _places(words: Column, hits: Column, entry: _Entry) -> Column:
-    """Every place where the entry's words stand one after the other."""
-    starts = F.filter(_starts(hits, entry), lambda s: _stands(words, s, entry.words))
-    return F.transform(starts, lambda s: F.struct(F.lit(entry.notice.label).alias("label"),
-                                                  s.cast("long").alias("start")))
 
+def _starts(words: Column, hits: Column, entry: Column) -> Column:
+    """Where an entry would start by the hits of its rare words, and has its key phrase in place."""
+    def by(place: Column) -> Column:
+        word = F.get(entry["postings"], place)["word"]
+        return F.transform(F.filter(hits, lambda h: h["word"] == word), lambda h: h["at"] - place)
 
-def _coverage(words: Column, starts: Column, entry: _Entry) -> Column:
-    """Largest IDF share of the entry's words found at one start; 0 without its key phrase."""
-    key, total = entry.notice.key.split(), sum(entry.idf)
-    offset = next(k for k in range(len(entry.words))
-                  if list(entry.words[k:k + len(key)]) == key)
+    starts = F.array_distinct(F.flatten(F.transform(entry["rare"], by)))
+    return F.filter(starts, lambda s: (s + entry["key_at"] >= 0) & (
+        F.slice(words, F.greatest(s + entry["key_at"], F.lit(0)) + 1, F.size(entry["key"])) == entry["key"]))
 
-    def share(start: Column) -> Column:
-        weights = [F.when(F.get(words, start + k) == w, entry.idf[k] / total).otherwise(0.0)
-                   for k, w in enumerate(entry.words)]
-        return F.when(_stands(words, start + offset, key), sum(weights[1:], weights[0])).otherwise(0.0)
 
-    return F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
+def _coverage(words: Column, start: Column, entry: Column) -> Column:
+    """IDF share of the entry's words that stand where ``start`` puts them."""
+    return F.aggregate(entry["postings"], F.lit(0.0), lambda total, p: total + F.when(
+        F.get(words, start + p["at"]) == p["word"], p["share"]).otherwise(0.0))
 
 
 def scan_licences(docs: DataFrame, *keep: str, min_share: float = 0.7,
@@ -125,27 +111,25 @@ def scan_licences(docs: DataFrame, *keep: str, min_share: float = 0.7,
     in place); ``score``, the largest share, 1 where a base phrase stands. Null and empty texts
     have no words and no finds; repeated rows are scanned alike.
     """
-    base, templates = _index(PHRASES, 1), _index(TEMPLATES, rare_words)
-    rare = sorted({e.words[k] for e in (*base, *templates) for k in e.rare})
-    vocabulary = F.array(*map(F.lit, rare))
+    phrases, templates = _index(PHRASES, 1), _index(TEMPLATES, rare_words)
+    rare = sorted({e["postings"][k]["word"] for e in (*phrases, *templates) for k in e["rare"]})
     split = docs.select(*keep, F.regexp_extract_all(lower_ascii(whole_text()), F.lit(ALNUM_WORD),
                                                     F.lit(0)).alias("words"))
     words, hits = F.col("words"), F.col("hits")
     located = split.withColumn("hits", F.when(
-        F.arrays_overlap(words, vocabulary),
+        F.arrays_overlap(words, F.array(*map(F.lit, rare))),
         F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                  lambda h: h["word"].isin(rare))))
-    places = [_places(words, hits, e) for e in base]
-    shares = [F.struct(F.lit(e.notice.label).alias("label"),
-                       _coverage(words, _starts(hits, e), e).alias("share"))
-              for e in templates]
-    none = F.col("hits").isNull()
+    places = F.flatten(F.transform(_literal(phrases), lambda e: F.transform(
+        _starts(words, hits, e), lambda s: F.struct(e["label"].alias("label"), s.cast("long").alias("start")))))
+    shares = F.transform(_literal(templates), lambda e: F.struct(e["label"].alias("label"), F.coalesce(
+        F.array_max(F.transform(_starts(words, hits, e), lambda s: F.round(_coverage(words, s, e), 6))),
+        F.lit(0.0)).alias("share")))
     found = located.select(
         *keep, F.size("words").cast("long").alias("n_words"),
-        F.when(none, F.array().cast("array<struct<label:string,start:bigint>>"))
-         .otherwise(F.concat(*places)).alias("places"),
-        F.when(none, F.array().cast("array<struct<label:string,share:double>>"))
-         .otherwise(F.filter(F.array(*shares), lambda t: t["share"] >= min_share))
-         .alias("templates"))
+        F.when(hits.isNotNull(), places).otherwise(F.array().cast("array<struct<label:string,start:bigint>>"))
+         .alias("places"),
+        F.when(hits.isNotNull(), F.filter(shares, lambda t: t["share"] >= min_share))
+         .otherwise(F.array().cast("array<struct<label:string,share:double>>")).alias("templates"))
     return found.withColumn("score", F.when(F.size("places") > 0, 1.0).otherwise(
-        F.coalesce(F.array_max(F.col("templates.share")), F.lit(0.0))))
+        F.coalesce(F.array_max("templates.share"), F.lit(0.0))))
