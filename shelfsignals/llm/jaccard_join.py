@@ -1,11 +1,11 @@
 """Documents whose word shingles overlap by a Jaccard similarity, as an exact set join.
 
 A document can only reach the required overlap T with another if one of its n - T + 1 rarest
-shingles is shared, so only these short inverted lists are merged, and the long lists of the rest
-are probed for the candidates they give. Where a short list is still long because many documents are
-nearly alike, its documents are searched together inside tasks: lists below the T-occurrence bound
-are merged and the longest ones are probed by binary search, and each task returns the links that
-connect its documents, never all their pairs.
+shingles is shared, so only these short inverted lists are merged across the cluster. They gather
+documents that could link in families, whose whole sets then move once, to a task that runs a
+T-occurrence search over them: short lists are merged, the longest ones are probed by binary search
+for what the merge leaves within reach (DivideSkip). A task returns the links that connect its
+documents, never all their pairs.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from shelfsignals.llm.tokens import SPACED, Words, mix, shingles, slices, split_
 
 #: A shingle is common when it lies in this share of the documents, or in COMMON_LEAST of them.
 COMMON_SHARE, COMMON_LEAST = 1e-4, 20
+SLICE = 3_000_000
 #: Lists with more documents are searched in tasks; up to this length their pairs are joined.
-LIST = 48
+LIST = 128
 #: Shingles that a task holds of each of the two blocks that it compares.
-BLOCK = 3_000_000
+BLOCK = 2_000_000
 
 
 def _needed(n, percent: int):
@@ -37,17 +38,25 @@ def _needed(n, percent: int):
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Hashes of shingles that many documents share, most shared last.
 
-    Every task names the shingles that occur three times in a slice of its documents; sums over
-    all slices decide. At most mean set size / COMMON_SHARE shingles come back. The list only sets
+    Every task names the shingles that occur twice among each SLICE of its own; their sums
+    decide. At most mean set size / COMMON_SHARE shingles come back. The list only sets
     the order in which shingles are indexed, so the join is exact whatever it holds.
     """
+    def often(held: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        some = counts >= 2
+        return pa.RecordBatch.from_arrays([pa.array(values[some].view(np.int64)), pa.array(counts[some], pa.int64())],
+                                          ["shingle", "n"])
+
     def run(batches):
+        held: list[np.ndarray] = []
         for part in slices(batches):
-            values, counts = np.unique(shingles(split_words(part.column("text"), SPACED), size).hashes,
-                                       return_counts=True)
-            often = counts >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)),
-                                              pa.array(counts[often], pa.int64())], ["shingle", "n"])
+            held.append(shingles(split_words(part.column("text"), SPACED), size).hashes)
+            if sum(map(len, held)) > SLICE:
+                yield often(held)
+                held.clear()
+        if held:
+            yield often(held)
 
     least = max(COMMON_LEAST, int(COMMON_SHARE * docs.count()))
     counted = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -68,8 +77,28 @@ def _keys(sets: Words) -> list[bytes | None]:
     return [row.tobytes() if ok else None for row, ok in zip(out, there)]
 
 
+def parity_bits(one: np.ndarray) -> bytes:
+    """One bit per about one shingle, flipped by every shingle that falls on it.
+
+    Two sets differ in at least as many shingles as their bits do, so most pairs that cannot link
+    are told apart without moving the sets.
+    """
+    width = max(64, 1 << (len(one) - 1).bit_length()) if len(one) else 64
+    places = (mix(one) & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=width) & 1).astype(np.uint8)).tobytes()
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    while len(a) > len(b):
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, text_hash, n, key, prefix``: each document's set and its rarest shingles."""
+    """``doc_id, text_hash, n, key, bits, prefix``: each document's set and its rarest shingles."""
     common = common_shingles(docs, size)
     order = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
@@ -94,51 +123,34 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash"), pa.array(np.diff(sets.bounds), pa.int64()),
                  pa.array(_keys(sets), pa.binary()),
+                 pa.array([parity_bits(sets.hashes[a:b]) if len(r) else None
+                           for a, b, r in zip(sets.bounds[:-1], sets.bounds[1:], rare)], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))],
-                ["doc_id", "text_hash", "n", "key", "prefix"])
+                ["doc_id", "text_hash", "n", "key", "bits", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, f"doc_id {kind}, text_hash long, n long, key binary, prefix array<long>")
+        run, f"doc_id {kind}, text_hash long, n long, key binary, bits binary, prefix array<long>")
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``key`` and ``shingles`` (sorted hashes) of the wanted classes, from one document each."""
-    chosen = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).alias("d").join(
-        wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
-        & (F.col("d.text_hash") == F.col("w.text_hash")), "left_semi").dropDuplicates(["doc_id", "text_hash"])
+def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity bits do not rule out a link."""
+    both = (pairs.join(classes.select(F.col("key").alias("a"), F.col("n").alias("x_n"), F.col("bits").alias("x")), "a")
+            .join(classes.select(F.col("key").alias("b"), F.col("n").alias("y_n"), F.col("bits").alias("y")), "b"))
 
     def run(batches):
-        for part in slices(batches):
-            sets = shingles(split_words(part.column("text"), SPACED), size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(_keys(sets), pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(sets.bounds, pa.int32()), pa.array(sets.hashes.view(np.int64)))],
-                ["key", "shingles"])
-
-    return chosen.select("text").mapInArrow(run, "key binary, shingles array<long>")
-
+        for batch in batches:
+            differ = np.array([differing_bits(x, y) for x, y in zip(batch.column("x").to_pylist(),
+                                                                    batch.column("y").to_pylist())], dtype=np.int64)
+            total = batch.column("x_n").to_numpy() + batch.column("y_n").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * differ <= (100 - percent) * total))
 
-def _probed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose overlap, counted by binary search in the sorted sets, is large enough."""
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"))
+    return both.select("a", "b", "x_n", "y_n", "x", "y").mapInArrow(run, "a binary, b binary")
 
-    def run(batches):
-        for batch in batches:
-            columns = {}
-            for name in ("x", "y"):
-                column = batch.column(name)
-                columns[name] = (column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64))
-            (xo, xv), (yo, yv) = columns["x"], columns["y"]
-            linked = np.zeros(len(batch), dtype=bool)
-            for i in range(len(batch)):
-                x, y = xv[xo[i]:xo[i + 1]], yv[yo[i]:yo[i + 1]]
-                same = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                linked[i] = 100 * same >= percent * (len(x) + len(y) - same)
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
+def _found(one: np.ndarray, wanted: np.ndarray) -> int:
+    """How many of the wanted shingles the sorted set holds, by binary search."""
+    return int((one[np.minimum(np.searchsorted(one, wanted), len(one) - 1)] == wanted).sum())
 
 
 def occurrence_links(sets: list[np.ndarray], percent: int, across: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -180,27 +192,55 @@ def occurrence_links(sets: list[np.ndarray], percent: int, across: np.ndarray |
                                   >= percent * np.maximum(lengths[near], len(mine)))]
         if across is not None:
             near = near[across[near] != across[i]]
-        for j in near:
-            if root(i) == root(j):
-                continue
-            other = sets[j]
+        apart = root(i)
+        near = near[[root(j) != apart for j in near]] if len(near) else near
+        overlap = seen[near]
+        if len(near) > len(sets) // 64:  # probing so many sets costs more than merging all lists
+            rest = [postings[first[t]:first[t] + count[t]] for t in long]
+            if rest:
+                overlap = overlap + np.bincount(np.concatenate(rest), minlength=len(sets))[near]
+        else:
             wanted = tokens[long]
-            same = seen[j] + int((other[np.minimum(np.searchsorted(other, wanted), len(other) - 1)] == wanted).sum())
-            if 100 * same >= percent * (len(mine) + len(other) - same):
+            overlap = overlap + np.array([_found(sets[j], wanted) for j in near], dtype=np.int64)
+        for j in near[100 * overlap >= percent * (len(mine) + lengths[near] - overlap)]:
+            if root(i) != root(j):
                 parent[root(i)] = root(j)
                 links.append((i, int(j)))
     return links
 
 
-def _searched(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within each family of documents, by blocks that are compared two at a time."""
-    members = families.join(sets, "key")
-    sizes = saved(members.groupBy("family").agg(
-        F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias("blocks")), "families")
-    placed = members.join(sizes, "family").withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    dealt = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "own", "key", "shingles")
+def _searched(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a, b`` within each family of classes (``family, key, n, doc_id, text_hash``).
+
+    Small families share a task. A large one is split into blocks that are compared two at a time,
+    so a task never holds more than two blocks.
+    """
+    sizes = saved(families.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"),
+                                                 F.sum("n").alias("total")), "families")
+    rooms = math.ceil((sizes.filter("blocks = 1").agg(F.sum("total")).first()[0] or 1) / BLOCK)
+    room = F.xxhash64("family")
+    placed = families.join(sizes, "family").select(
+        F.when(F.col("blocks") > 1, room).otherwise(F.pmod(room, F.lit(rooms))).alias("room"), "blocks", "key",
+        F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("own"),
+        F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+        placed, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")))
+
+    def shingled(batches):
+        seen = set()  # whole repeated rows meet in one task
+        for part in slices(batches):
+            new = [k not in seen and not seen.add(k) for k in part.column("key").to_pylist()]
+            part = part.filter(pa.array(new, pa.bool_()))
+            sets = shingles(split_words(part.column("text"), SPACED), size)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("room", "blocks", "own", "key")),
+                 pa.ListArray.from_arrays(pa.array(sets.bounds, pa.int32()), pa.array(sets.hashes.view(np.int64)))],
+                ["room", "blocks", "own", "key", "shingles"])
+
+    members = texts.select("room", "blocks", "own", "key", "text").mapInArrow(
+        shingled, "room long, blocks int, own int, key binary, shingles array<long>")
+    dealt = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        "room", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "key", "shingles")
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -211,26 +251,29 @@ def _searched(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.binary()),
                          "b": pa.array([keys[j] for _, j in links], pa.binary())})
 
-    return dealt.groupBy("family", "i", "j").applyInArrow(search, "a binary, b binary")
+    return dealt.groupBy("room", "i", "j").applyInArrow(search, "a binary, b binary")
 
 
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between keys that connect the classes exactly as all links would."""
+    """Links ``a, b`` between keys that connect the classes exactly as all links would.
+
+    Classes that could link are first gathered in families: by the pairs of short lists that their
+    sizes and parity bits allow, and by long lists as a whole.
+    """
     entries = classes.select("key", "n", F.explode("prefix").alias("shingle"))
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("members"), F.min("key").alias("head"))
-    lists = lists.filter("members > 1")
+    lists = entries.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
     shared = saved(entries.join(lists, "shingle"), "lists")
-    short = shared.filter(F.col("members") <= LIST)
+    short, long = shared.filter(F.col("members") <= LIST), shared.filter(F.col("members") > LIST)
     x, y = short.alias("x"), short.alias("y")
     pairs = saved(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") < F.col("y.key"))
                          & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
                   .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), "pairs")
-    alike = components(shared.filter(F.col("members") > LIST).select(F.col("key").alias("a"), F.col("head").alias("b")))
-    families = saved(alike.select(F.col("node").alias("key"), F.col("root").alias("family")), "alike")
-    wanted = (pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(families.select("key"))
-              .distinct().join(classes.select("key", "doc_id", "text_hash"), "key"))
-    sets = saved(_sets(docs, wanted, size), "sets")
-    return _probed(pairs, sets, percent).union(_searched(families, sets, percent))
+    heads = saved(long.groupBy("shingle").agg(F.min("key").alias("head")), "heads")
+    stars = long.join(heads, "shingle").select(F.col("key").alias("a"), F.col("head").alias("b"))
+    alike = components(_plausible(pairs, classes, percent).union(stars))
+    families = saved(classes.select("key", "n", "doc_id", "text_hash").join(
+        alike.select(F.col("node").alias("key"), F.col("root").alias("family")), "key"), "alike")
+    return _searched(docs, families, size, percent)
 
 
 def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -245,8 +288,8 @@ def similar_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     me = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id"), F.col("text_hash"))
     classes = saved(described.filter(F.col("key").isNotNull()).groupBy("key").agg(
         F.min(me).alias("best"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("prefix").alias("prefix")).select("key", "best", "best.doc_id", "best.text_hash", "copies", "n",
-                                                  "prefix"), "classes")
+        F.first("bits").alias("bits"), F.first("prefix").alias("prefix")).select(
+            "key", "best", "best.doc_id", "best.text_hash", "copies", "n", "bits", "prefix"), "classes")
     linked = saved(components(_links(docs, classes, size, percent)), "components")
     several = (classes.select("key", "best", "copies").join(linked, F.col("key") == F.col("node"), "left")
                .filter("copies > 1 or root is not null").select("key", "best", F.coalesce("root", "key").alias("root")))

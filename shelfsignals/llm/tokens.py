@@ -116,7 +116,7 @@ def shingles(words: Words, size: int) -> Words:
     return Words(value[new], kept[out_bounds])
 
 
-def slices(batches, column: str = "text", limit: int = 16 << 20):
+def slices(batches, column: str = "text", limit: int = 4 << 20):
     """The batches cut so that each holds about ``limit`` bytes of ``column`` or a single row."""
     for batch in batches:
         size = batch.column(column).nbytes
