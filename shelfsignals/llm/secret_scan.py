@@ -56,13 +56,13 @@ def _pairs(token: Column) -> Column:
     return F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: a * WIDTH + b)
 
 
-def train_ratios(docs: DataFrame, sample_rows: int = 5000, smoothing: float = 0.5) -> list[float]:
+def train_ratios(docs: DataFrame, sample_rows: int = 5000, smoothing: float = 5.0) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of every pair of characters.
 
     Trained on about ``sample_rows`` rows chosen by hash (all rows of a smaller table): values of
     the fixed formats are random strings, all-letter words of 8 or more are ordinary. What comes
-    back to the driver is one count per label and pair, at most 2 * WIDTH**2 numbers. With no
-    sample of a label its model is uniform.
+    back to the driver is one count per label and pair, at most 2 * WIDTH**2 numbers. Pairs not
+    seen fall back on how often their second character is; with no sample a model is uniform.
     """
     total = docs.count()
     part = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20))
@@ -78,16 +78,23 @@ def train_ratios(docs: DataFrame, sample_rows: int = 5000, smoothing: float = 0.
     tokens = tokens.filter(~F.col("token").contains("."))
     counts = (tokens.select("random", F.explode(_pairs(F.col("token"))).alias("pair"))
               .groupBy("random", "pair").count().collect())
-    alphabet = sum(chr(FIRST + k).isalnum() or chr(FIRST + k) in "+/_=-" for k in range(WIDTH))
+    letters = [k for k in range(WIDTH) if chr(FIRST + k).isalnum() or chr(FIRST + k) in "+/_=-"]
     logs = []
-    for label in (1, 0):
-        cells = [smoothing] * (WIDTH * WIDTH)
-        for r in counts:
-            if r["random"] == label and 0 <= r["pair"] < len(cells):
-                cells[r["pair"]] += r["count"]
-        rows = [sum(cells[a * WIDTH:(a + 1) * WIDTH]) - smoothing * (WIDTH - alphabet)
-                for a in range(WIDTH)]
-        logs.append([math.log(c / rows[k // WIDTH]) for k, c in enumerate(cells)])
+    # Random strings come in many alphabets, so half of their model is uniform.
+    for label, uniform in ((1, 0.5), (0, 0.02)):
+        cells = {r["pair"]: r["count"] for r in counts if r["random"] == label}
+        after, before = [0.0] * WIDTH, [0.0] * WIDTH
+        for pair, n in cells.items():
+            before[pair // WIDTH] += n
+            after[pair % WIDTH] += n
+        total = sum(after)
+
+        def chance(a: int, b: int) -> float:
+            single = (after[b] + 1) / (total + len(letters))
+            seen = (cells.get(a * WIDTH + b, 0) + smoothing * single) / (before[a] + smoothing)
+            return uniform / len(letters) + (1 - uniform) * seen
+
+        logs.append([math.log(chance(a, b)) for a in range(WIDTH) for b in range(WIDTH)])
     return [r - o for r, o in zip(*logs)]
 
 
