@@ -10,6 +10,8 @@ row's quarantine reason.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +21,6 @@ from shelfsignals.operators.history import CURRENT_HISTORY_CTE
 FETCH = list(schemas.FETCH_KEY)
 LANDED_ID = ["run_ts", "platform_name", "zone", "payload_seq", "ordinal"]
 
-# Upper bound on rules compiled into one expression; a rule table is configuration.
-MAX_COMPILED_RULES = 5000
-
 # Price bounds of the selling price, in rupees: floor is exclusive of 0, ceiling inclusive.
 PRICE_FLOOR = 0.0
 PRICE_CEILING = 5000.0
@@ -76,15 +75,16 @@ def default_labels(df: DataFrame) -> DataFrame:
 def compile_ticker_rules(rules: DataFrame):
     """The rule table as ordered ``(tier, priority, pattern, ticker)`` tuples.
 
-    The table is configuration of a few dozen rows; its size is checked
-    before it is brought to the driver to build one expression.
+    Neighbouring rules of one tier and ticker become one alternation, which keeps their order and
+    keeps the expression short for rule tables of any length.
     """
-    n = rules.count()
-    if n > MAX_COMPILED_RULES:
-        raise ValueError(f"{n} ticker rules exceed the compiled limit of {MAX_COMPILED_RULES}")
     rows = (rules.select("tier", "priority", "pattern", "ticker").distinct()
             .orderBy("tier", "priority").collect())
-    return [(r.tier, r.priority, r.pattern, r.ticker) for r in rows]
+    compiled = []
+    for (tier, ticker), same in groupby(rows, key=lambda r: (r.tier, r.ticker)):
+        same = list(same)
+        compiled.append((tier, same[0].priority, "|".join(f"(?:{r.pattern})" for r in same), ticker))
+    return compiled
 
 
 def ticker_expression(rules, brand: Column, name: Column, platform: Column,

@@ -39,14 +39,9 @@ def latest_tickers(history: DataFrame, n: int = 20) -> DataFrame:
 def percent_text(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` as text with two decimals and '%'.
 
-    Rounded half up from the exact ratio of the two counts, so no binary
-    floating-point representation error can move the last digit.
+    Rounded to nearest from the value of the double, so 3 of 4,000 gives 0.07%.
     """
-    num = numerator.cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    hundredths = F.floor((num * 20000 + den) / (den * 2)).cast("long")
-    return F.concat((hundredths / 100).cast("long").cast("string"), F.lit("."),
-                    F.lpad((hundredths % 100).cast("string"), 2, "0"), F.lit("%"))
+    return F.concat(F.format_number(F.lit(100.0) * numerator / denominator, 2), F.lit("%"))
 
 
 def brand_stockout_report(brand_daily: DataFrame) -> DataFrame:
@@ -108,6 +103,6 @@ brand AS (
   FROM current_history WHERE brand_name IS NOT NULL GROUP BY ALL)
 SELECT strftime(observed_date, '%Y-%m-%d') AS date, platform_name AS platform, brand_name AS brand,
        total, out_of_stock,
-       printf('%d.%02d%%', hundredths // 100, hundredths % 100) AS oos_rate_text
-FROM (SELECT *, (20000 * out_of_stock + total) // (2 * total) AS hundredths FROM brand)
+       printf('%.2f%%', 100.0 * out_of_stock / total) AS oos_rate_text
+FROM brand
 ORDER BY date DESC, platform, brand"""

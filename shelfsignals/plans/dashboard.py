@@ -39,7 +39,8 @@ def dashboard_signals(spark: SparkSession, root: str, city: str | None = None,
     * ``brand_oos_rate``   -- per platform and brand (series ``platform | brand``)
     * ``zone_sr`` / ``zone_svv_ema`` -- per target zone (all zones if none present)
     * ``staples_index``    -- the in-stock basket index, with ``drift`` and ``volatility``
-    * ``spread_pct``       -- per product (series ``product | brand``), no date
+    * ``inflation_index``  -- the basket index over all rows, with ``inflation_dod``
+    * ``spread_pct``       -- per product over all cities (series ``product | brand``), no date
     """
     # Every series reads the federated rows; materialise them once.
     rows = reliable_checkpoint(federated_rows(spark, root, city, as_of))
@@ -56,13 +57,18 @@ def dashboard_signals(spark: SparkSession, root: str, city: str | None = None,
                                          F.col("svv_ema").alias("value"))))
     staples = indices.staples_index(rows)
     index = None
-    for name, col in (("staples_index", "index_value"), ("staples_drift", "drift_dod"),
-                      ("staples_volatility", "volatility_7d")):
-        part = staples.select(F.lit(name).alias("signal"), "observed_date",
+    inflation = indices.inflation_index(rows)
+    for frame, name, col in ((staples, "staples_index", "index_value"), (staples, "staples_drift", "drift_dod"),
+                             (staples, "staples_volatility", "volatility_7d"),
+                             (inflation, "inflation_index", "index_value"),
+                             (inflation, "inflation_dod", "inflation_dod")):
+        part = frame.select(F.lit(name).alias("signal"), "observed_date",
                               F.lit("all").alias("series"), F.col(col).alias("value"))
         index = part if index is None else index.unionByName(part)
+    # Spreads compare cities, so they always read all of them.
+    everywhere = rows if city is None else federated_rows(spark, root, None, as_of)
     spread = spreads.regional_spreads(spreads.latest_city_price(
-        rows.withColumn("effective_at", F.col("observed_at")))).select(
+        everywhere.withColumn("effective_at", F.col("observed_at")))).select(
         F.lit("spread_pct").alias("signal"), F.lit(None).cast("date").alias("observed_date"),
         F.concat_ws(" | ", "product_name", "brand_name").alias("series"),
         F.col("spread_pct").alias("value"))

@@ -72,7 +72,7 @@ def export_dates(spark: SparkSession, root: str) -> DataFrame:
 # History merges ------------------------------------------------------------
 def _price_decimal(c: str):
     """A double price as decimal(10,2), rounded half up; null if it does not fit."""
-    return F.round(F.col(c).try_cast("decimal(20,6)"), 2).try_cast("decimal(10,2)")
+    return F.round(F.col(c).try_cast("decimal(38,20)"), 2).try_cast("decimal(10,2)")
 
 
 def history_rows(batch: DataFrame) -> DataFrame:

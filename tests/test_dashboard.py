@@ -24,10 +24,13 @@ def test_dashboard_series_are_consistent(spark):
     assert series.columns == dashboard.SERIES_COLUMNS
     signals = {r.signal for r in series.select("signal").distinct().collect()}
     assert signals == {"brand_oos_rate", "zone_sr", "zone_svv_ema", "staples_index",
-                       "staples_drift", "staples_volatility", "spread_pct"}
+                       "staples_drift", "staples_volatility", "inflation_index", "inflation_dod",
+                       "spread_pct"}
     brand = series.where(F.col("signal") == "brand_oos_rate").count()
     assert brand == dashboard.federated_brand_stockouts(spark, root).count()
     mumbai = dashboard.dashboard_signals(spark, root, city="Mumbai")
     zones = {r.series for r in mumbai.where("signal = 'zone_sr'").select("series").distinct()
              .collect()}
     assert zones == {"Lower Parel"}
+    spread = [d.where("signal = 'spread_pct'").count() for d in (series, mumbai)]
+    assert spread[0] == spread[1] > 0

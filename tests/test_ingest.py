@@ -50,8 +50,7 @@ def _route(row, rules, baseline):
 
 
 def _money(x):
-    return Decimal(repr(x)).quantize(Decimal("0.000001"), ROUND_HALF_UP).quantize(
-        Decimal("0.01"), ROUND_HALF_UP)
+    return Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP)
 
 
 @pytest.mark.parametrize("scale_name", ["sf0.01", "odd"])

@@ -6,6 +6,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsignals.operators import quality
 from shelfsignals.plans import validation
@@ -136,3 +137,15 @@ def test_outlier_example(spark):
     assert out[("d", 5.0)] == (False, None)
     assert len(out) == 5
     assert not any(k[0] is None or math.isnan(k[1]) for k in out)
+
+
+def test_ticker_rules_of_any_number_keep_their_order(spark):
+    rules = spark.createDataFrame(
+        [(1, k, f"brand{k}x", "AAA" if k % 2000 else "BBB") for k in range(6000)] + [(1, 6000, "brand.*", "CCC")],
+        "tier int, priority int, pattern string, ticker string")
+    compiled = quality.compile_ticker_rules(rules)
+    assert len(compiled) < 10
+    rows = spark.createDataFrame([("brand2000x",), ("brand5999x",), ("brandy",)], "b string")
+    blank = F.lit("")
+    got = rows.select(quality.ticker_expression(compiled, F.col("b"), blank, blank, blank)).collect()
+    assert [r[0] for r in got] == ["BBB", "AAA", "CCC"]
