@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shelfsignals.functions.classify import (CITY_RULES, OTHER, SECTOR_RULES, ZONE_RULES, sql_case,
                                              staple_sector, store_city, store_zone)
 from shelfsignals.operators.history import CURRENT_HISTORY_CTE
-from shelfsignals.session import reliable_checkpoint
 
 KEY_COLUMNS = ["observed_at", "platform_name", "store_id", "product_id"]
 
@@ -28,7 +27,6 @@ def distinct_mapping(df: DataFrame, column: str, label: str, rule) -> DataFrame:
 def filter_staples(history: DataFrame) -> DataFrame:
     """Rows of the three staple sectors; all rows as Groceries when there are none."""
     tagged = history.select(*KEY_COLUMNS, staple_sector("category").alias("sector"))
-    tagged = reliable_checkpoint(tagged)
     any_staple = tagged.where(F.col("sector") != OTHER).exists()
     return (tagged.where((F.col("sector") != OTHER) | ~any_staple)
             .withColumn("sector", F.when(any_staple, F.col("sector"))
@@ -41,20 +39,21 @@ def filter_city(history: DataFrame, city: str) -> DataFrame:
             .where(F.col("city") == F.lit(city)))
 
 
-def keep_target_zones(rows: DataFrame, zones) -> DataFrame:
+def keep_target_zones(rows: DataFrame, zones, stores: DataFrame | None = None) -> DataFrame:
     """Rows whose store is in one of ``zones``, or all rows when none is.
 
-    ``rows`` should be materialised: it is read by the EXISTS test and the filter.
+    The second case is told from ``stores``, any frame with the same store ids that is cheaper to
+    read than ``rows``.
     """
     in_target = store_zone("store_id").isin(list(zones))
-    any_target = rows.where(in_target).exists()
+    any_target = (rows if stores is None else stores).where(in_target).exists()
     return rows.where(in_target | ~any_target)
 
 
-def filter_target_zones(history: DataFrame, zones) -> DataFrame:
+def filter_target_zones(history: DataFrame, zones, stores: DataFrame | None = None) -> DataFrame:
     """Rows in one of ``zones``, or every row when no row is in any of them."""
-    tagged = reliable_checkpoint(history.select(*KEY_COLUMNS))
-    return keep_target_zones(tagged, zones).withColumn("zone", store_zone("store_id"))
+    return (keep_target_zones(history.select(*KEY_COLUMNS), zones, stores)
+            .withColumn("zone", store_zone("store_id")))
 
 
 # Reference queries (DuckDB dialect) over the current history view.

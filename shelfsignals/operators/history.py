@@ -38,8 +38,14 @@ def version_order(df: DataFrame, key=KEY) -> list[Column]:
     return [F.col("effective_at").desc()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
-def current_history(history: DataFrame) -> DataFrame:
-    """The latest written version of every history key."""
+def current_history(history: DataFrame, through: str | None = None) -> DataFrame:
+    """The latest written version of every history key.
+
+    With ``through``, the columns after that one are left out and neither read nor sorted: versions
+    tied up to it are equal in all columns returned.
+    """
+    if through is not None:
+        history = history.select(*history.columns[:history.columns.index(through) + 1])
     return keep_first_per_key(history, KEY, version_order(history))
 
 

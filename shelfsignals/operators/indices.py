@@ -22,7 +22,7 @@ WEIGHTS = (0.4, 0.3, 0.3)
 SECTOR_COLUMNS = ("dairy_avg_price", "produce_avg_price", "staples_avg_price")
 
 
-def _daily_sector_sums(history: DataFrame, keys: list[str], in_stock_only: bool) -> DataFrame:
+def daily_sector_sums(history: DataFrame, keys: list[str], in_stock_only: bool) -> DataFrame:
     price = F.col("discount_price")
     sector = staple_sector("category")
     eligible = F.col("stock_status") if in_stock_only else F.lit(True)
@@ -52,7 +52,11 @@ def sector_prices(history: DataFrame, keys: list[str] | None = None,
     all, every row of it is priced as Groceries.
     """
     keys = list(keys or [])
-    daily = _daily_sector_sums(history, keys, in_stock_only)
+    return sector_means(daily_sector_sums(history, keys, in_stock_only), keys)
+
+
+def sector_means(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Sector prices from the daily sums of :func:`daily_sector_sums`."""
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     has_staples = F.max("_kept").over(group) > 0
     daily = daily.withColumn("_has_staples", has_staples)
@@ -91,8 +95,8 @@ def relative_change(value: str, keys: list[str], order: str = "observed_date"):
             .otherwise(cur / prev - 1.0))
 
 
-def _basket(history: DataFrame, keys: list[str], in_stock_only: bool) -> DataFrame:
-    sectors = sector_prices(history, keys, in_stock_only)
+def basket(sectors: DataFrame, keys: list[str]) -> DataFrame:
+    """Sector prices with gaps filled, and their weighted sum ``index_value``."""
     filled = fill_gaps(sectors, SECTOR_COLUMNS, keys)
     index = sum(F.lit(w) * F.col(c) for w, c in zip(WEIGHTS, SECTOR_COLUMNS))
     return filled.withColumn("index_value", index)
@@ -101,8 +105,8 @@ def _basket(history: DataFrame, keys: list[str], in_stock_only: bool) -> DataFra
 def inflation_index(history: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Daily weighted basket over all rows, filled sector means and day-over-day change."""
     keys = list(keys or [])
-    basket = _basket(history, keys, in_stock_only=False)
-    return basket.withColumn("inflation_dod", relative_change("index_value", keys)).select(
+    daily = basket(sector_prices(history, keys), keys)
+    return daily.withColumn("inflation_dod", relative_change("index_value", keys)).select(
         *keys, "observed_date", *SECTOR_COLUMNS, "index_value", "inflation_dod")
 
 
@@ -115,12 +119,12 @@ def staples_index(history: DataFrame, keys: list[str] | None = None,
     fewer than two values give 0.
     """
     keys = list(keys or [])
-    basket = _basket(history, keys, in_stock_only=True)
-    basket = basket.withColumn("drift_dod", relative_change("index_value", keys))
+    daily = basket(sector_prices(history, keys, in_stock_only=True), keys)
+    daily = daily.withColumn("drift_dod", relative_change("index_value", keys))
     w = ((Window.partitionBy(*keys) if keys else Window.partitionBy())
          .orderBy("observed_date").rowsBetween(-(volatility_rows - 1), Window.currentRow))
     vol = F.coalesce(F.stddev_samp("drift_dod").over(w), F.lit(0.0))
-    return basket.withColumn("volatility_7d", vol).select(
+    return daily.withColumn("volatility_7d", vol).select(
         *keys, "observed_date", "index_value", "drift_dod", "volatility_7d")
 
 

@@ -59,9 +59,10 @@ def dedupe_products(landed: DataFrame) -> DataFrame:
              ("payload_seq", "ordinal", "product_name", "listed_price", "discount_price",
               "brand_name", "category", "stock_status", "source_store_id")]
     w = Window.partitionBy(*FETCH, "product_id").orderBy(*order)
-    ranked = landed.withColumn("_rank", F.row_number().over(w))
-    return (ranked.where(F.col("product_id").isNull() | (F.col("_rank") == 1))
-            .drop("_rank"))
+    named = landed.where(F.col("product_id").isNotNull()).withColumn("_rank", F.row_number().over(w))
+    # Rows without an id are all kept, so they need no ranking in one common group.
+    return named.where(F.col("_rank") == 1).drop("_rank").unionByName(
+        landed.where(F.col("product_id").isNull()))
 
 
 def default_labels(df: DataFrame) -> DataFrame:
@@ -184,6 +185,14 @@ def outlier_baseline(history: DataFrame, approximate: bool = False,
                  F.stddev_pop(price).alias("hist_std")))
 
 
+def of_products(history: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows of ``history`` whose product occurs in ``landed``.
+
+    Product id is part of the history key, so the test moves below the choice of current versions.
+    """
+    return history.join(landed.select("product_id").distinct(), "product_id", "left_semi")
+
+
 def price_outliers(landed: DataFrame, baseline: DataFrame) -> DataFrame:
     """z-score of each landed price against its product's stored prices.
 

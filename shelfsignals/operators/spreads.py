@@ -75,6 +75,16 @@ def top_spreads(spreads: DataFrame, n: int = 15) -> DataFrame:
     return top.select(rank.alias("rank"), *SPREAD_COLUMNS)
 
 
+def spread_report(spreads: DataFrame) -> DataFrame:
+    """Spreads with both cities labelled by their price, largest percentage first."""
+    def label(city: str, price: str):
+        return F.concat(F.col(city), F.lit(" (\u20b9"), F.col(price).cast("decimal(10,2)").cast("string"), F.lit(")"))
+    return spreads.select("brand_name", "product_name",
+                          label("cheapest_city", "cheapest_price").alias("cheapest_region"),
+                          label("dearest_city", "dearest_price").alias("most_expensive_region"),
+                          "spread", "spread_pct").orderBy(F.col("spread_pct").desc())
+
+
 # Reference queries (DuckDB dialect) over the current history view.
 LATEST_CITY_PRICE_CTE = f"""latest_city_price AS (
   SELECT product_name, brand_name, city, CAST(discount_price AS DOUBLE) AS price, observed_at
@@ -115,3 +125,10 @@ TOP_SPREADS_SQL = f"""WITH {CURRENT_HISTORY_CTE},
 {REGIONAL_SPREADS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY spread_pct DESC, product_name, brand_name) AS INTEGER) AS rank, *
 FROM regional_spreads ORDER BY spread_pct DESC, product_name, brand_name LIMIT 15"""
+
+SPREAD_REPORT_SQL = f"""WITH {CURRENT_HISTORY_CTE},
+{LATEST_CITY_PRICE_CTE},
+{REGIONAL_SPREADS_CTE}
+SELECT brand_name, product_name, format('{{}} (₹{{:.2f}})', cheapest_city, cheapest_price) AS cheapest_region,
+       format('{{}} (₹{{:.2f}})', dearest_city, dearest_price) AS most_expensive_region, spread, spread_pct
+FROM regional_spreads"""

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfsignals.sources.tables import read_or_empty
-from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, partitioned_schema,
-                                            write_partitioned)
+from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, on_dates, partitioned_schema,
+                                            with_date_part, write_partitioned)
 
 MergePolicy = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -62,6 +62,9 @@ def rewrite_dates(wh: Warehouse, table: str, read_table: Callable[[], DataFrame]
     if not dates:
         return []
     existing = read_table().where(F.col(DATE_PART).isin(dates))
+    if table in wh.TIME_COLUMNS:
+        # The same dates as a time range, which input tables without date folders can push down.
+        existing = existing.where(on_dates(wh.TIME_COLUMNS[table], dates))
     merged = new_content(existing)
     staging = wh.staging_path(table)
     write_partitioned(merged, staging, compression=compression)
@@ -75,9 +78,35 @@ def rewrite_dates(wh: Warehouse, table: str, read_table: Callable[[], DataFrame]
         part = f"{DATE_PART}={d.isoformat()}"
         swap_in(spark, f"{staging}/{part}", f"{target}/{part}")
     delete_path(spark, staging)
+    wh.hold(table, dates)
     return emptied
 
 
+def overlay_dates(wh: Warehouse, table: str, rows: DataFrame, dates: list, key) -> None:
+    """Write ``dates`` of ``table`` as its input rows with ``rows`` on top, matched by ``key``.
+
+    Only the input table is read, never what an earlier call wrote, so a call that is repeated
+    after a crash at any point ends with the same content.
+    """
+    write_partitioned(replace_keys(key)(wh.input_on(table, dates), rows), wh.path(table), dynamic=True)
+    wh.hold(table, dates)
+
+
+def land_rows(wh: Warehouse, table: str, rows: DataFrame, ts: str, epoch: str) -> list:
+    """Store arriving ``rows`` by the date of ``ts`` and by ``epoch``; returns their dates.
+
+    Landing an epoch again replaces what it stored before.
+    """
+    rows = with_date_part(rows, ts).withColumn("epoch", F.lit(epoch))
+    staging = wh.staging_path(table)
+    rows.write.mode("overwrite").parquet(staging)
+    staged = read_or_empty(wh.spark, staging, rows.schema)
+    dates = distinct_dates(staged)
+    write_partitioned(staged, wh.path(table), part=[DATE_PART, "epoch"], dynamic=True)
+    delete_path(wh.spark, staging)
+    return dates
+
+
 def swap_in(spark: SparkSession, staged: str, final: str) -> None:
     """Replace the folder ``final`` by the folder ``staged`` (both written by this job)."""
     jvm = spark.sparkContext._jvm

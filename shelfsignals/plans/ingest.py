@@ -44,11 +44,13 @@ class NoValidRows(RuntimeError):
 class IngestStore:
     """A warehouse prepared for ingest: snapshots, frozen baseline and landed rows."""
 
-    def __init__(self, wh: Warehouse, rules, source_root: str | None = None):
+    def __init__(self, wh: Warehouse, rules, source_root: str | None = None,
+                 batch_history: DataFrame | None = None):
         self.wh = wh
         self.spark = wh.spark
         self.rules = rules
         self.source_root = source_root
+        self.batch_history = batch_history
 
     def _source(self, table: str):
         """Rows of ``table`` on given dates, read from the source tables (lazy import)."""
@@ -75,19 +77,17 @@ class IngestStore:
             quality.outlier_baseline(source).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def baseline_for(self, landed: DataFrame) -> DataFrame:
+        """The frozen baseline or, for a single batch, that of the batch's products alone."""
+        if self.batch_history is None:
+            return self.ensure_baseline()
+        return quality.outlier_baseline(quality.of_products(self.batch_history, landed))
+
     # Landed rows ---------------------------------------------------------
     def land(self, landed: DataFrame, epoch: str) -> list:
         """Store landed rows under their run date and ``epoch``; returns the run dates."""
-        rows = with_date_part(landed.select(*schemas.LANDED.fieldNames()), "run_ts")
-        rows = rows.withColumn("epoch", F.lit(epoch))
-        path = self.wh.path("landed")
-        staged = self.wh.staging_path("landed")
-        rows.write.mode("overwrite").parquet(staged)
-        staged_df = read_or_empty(self.spark, staged, rows.schema)
-        dates = storage.distinct_dates(staged_df)
-        write_partitioned(staged_df, path, part=[DATE_PART, "epoch"], dynamic=True)
-        storage.delete_path(self.spark, staged)
-        return dates
+        return storage.land_rows(self.wh, "landed", landed.select(*schemas.LANDED.fieldNames()),
+                                 "run_ts", epoch)
 
     def landed_on(self, dates: list) -> DataFrame:
         df = read_or_empty(self.spark, self.wh.path("landed"), LANDED_WITH_PARTS)
@@ -99,7 +99,7 @@ class IngestStore:
         rows = quality.dedupe_products(landed)
         rows = quality.default_labels(quality.stamp_observations(rows))
         rows = quality.resolve_ticker(rows, self.rules)
-        return quality.split_quarantine(rows, self.ensure_baseline())
+        return quality.split_quarantine(rows, self.baseline_for(landed))
 
     def apply_dates(self, dates: list, require_valid: bool = False) -> DataFrame:
         """Recompute history, hot tier and quarantine for ``dates``; returns accepted rows."""
@@ -148,17 +148,21 @@ def quality_schema():
                          T.StructField("reason", T.StringType())])
 
 
-def open_store(spark: SparkSession, root: str, job: str) -> IngestStore:
+def open_store(spark: SparkSession, root: str, job: str, single_batch: bool = False) -> IngestStore:
     """A fresh warehouse over the tables under ``root``, ready for ingest.
 
     Nothing is copied up front: the history and hot-tier partitions of a run
     date are copied from ``root`` when an ingest first touches that date.
-    The outlier baseline is frozen now, over all of current history.
+    The outlier baseline is frozen now, over all of current history; a store
+    for a ``single_batch`` computes it for the products of that batch only.
     """
     wh = Warehouse.fresh(spark, job)
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
+    history = current_history(read_table(spark, root, "history"), through="discount_price")
+    if single_batch:
+        return IngestStore(wh, rules, root, history)
     store = IngestStore(wh, rules, source_root=root)
-    store.ensure_baseline(current_history(read_table(spark, root, "history")))
+    store.ensure_baseline(history)
     return store
 
 
@@ -181,7 +185,7 @@ def ingest_landed_batch(spark: SparkSession, root: str) -> DataFrame:
     row is accepted.
     """
     landed = read_table(spark, root, "landed_products")
-    store = open_store(spark, root, "ingest-landed")
+    store = open_store(spark, root, "ingest-landed", single_batch=True)
     accepted = store.ingest(landed, batch_epoch(root), require_valid=True)
     return written_rows(store, accepted)
 
@@ -199,10 +203,10 @@ def quarantine_sink(spark: SparkSession, root: str) -> DataFrame:
     """
     wh = Warehouse.fresh(spark, "quarantine-sink")
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
-    baseline = quality.outlier_baseline(
-        current_history(read_table(spark, root, "history")))
-    stamped = quality.resolve_ticker(
-        quality.stamp_observations(read_table(spark, root, "landed_products")), rules)
+    landed = read_table(spark, root, "landed_products")
+    history = current_history(read_table(spark, root, "history"), through="discount_price")
+    baseline = quality.outlier_baseline(quality.of_products(history, landed))
+    stamped = quality.resolve_ticker(quality.stamp_observations(landed), rules)
     routed = quality.split_quarantine(stamped, baseline)
     rejected = routed.where(F.col("route") == "quarantine").select(
         F.col("run_ts").alias("rejected_at"), "product_id", "product_name", "reason")

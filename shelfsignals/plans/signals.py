@@ -12,25 +12,26 @@ from pyspark.sql import functions as F
 
 from shelfsignals.functions.classify import TARGET_ZONES, staple_sector, store_city, store_zone
 from shelfsignals import schemas
-from shelfsignals.operators import (filters, history as hist, indices, movements, reports,
-                                    spreads, stockouts)
+from shelfsignals.operators import (companies, coverage, filters, history as hist, indices, movements,
+                                    reports, revisions, spreads, stockouts)
 from shelfsignals.sources.tables import read_table
 
 DEFAULT_POINT_IN_TIME = "2026-10-15 00:00:00"
 
 
-def load_current_history(spark: SparkSession, root: str) -> DataFrame:
-    return hist.current_history(read_table(spark, root, "history"))
+def load_current_history(spark: SparkSession, root: str, through: str | None = "stock_status") -> DataFrame:
+    """Current history with its columns up to ``through``; most signals need no later ones."""
+    return hist.current_history(read_table(spark, root, "history"), through)
 
 
 def current_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per history key: the latest written version."""
-    return load_current_history(spark, root)
+    return load_current_history(spark, root, through=None)
 
 
 def scan_history(spark: SparkSession, root: str) -> DataFrame:
     """The 11 analysis columns of current history."""
-    return load_current_history(spark, root).select(*schemas.ANALYSIS_COLUMNS)
+    return load_current_history(spark, root, through="parent_ticker").select(*schemas.ANALYSIS_COLUMNS)
 
 
 def conform_history(spark: SparkSession, root: str) -> DataFrame:
@@ -46,32 +47,34 @@ def point_in_time(spark: SparkSession, root: str, t: str = DEFAULT_POINT_IN_TIME
 
 def staple_sector_map(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct category with its staple sector."""
-    return filters.distinct_mapping(load_current_history(spark, root), "category", "sector",
+    return filters.distinct_mapping(load_current_history(spark, root, "category"), "category", "sector",
                                     staple_sector)
 
 
 def store_zone_map(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct store id with its scan zone."""
-    return filters.distinct_mapping(load_current_history(spark, root), "store_id", "zone",
+    return filters.distinct_mapping(read_table(spark, root, "history"), "store_id", "zone",
                                     store_zone)
 
 
 def store_city_map(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct store id with its city."""
-    return filters.distinct_mapping(load_current_history(spark, root), "store_id", "city",
+    return filters.distinct_mapping(read_table(spark, root, "history"), "store_id", "city",
                                     store_city)
 
 
 def filter_staples(spark: SparkSession, root: str) -> DataFrame:
-    return filters.filter_staples(load_current_history(spark, root))
+    return filters.filter_staples(load_current_history(spark, root, "category"))
 
 
 def filter_city(spark: SparkSession, root: str, city: str = "Mumbai") -> DataFrame:
-    return filters.filter_city(load_current_history(spark, root), city)
+    return filters.filter_city(load_current_history(spark, root, "product_id"), city)
 
 
 def filter_target_zones(spark: SparkSession, root: str) -> DataFrame:
-    return filters.filter_target_zones(load_current_history(spark, root), TARGET_ZONES)
+    # Store ids are part of the history key, so the stored rows have the same ones.
+    return filters.filter_target_zones(load_current_history(spark, root, "product_id"), TARGET_ZONES,
+                                       read_table(spark, root, "history"))
 
 
 def brand_stockouts(spark: SparkSession, root: str) -> DataFrame:
@@ -156,11 +159,11 @@ def top_spreads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_feed(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest_feed(load_current_history(spark, root))
+    return reports.latest_feed(load_current_history(spark, root, through=None))
 
 
 def latest_tickers(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest_tickers(load_current_history(spark, root))
+    return reports.latest_tickers(load_current_history(spark, root, through="parent_ticker"))
 
 
 def brand_stockout_report(spark: SparkSession, root: str) -> DataFrame:
@@ -183,3 +186,28 @@ def price_change_log(spark: SparkSession, root: str) -> DataFrame:
 def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive out-of-stock observations of each listing."""
     return movements.stockout_streaks(load_current_history(spark, root))
+
+
+def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean selling price of each brand with its change since the brand's previous date."""
+    return companies.brand_price_index(load_current_history(spark, root, "discount_price"))
+
+
+def ticker_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stockout rate and like-for-like price index of each listed company."""
+    return companies.ticker_signals(load_current_history(spark, root, "parent_ticker"))
+
+
+def store_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Products seen per day, platform and zone against those of the trailing week."""
+    return coverage.store_coverage(read_table(spark, root, "history"))
+
+
+def spread_report(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-city spreads for display, largest first."""
+    return spreads.spread_report(regional_spreads(spark, root))
+
+
+def index_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's inflation index as first delivered and as known today."""
+    return revisions.index_revisions(read_table(spark, root, "history"))

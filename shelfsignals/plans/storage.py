@@ -1,8 +1,8 @@
 """Storage jobs: tier reads, history merges, hot/cold tiering and feed delivery.
 
 Jobs that write start a fresh warehouse under the shared scratch root
-(``spark.checkpoint.dir``), import the input tables they change, apply their
-merge, and return what the table holds afterwards, read back from storage.
+(``spark.checkpoint.dir``) over the input tables they change, apply their
+merge to the dates it touches, and return what the table holds afterwards, read back from storage.
 """
 
 from __future__ import annotations
@@ -149,6 +149,27 @@ def backfill_prices(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return wh.hot()
 
 
+def retag_history(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve the tickers of all stored history anew and write the changed ones back.
+
+    Only dates with a changed ticker are rewritten, in history and in the hot tier. Returns every
+    history key with its old and its new ticker.
+    """
+    wh = Warehouse.fresh(spark, "retag-history").import_tables(root, ["history", "prices"])
+    rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
+    current = current_history(read_table(spark, root, "history")).withColumnRenamed("parent_ticker", "old_ticker")
+    tagged = quality.resolve_ticker(current, rules)
+    changed = tagged.where(~F.col("parent_ticker").eqNullSafe(F.col("old_ticker")))
+    upsert_history_rows(wh, changed.select(*schemas.HISTORY.fieldNames()))
+    tickers = tagged.select(F.col("observed_at").alias("timestamp"), *PRICES_KEY[1:],
+                            F.col("parent_ticker").alias("new_ticker"))
+    stale = (wh.hot().join(tickers, PRICES_KEY)
+             .where(~F.col("parent_ticker").eqNullSafe(F.col("new_ticker")))
+             .withColumn("parent_ticker", F.col("new_ticker")))
+    mirror_to_hot(wh, stale)
+    return tagged.select(*HISTORY_KEY, "old_ticker", "parent_ticker")
+
+
 # Tiering -------------------------------------------------------------------
 def archive_old_hot(wh: Warehouse, cutoff: str) -> DataFrame:
     """Merge hot rows older than ``cutoff`` into the gzip archive; returns the moved rows.
@@ -202,7 +223,7 @@ def tier_offload(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     """Archive old hot rows, verify them, then purge them; returns the archive afterwards."""
     wh = Warehouse.fresh(spark, "tier-offload").import_tables(root, ["prices", "cold_prices"])
     offload(wh, as_of)
-    return tiers.dedupe_cold(wh.cold(), PRICES_KEY)
+    return wh.cold()
 
 
 def offload(wh: Warehouse, as_of: str = DEFAULT_AS_OF) -> None:

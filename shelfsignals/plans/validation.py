@@ -23,9 +23,11 @@ def stamped_landed(spark: SparkSession, root: str) -> DataFrame:
     return quality.resolve_ticker(stamped, rules)
 
 
-def baseline(spark: SparkSession, root: str, approximate: bool = False) -> DataFrame:
-    return quality.outlier_baseline(current_history(read_table(spark, root, "history")),
-                                    approximate=approximate)
+def landed_baseline(spark: SparkSession, root: str, approximate: bool = False) -> DataFrame:
+    """The outlier baseline of the landed products."""
+    history = current_history(read_table(spark, root, "history"), through="discount_price")
+    landed = read_table(spark, root, "landed_products")
+    return quality.outlier_baseline(quality.of_products(history, landed), approximate=approximate)
 
 
 def stamp_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -62,20 +64,21 @@ def check_price_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def outlier_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Per product: count, median and population std of stored selling prices."""
-    return baseline(spark, root)
+    return quality.outlier_baseline(
+        current_history(read_table(spark, root, "history"), through="discount_price"))
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Landed prices far from the product's stored prices."""
     landed = read_table(spark, root, "landed_products")
-    return quality.price_outliers(landed, baseline(spark, root)).select(
+    return quality.price_outliers(landed, landed_baseline(spark, root)).select(
         *LANDED_ID, "product_id", "discount_price", "hist_rows", "z", "is_outlier")
 
 
 def price_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Outlier counts per product with an approximate (sketch) median."""
     landed = read_table(spark, root, "landed_products")
-    flagged = quality.price_outliers(landed, baseline(spark, root, approximate=True))
+    flagged = quality.price_outliers(landed, landed_baseline(spark, root, approximate=True))
     return (flagged.groupBy("product_id")
             .agg(F.count(F.lit(1)).alias("landed_rows"),
                  F.count_if(F.col("is_outlier")).alias("outlier_rows")))
@@ -83,6 +86,6 @@ def price_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def split_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Route each landed row to history or quarantine; fails when none is valid."""
-    routed = quality.split_quarantine(stamped_landed(spark, root), baseline(spark, root))
+    routed = quality.split_quarantine(stamped_landed(spark, root), landed_baseline(spark, root))
     routed = quality.require_valid_rows(routed)
     return routed.select(*LANDED_ID, "product_id", "product_name", "route", "reason")

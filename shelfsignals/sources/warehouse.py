@@ -12,8 +12,9 @@ Layout under a warehouse root:
 
 Every table is rewritten one date partition at a time (see
 ``shelfsignals.operators.storage``), so a daily batch touches only the days
-it carries. Jobs that start from plain input tables import them once with
-:meth:`Warehouse.import_tables`.
+it carries. Jobs that start from plain input tables name them with
+:meth:`Warehouse.import_tables`; a date stays in the input table until a merge
+first rewrites it, so nothing is copied that no merge touches.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ from pyspark.sql import types as T
 from shelfsignals import schemas
 from shelfsignals.operators.history import current_history
 from shelfsignals.session import new_run_dir
-from shelfsignals.sources.tables import read_or_empty, read_table
+from shelfsignals.sources.tables import path_exists, read_or_empty, read_table
+from shelfsignals.sources.tiers import dedupe_cold
 
 DATE_PART = "observed_date"
 
@@ -64,12 +67,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._inputs: dict[str, DataFrame] = {}
+        self._held: dict[str, set] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "Warehouse":
         """A new, empty warehouse under the shared scratch root."""
         return cls(spark, new_run_dir(spark, job))
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | None, job: str) -> "Warehouse":
+        """The lasting warehouse at ``path``, or a new one for this run if no path is given."""
+        return cls(spark, path) if path else cls.fresh(spark, job)
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
@@ -78,13 +88,25 @@ class Warehouse:
 
     # Readers -------------------------------------------------------------
     TABLE_SCHEMAS = {"history": schemas.HISTORY, "prices": schemas.PRICES, "cold": schemas.PRICES}
+    TIME_COLUMNS = {"history": "observed_at", "prices": "timestamp", "cold": "timestamp"}
 
     def read(self, table: str, keep_partition: bool = False) -> DataFrame:
         """Rows of a date-partitioned table; empty with its schema if absent."""
         df = read_or_empty(self.spark, self.path(table),
                            partitioned_schema(self.TABLE_SCHEMAS[table]))
+        if table in self._inputs:
+            held = F.coalesce(F.col(DATE_PART).isin(sorted(self._held[table])), F.lit(False))
+            df = df.where(held).unionByName(self._inputs[table].where(~held))
         return df if keep_partition else df.drop(DATE_PART)
 
+    def input_on(self, table: str, dates: list) -> DataFrame:
+        """Rows of the input table behind ``table`` on ``dates``, as they were before any merge."""
+        return self._inputs[table].where(on_dates(self.TIME_COLUMNS[table], dates))
+
+    def hold(self, table: str, dates: Iterable) -> None:
+        """Read ``dates`` of ``table`` from this warehouse from now on, no longer from its input."""
+        self._held.setdefault(table, set()).update(dates)
+
     def history(self) -> DataFrame:
         return self.read("history")
 
@@ -105,31 +127,33 @@ class Warehouse:
     def feed_root(self, feed: str) -> str:
         return self.path(os.path.join("feeds", feed))
 
-    # Import --------------------------------------------------------------
-    def import_tables(self, source_root: str, names, dates: list | None = None) -> "Warehouse":
-        """Copy input tables into the warehouse layout.
+    # Inputs --------------------------------------------------------------
+    def import_tables(self, source_root: str, names, held: Iterable | None = None) -> "Warehouse":
+        """Start tables from the input tables under ``source_root``, without copying them.
 
-        ``history`` is stored as current history (latest version per key),
-        ``prices`` as the hot tier and ``cold_prices`` as the gzip archive.
-        With ``dates``, only those observation dates are copied; the filter
-        is on the time column, so Parquet statistics skip other row groups.
+        ``history`` is read as current history (latest version per key), ``prices`` as the hot
+        tier and ``cold_prices`` as the archive with one row per key. ``held`` names the dates
+        whose rows this warehouse holds itself; by default, all dates stored in it.
         """
-        spark = self.spark
-        layouts = {"history": ("history", "observed_at", None),
-                   "prices": ("prices", "timestamp", None),
-                   "cold_prices": ("cold", "timestamp", "gzip")}
+        layouts = {"history": ("history", current_history), "prices": ("prices", None),
+                   "cold_prices": ("cold", lambda df: dedupe_cold(df, list(schemas.PRICES_KEY)))}
         for name in names:
             if name not in layouts:
                 raise ValueError(f"no warehouse layout for table {name!r}")
-            target, ts, compression = layouts[name]
-            df = read_table(spark, source_root, name)
-            if dates is not None:
-                df = df.where(on_dates(ts, dates))
-            if name == "history":
-                df = current_history(df)
-            write_partitioned(with_date_part(df, ts), self.path(target), compression=compression)
+            target, clean = layouts[name]
+            df = read_table(self.spark, source_root, name)
+            df = with_date_part(clean(df) if clean else df, self.TIME_COLUMNS[target])
+            self._held[target] = set(self.stored_dates(target) if held is None else held)
+            self._inputs[target] = df
         return self
 
+    def stored_dates(self, table: str) -> list:
+        """Dates with a partition of ``table`` in this warehouse."""
+        if not path_exists(self.spark, self.path(table)):
+            return []
+        stored = self.spark.read.schema(partitioned_schema(self.TABLE_SCHEMAS[table])).parquet(self.path(table))
+        return [r[0] for r in stored.select(DATE_PART).distinct().collect()]
+
 
 def write_partitioned(df: DataFrame, path: str, compression: str | None = None,
                       mode: str = "overwrite", part=DATE_PART, dynamic: bool = False) -> None:

@@ -6,8 +6,8 @@ stopped), and applies each micro-batch in ``foreachBatch``. A micro-batch
 is folded into per-date state and then only the dates it touches are
 recomputed and rewritten:
 
-* the history mirror keeps the current version of every key seen so far,
-  so re-versions replace earlier rows, exact repeats count once, and late
+* the history mirror keeps every arrived row by observation date and takes
+  the current version of each key, so exact repeats count once and late
   rows for old dates update those dates;
 * the ingest keeps every landed row by run date and recomputes that date.
 
@@ -30,8 +30,7 @@ from shelfsignals.plans import payloads as payload_plan
 from shelfsignals.plans.storage import price_rows_of_history, read_feed, write_feed
 from shelfsignals.sources.streams import stream_table
 from shelfsignals.sources.tables import read_or_empty
-from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, partitioned_schema,
-                                            with_date_part, write_partitioned)
+from shelfsignals.sources.warehouse import DATE_PART, Warehouse, partitioned_schema, with_date_part
 
 PRICES_KEY = list(schemas.PRICES_KEY)
 
@@ -47,55 +46,50 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, once: bool = True):
 
 # History mirror ------------------------------------------------------------
 class HistoryMirror:
-    """Current history by observation date, maintained from arriving history rows."""
+    """Current history by observation date, from every history row that has arrived.
 
-    TABLE = "history_mirror"
+    Arrivals are stored by date and micro-batch and never rewritten by later ones, so a crash loses
+    none of them and a replayed micro-batch replaces only its own.
+    """
+
+    TABLE = "history_arrivals"
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
 
-    def read(self) -> DataFrame:
-        return read_or_empty(self.wh.spark, self.wh.path(self.TABLE),
-                             partitioned_schema(schemas.HISTORY))
-
-    def absorb(self, rows: DataFrame) -> list:
-        """Fold ``rows`` into the mirror; returns the observation dates touched."""
-        wh = self.wh
-        staged_path = wh.staging_path("mirror-rows")
-        (with_date_part(rows.select(*schemas.HISTORY.fieldNames()), "observed_at")
-         .write.mode("overwrite").parquet(staged_path))
-        staged = read_or_empty(wh.spark, staged_path, partitioned_schema(schemas.HISTORY))
-        dates = storage.distinct_dates(staged)
-        storage.rewrite_dates(wh, self.TABLE, self.read, dates,
-                              lambda existing: current_history(existing.unionByName(staged)))
-        storage.delete_path(wh.spark, staged_path)
-        return dates
+    def absorb(self, rows: DataFrame, epoch: int) -> list:
+        """Store the rows of one micro-batch; returns the observation dates touched."""
+        return storage.land_rows(self.wh, self.TABLE, rows.select(*schemas.HISTORY.fieldNames()),
+                                 "observed_at", f"stream-{epoch}")
 
     def on(self, dates: list) -> DataFrame:
-        return self.read().where(F.col(DATE_PART).isin(dates))
+        """Current history of ``dates``."""
+        arrived = read_or_empty(self.wh.spark, self.wh.path(self.TABLE),
+                                partitioned_schema(schemas.HISTORY).add("epoch", "string"))
+        return current_history(arrived.where(F.col(DATE_PART).isin(dates)).drop(DATE_PART, "epoch"))
 
 
 def mirror_dates_to_hot(wh: Warehouse, mirror: HistoryMirror, dates: list) -> None:
-    """Hot partitions of ``dates`` = their snapshot with the mirrored history rows on top."""
-    if not dates:
-        return
-    storage.snapshot_dates(wh, "prices", dates)
-    rows = with_date_part(price_rows_of_history(mirror.on(dates)), "timestamp")
-    storage.rewrite_dates(wh, "prices", lambda: storage.snapshot_of(wh, "prices"), dates,
-                          lambda base: storage.replace_keys(PRICES_KEY)(base, rows))
+    """Hot partitions of ``dates`` = their input rows with the mirrored history rows on top."""
+    if dates:
+        rows = with_date_part(price_rows_of_history(mirror.on(dates)), "timestamp")
+        storage.overlay_dates(wh, "prices", rows, dates, PRICES_KEY)
 
 
 def sync_prices_stream(spark: SparkSession, wh: Warehouse, history: DataFrame):
     mirror = HistoryMirror(wh)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        mirror_dates_to_hot(wh, mirror, mirror.absorb(batch))
+        mirror_dates_to_hot(wh, mirror, mirror.absorb(batch, epoch))
     return run_stream(history, handle, wh.path("_checkpoints/sync_prices"))
 
 
-def stream_sync_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Mirror history, read as a stream, into the hot tier; returns the hot tier afterwards."""
-    wh = Warehouse.fresh(spark, "stream-sync").import_tables(root, ["prices"])
+def stream_sync_prices(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Mirror history, read as a stream, into the hot tier; returns the hot tier afterwards.
+
+    With a ``warehouse`` path, later runs resume where this one stopped.
+    """
+    wh = Warehouse.at(spark, warehouse, "stream-sync").import_tables(root, ["prices"])
     sync_prices_stream(spark, wh, stream_table(spark, root, "history"))
     return wh.hot()
 
@@ -104,31 +98,30 @@ def refresh_stockout_feed(wh: Warehouse, mirror: HistoryMirror, dates: list) ->
     """Recompute the brand stockout feed for ``dates`` from the mirror."""
     if not dates:
         return
-    rows = stockouts.brand_stockouts(mirror.on(dates).drop(DATE_PART))
-    present = {r[0] for r in rows.select("observed_date").distinct().collect()}
-    for d in dates:
-        if d not in present:
-            storage.delete_path(wh.spark, f"{wh.feed_root('stockout')}/year={d:%Y}/month={d:%m}"
-                                         f"/day={d:%d}")
-    if present:
-        write_feed(wh, "stockout", rows)
+    days = wh.spark.createDataFrame([(d,) for d in dates], "observed_date date")
+    # A date left without any brand gets one row without a brand, which readers skip.
+    write_feed(wh, "stockout", days.join(stockouts.brand_stockouts(mirror.on(dates)), "observed_date", "left"))
 
 
 def brand_stockouts_stream(spark: SparkSession, wh: Warehouse, history: DataFrame):
     mirror = HistoryMirror(wh)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        refresh_stockout_feed(wh, mirror, mirror.absorb(batch))
+        refresh_stockout_feed(wh, mirror, mirror.absorb(batch, epoch))
     return run_stream(history, handle, wh.path("_checkpoints/brand_stockouts"))
 
 
 def read_stockout_feed(wh: Warehouse) -> DataFrame:
-    return read_feed(wh, "stockout").withColumn("observed_date", F.to_date("observed_date"))
+    feed = read_feed(wh, "stockout").where(F.col("brand_name").isNotNull())
+    return feed.withColumn("observed_date", F.to_date("observed_date"))
+
 
+def stream_brand_stockouts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Brand stockout rates kept current from history read as a stream.
 
-def stream_brand_stockouts(spark: SparkSession, root: str) -> DataFrame:
-    """Brand stockout rates kept current from history read as a stream."""
-    wh = Warehouse.fresh(spark, "stream-stockouts")
+    With a ``warehouse`` path, later runs resume where this one stopped.
+    """
+    wh = Warehouse.at(spark, warehouse, "stream-stockouts")
     brand_stockouts_stream(spark, wh, stream_table(spark, root, "history"))
     return read_stockout_feed(wh)
 
@@ -160,16 +153,8 @@ PAYLOAD_LANDING = "payload_landing"
 
 
 def _land_payloads(store: ingest_plan.IngestStore, batch: DataFrame, epoch: str) -> list:
-    wh = store.wh
-    rows = with_date_part(batch.select(*schemas.PAYLOADS.fieldNames()), "run_ts")
-    rows = rows.withColumn("epoch", F.lit(epoch))
-    staged_path = wh.staging_path("payloads")
-    rows.write.mode("overwrite").parquet(staged_path)
-    staged = read_or_empty(wh.spark, staged_path, rows.schema)
-    dates = storage.distinct_dates(staged)
-    write_partitioned(staged, wh.path(PAYLOAD_LANDING), part=[DATE_PART, "epoch"], dynamic=True)
-    storage.delete_path(wh.spark, staged_path)
-    return dates
+    return storage.land_rows(store.wh, PAYLOAD_LANDING, batch.select(*schemas.PAYLOADS.fieldNames()),
+                             "run_ts", epoch)
 
 
 def payload_stream(store: ingest_plan.IngestStore, payload_rows: DataFrame):

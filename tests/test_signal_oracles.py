@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from shelfsignals.operators import (filters, history, indices, movements, reports, spreads,
-                                    stockouts)
+from shelfsignals.operators import (companies, coverage, filters, history, indices, movements,
+                                    reports, spreads, stockouts)
 from shelfsignals.plans import signals
 
 from .conftest import data_root
@@ -45,6 +45,10 @@ CASES = {
     "latest_tickers": (signals.latest_tickers, reports.LATEST_TICKERS_SQL, True),
     "brand_stockout_report": (signals.brand_stockout_report, reports.BRAND_STOCKOUT_REPORT_SQL,
                               True),
+    "brand_price_index": (signals.brand_price_index, companies.BRAND_PRICE_INDEX_SQL, False),
+    "ticker_signals": (signals.ticker_signals, companies.TICKER_SIGNALS_SQL, False),
+    "store_coverage": (signals.store_coverage, coverage.STORE_COVERAGE_SQL, False),
+    "spread_report": (signals.spread_report, spreads.SPREAD_REPORT_SQL, False),
     "price_change_log": (signals.price_change_log, movements.PRICE_CHANGE_LOG_SQL, False),
     "stockout_streaks": (signals.stockout_streaks, movements.STOCKOUT_STREAKS_SQL, False),
 }
