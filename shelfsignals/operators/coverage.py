@@ -20,8 +20,8 @@ def store_coverage(history: DataFrame, days: int = 7) -> DataFrame:
     seen = history.select(observed_date().alias("day"), "platform_name",
                           store_zone("store_id").alias("zone"), "product_id").distinct()
     following = F.lead("day").over(Window.partitionBy(*GROUP, "product_id").orderBy("day"))
-    until = F.least(F.date_add("day", days - 1), F.date_sub(following, 1))
-    counted = (seen.withColumn("run_day", F.explode(F.sequence("day", until)))
+    spans = seen.withColumn("until", F.least(F.date_add("day", days - 1), F.date_sub(following, 1)))
+    counted = (spans.withColumn("run_day", F.explode(F.sequence("day", "until")))
                .groupBy("run_day", *GROUP)
                .agg(F.count_if(F.col("run_day") == F.col("day")).alias("products"),
                     F.count(F.lit(1)).alias("products_7d")))
