@@ -20,28 +20,58 @@ VOCABULARY, CELLS = 1 << 16, 1 << 20
 PRIOR = 20.0
 
 
-def _numbers(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vocabulary number of each word, its bigram cell, and whether it has a word before it."""
-    own = (words.hashes >> np.uint64(40)).astype(np.int64) % VOCABULARY
+def _classes(words: Words) -> np.ndarray:
+    """Vocabulary number of each word."""
+    return ((words.hashes >> np.uint64(40)) % np.uint64(VOCABULARY)).astype(np.uint16)
+
+
+def encode(docs: DataFrame) -> DataFrame:
+    """``doc_id, words``: each text as the vocabulary numbers of its words, two bytes each.
+
+    A third of the size of the text, for steps that have to move documents.
+    """
+    def run(batches):
+        for part in slices(batches):
+            words = split_words(part.column("text"), ALNUM)
+            numbers = pa.Array.from_buffers(
+                pa.binary(), len(part),
+                [None, pa.py_buffer((2 * words.bounds).astype(np.int32)), pa.py_buffer(_classes(words))])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), numbers], ["doc_id", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, words binary")
+
+
+def _decode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of encoded documents in one row, and the bounds of each document."""
+    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1].astype(np.int64) // 2
+    if not len(column) or bounds[-1] == bounds[0]:
+        return np.zeros(0, np.int64), np.zeros(len(column) + 1, np.int64)
+    numbers = np.frombuffer(column.buffers()[2], np.uint16, bounds[-1])[bounds[0]:]
+    return numbers.astype(np.int64), bounds - bounds[0]
+
+
+def _pairs(own: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bigram cell of each word, and whether it has a word before it."""
     before = np.roll(own, 1)
     follows = np.ones(len(own), dtype=bool)
-    follows[words.bounds[:-1][words.bounds[:-1] < len(own)]] = False
+    follows[bounds[:-1][bounds[:-1] < len(own)]] = False
     cell = mix((before * VOCABULARY + own).astype(np.uint64) + np.uint64(1)).astype(np.uint64) % np.uint64(CELLS)
-    return own, cell.astype(np.int64), follows
+    return cell.astype(np.int64), follows
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``cell, target, background``: counts over all rows of ``text`` and ``is_target``.
+    """``cell, target, background``: counts over all rows of ``words`` (encoded) and ``is_target``.
 
     Cells below VOCABULARY count words, the rest word pairs. Every task adds up its own documents
     in a table of fixed size first.
     """
     def run(batches):
         counts = np.zeros((2, VOCABULARY + CELLS), dtype=np.int64)
-        for part in slices(batches):
-            words = split_words(part.column("text"), ALNUM)
-            own, cell, follows = _numbers(words)
-            target = np.repeat(part.column("is_target").to_numpy(zero_copy_only=False), np.diff(words.bounds))
+        for part in slices(batches, "words"):
+            own, bounds = _decode(part.column("words"))
+            cell, follows = _pairs(own, bounds)
+            target = np.repeat(part.column("is_target").to_numpy(zero_copy_only=False), np.diff(bounds))
             for k, chosen in enumerate((target, ~target)):
                 counts[k] += np.bincount(own[chosen], minlength=VOCABULARY + CELLS)
                 counts[k] += np.bincount(VOCABULARY + cell[chosen & follows], minlength=VOCABULARY + CELLS)
@@ -49,7 +79,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[0, some]), pa.array(counts[1, some])],
                                          ["cell", "target", "background"])
 
-    counted = docs.select("text", "is_target").mapInArrow(run, "cell long, target long, background long")
+    counted = docs.select("words", "is_target").mapInArrow(run, "cell long, target long, background long")
     return counted.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
@@ -88,7 +118,8 @@ def score(docs: DataFrame, counts: DataFrame) -> DataFrame:
             n = np.diff(words.bounds)
             mean = np.zeros(len(n))
             if models and len(words.hashes):
-                own, cell, follows = _numbers(words)
+                own = _classes(words).astype(np.int64)
+                cell, follows = _pairs(own, words.bounds)
                 before = np.roll(own, 1)
                 target, background = (losses(m, own, before, cell, follows).astype(np.float64) for m in models)
                 sums = np.concatenate([[0.0], np.cumsum(background - target)])[words.bounds]
@@ -101,7 +132,7 @@ def score(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def with_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``is_target``: whether a label calls the document good (quality 1)."""
+    """The encoded ``words`` of each document and ``is_target``: whether a label calls the document good (quality 1)."""
     good = labels.filter("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    return (docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id"), "left")
-            .select("text", F.col("good_id").isNotNull().alias("is_target")))
+    return (encode(docs).join(good, F.col("doc_id") == F.col("good_id"), "left")
+            .select("words", F.col("good_id").isNotNull().alias("is_target")))
