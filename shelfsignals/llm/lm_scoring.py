@@ -17,6 +17,8 @@ from shelfsignals.llm.tokens import ALNUM, Words, mix, slices, split_words
 
 #: Word classes of the shared vocabulary, and cells of the hashed bigram table.
 VOCABULARY, CELLS = 1 << 16, 1 << 20
+#: Cells whose counts travel together.
+BLOCK = 1 << 12
 PRIOR = 20.0
 
 
@@ -60,11 +62,22 @@ def _pairs(own: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return cell.astype(np.int64), follows
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Compressed counts; bytes of equal weight lie together, as most counts are small."""
+    planes = np.ascontiguousarray(counts).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 2 * BLOCK * 8, codec="zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(2, BLOCK)
+
+
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """``cell, target, background``: counts over all rows of ``words`` (encoded) and ``is_target``.
 
     Cells below VOCABULARY count words, the rest word pairs. Every task adds up its own documents
-    in a table of fixed size first.
+    in a table of fixed size first and passes it on in compressed blocks.
     """
     def run(batches):
         counts = np.zeros((2, VOCABULARY + CELLS), dtype=np.int64)
@@ -75,12 +88,24 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             for k, chosen in enumerate((target, ~target)):
                 counts[k] += np.bincount(own[chosen], minlength=VOCABULARY + CELLS)
                 counts[k] += np.bincount(VOCABULARY + cell[chosen & follows], minlength=VOCABULARY + CELLS)
-        some = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[0, some]), pa.array(counts[1, some])],
-                                         ["cell", "target", "background"])
-
-    counted = docs.select("words", "is_target").mapInArrow(run, "cell long, target long, background long")
-    return counted.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+        blocks = counts.reshape(2, -1, BLOCK).swapaxes(0, 1)
+        used = np.flatnonzero(blocks.any(axis=(1, 2)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int64()), pa.array([_pack(blocks[k]) for k in used], pa.binary())], ["block", "counts"])
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+                totals[block] = totals.get(block, 0) + _unpack(packed)
+        for block, counts in totals.items():
+            some = np.flatnonzero(counts.any(axis=0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block * BLOCK + some), pa.array(counts[0, some]), pa.array(counts[1, some])],
+                ["cell", "target", "background"])
+
+    counted = docs.select("words", "is_target").mapInArrow(run, "block long, counts binary")
+    return counted.repartition("block").mapInArrow(add, "cell long, target long, background long")
 
 
 def _log_model(counts: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
