@@ -94,9 +94,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like those labelled as good."""
-    docs = read_table(spark, root, "documents")
-    counts = lm_scoring.count_ngrams(lm_scoring.with_target(docs, read_table(spark, root, "labels")))
-    return lm_scoring.score(docs, counts)
+    return lm_scoring.score(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections import Counter
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -95,3 +97,24 @@ def similar(rows, size=3, percent=90):
                 a, b = sorted((root(d), root(other)))
                 parent[b] = a
     return {d: (len(sets[d]), root(d)) for d in sets}
+
+
+def domain_scores(rows, good, prior=20.0):
+    """doc_id -> n_words, score."""
+    split = {d: words(t) for d, t in rows}
+    single, double = (Counter(), Counter()), (Counter(), Counter())
+    for d, w in split.items():
+        single[d not in good].update(w)
+        double[d not in good].update(zip(w, w[1:]))
+    size = [sum(c.values()) for c in single]
+    distinct = len(single[0] | single[1])
+
+    def loss(side, before, word):
+        scale = size[0] / size[side]
+        chance = (single[side][word] * scale + 0.5) / (size[0] + 0.5 * distinct)
+        if before is not None:
+            chance = (double[side][before, word] * scale + prior * chance) / (single[side][before] * scale + prior)
+        return -math.log(chance)
+
+    return {d: (len(w), sum(loss(1, a, b) - loss(0, a, b) for a, b in zip([None, *w], w)) / max(len(w), 1))
+            for d, w in split.items()}
