@@ -35,50 +35,74 @@ NOISE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "cookies disclaimer footer header menu modal nav navbar navigation newsletter notice popup "
                         "promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
 ARTICLE = ("article", "main")
+#: Elements that hold the article whatever their class, id or role say about the page.
+FRAME = frozenset(("html", "body", *ARTICLE))
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
     """Text blocks of a page in order, each with the path of the elements around it.
 
     A path step is the element's name, with ``!`` before it if the element holds no article text.
-    White space is one space, character references are decoded, cut-off tags are ignored.
+    White space is one space, character references are decoded, cut-off tags are ignored. A block goes
+    on after an inline element without article text, such as a share link, that interrupts it.
     """
     out: list[tuple[str, str]] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, list[str]]] = []  # name, path step, text of the block it interrupts
     text: list[str] = []
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         if block:
-            out.append(("/".join(step for _, step in stack), block))
+            out.append(("/".join(step for _, step, _ in stack), block))
         text.clear()
 
+    def close(k: int) -> None:
+        while len(stack) > k:
+            flush()
+            text.extend(stack.pop()[2])
+
     at = 0
     page = page or ""
     for m in TAG.finditer(page):
         text.append(page[at:m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
-        if not name or name in INLINE and not stack_noise(m["more"]):
+        inline = name in INLINE
+        # Inside an inline element on the stack, others of its name count too, so that each end tag finds its own.
+        if not name or inline and not any(e[0] == name for e in stack) and not stack_noise(m["more"]):
             continue
         if name in VOID:
             text.append(" ")
             if name == "hr":
                 flush()
             continue
-        flush()
         if m["end"]:
+            if not inline:
+                flush()
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == name:
-                    del stack[k:]
+                    close(k)
                     break
             continue
-        if stack and (stack[-1][0] == "p" or stack[-1][0] == name and name in ("li", "dt", "dd", "tr", "td", "option")):
-            stack.pop()
-        if not m["more"].rstrip().endswith("/"):
-            noise = name in NOISE or stack_noise(m["more"])
-            stack.append((name, f"!{name}" if noise else name))
+        held: list[str] = []
+        if inline:
+            held = text[:]
+            text.clear()
+        else:
+            flush()
+            k = len(stack) - 1
+            while k >= 0 and stack[k][0] in INLINE:
+                k -= 1
+            if k >= 0 and (stack[k][0] == "p" or stack[k][0] == name and name in ("li", "dt", "dd", "tr", "td", "option")):
+                close(k)
+                flush()
+        if m["more"].rstrip().endswith("/"):
+            text.extend(held)
+        else:
+            noise = name in NOISE or name not in FRAME and stack_noise(m["more"])
+            stack.append((name, f"!{name}" if noise else name, held))
     text.append(page[at:])
+    close(0)
     flush()
     return out
 
