@@ -3,7 +3,7 @@
 A wrapper is a union-free expression over a host's markup: elements in order, each once, optional
 or repeated, with slots where text stands. It is inferred by aligning page after page: elements that
 one page lacks become optional, neighbours that repeat become one repeated element. Its slots then
-tell which places of the host's pages hold the article.
+tell which places of the host's pages can hold an article, and each page is read by its own layout.
 """
 
 from __future__ import annotations
@@ -169,23 +169,43 @@ def slots(wrapper: list, above: str = "") -> list[str]:
     return list(dict.fromkeys(out))
 
 
-def article_slots(wrapper: list, sizes: dict[str, int]) -> list[str]:
-    """The slots that hold the article.
+def framed(path: str, name: str) -> bool:
+    """Whether a place for article text lies inside an element of that name."""
+    steps = path.split("/")
+    return name in steps and not any(step.startswith("!") for step in steps)
 
-    Those inside an ``article``, else ``main``, element; without either, those inside the element
-    whose own blocks hold most text. ``sizes`` has the characters seen at each path.
+
+def article_slots(wrapper: list, sizes: dict[str, int]) -> tuple[list[str], list[str]]:
+    """The slots that can hold article text, and the elements around them, those with most text of their own first.
+
+    ``sizes`` has the characters seen at each path on pages without an ``article`` or ``main`` element.
     """
-    clean = [p for p in slots(wrapper) if "!" not in p]
-    for name in ARTICLE:
-        if inside := [p for p in clean if name in p.split("/")]:
-            return inside
+    clean = [""] * ("" in sizes) + [p for p in slots(wrapper) if "!" not in p]
     around: Counter = Counter()
     for p in clean:
-        around[p.rpartition("/")[0]] += sizes.get(p, 0)
-    if not around:
-        return clean
-    best = max(around, key=lambda p: (around[p], p))
-    return [p for p in clean if not best or p == best or p.startswith(f"{best}/")]
+        if p in sizes:
+            around[p.rpartition("/")[0]] += sizes[p]
+    return clean, sorted(around, key=lambda p: (around[p], p), reverse=True)
+
+
+def article_text(found: list[tuple[str, str]], places: set[str], elements: list[str]) -> list[str]:
+    """The blocks of a page that hold its article.
+
+    Those inside an ``article``, else ``main``, element; without text in either, those inside the first
+    of ``elements`` that the page has. The empty path stands for the whole page.
+    """
+    found = [(path, text) for path, text in found if path in places]
+    for name in ARTICLE:
+        if inside := [text for path, text in found if framed(path, name)]:
+            return inside
+    for element in elements:
+        if element:
+            inside = [text for path, text in found if path == element or path.startswith(f"{element}/")]
+        else:
+            inside = [text for _, text in found] if any("/" not in path for path, _ in found) else []
+        if inside:
+            return inside
+    return []
 
 
 def _merged(wrappers: DataFrame) -> DataFrame:
@@ -196,14 +216,15 @@ def _merged(wrappers: DataFrame) -> DataFrame:
             other, more = json.loads(text)
             wrapper = align(wrapper, other) if wrapper else other
             sizes.update(more)
-        return pa.table({"site": table["site"][:1], "slots": pa.array([article_slots(wrapper, sizes)],
-                                                                      pa.list_(pa.string()))})
+        places, elements = article_slots(wrapper, sizes)
+        return pa.table({"site": table["site"][:1], "slots": pa.array([places], pa.list_(pa.string())),
+                         "elements": pa.array([elements], pa.list_(pa.string()))})
 
-    return wrappers.groupBy("site").applyInArrow(merge, "site string, slots array<string>")
+    return wrappers.groupBy("site").applyInArrow(merge, "site string, slots array<string>, elements array<string>")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``site`` and ``slots`` (paths of the article's text) from all pages of ``site`` and ``html``.
+    """``site, slots, elements`` (see ``article_slots``) from all pages of ``site`` and ``html``.
 
     Each task aligns its own pages of a host first, so a host of any size brings one wrapper per
     task to the last step.
@@ -216,8 +237,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for site, page in zip(part.column("site").to_pylist(), part.column("html").to_pylist()):
                 found = blocks(page)
                 size = sizes.setdefault(site, Counter())
-                for path, text in found:
-                    size[path] += len(text)
+                if not any(framed(path, name) for path, _ in found for name in ARTICLE):
+                    for path, text in found:
+                        size[path] += len(text)
                 form = (site, hash(tuple(path for path, _ in found)))
                 if form not in seen:
                     seen.add(form)
@@ -244,12 +266,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def run(batches):
         for part in slices(batches, "html"):
             texts = []
-            for page, places in zip(part.column("html").to_pylist(), part.column("slots").to_pylist()):
-                wanted = set(places or ())
-                texts.append("\n\n".join(text for path, text in blocks(page) if path in wanted))
+            for page, places, elements in zip(*(part.column(c).to_pylist() for c in ("html", "slots", "elements"))):
+                texts.append("\n\n".join(article_text(blocks(page), set(places or ()), elements or [])))
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (placed.join(wrappers, F.col("site") == F.col("of_site"), "left").select("page_id", "url", "html", "slots")
+    return (placed.join(wrappers, F.col("site") == F.col("of_site"), "left").select("page_id", "url", "html", "slots", "elements")
             .mapInArrow(run, f"page_id {kind}, url string, text string"))
