@@ -22,8 +22,8 @@ FORMATS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 KINDS = tuple(kind for kind, *_ in FORMATS) + ("random",)
-#: Tokens long enough to judge; all characters lie within WIDTH codes from FIRST.
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Tokens as long as an assigned secret at least; all characters lie within WIDTH codes from FIRST.
+TOKEN = r"[A-Za-z0-9+/_=-]{12,}"
 FIRST, WIDTH = 43, 80
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
