@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignals.llm import (decontamination, exact_dedup, jaccard_join, language_id, licences, lm_scoring,
-                              mixing, secret_scan, token_rollup, wrappers)
+                              mixing, packing, resampling, secret_scan, token_rollup, wrappers)
 from shelfsignals.llm.common import saved, whole_text
 from shelfsignals.session import new_run_dir
 from shelfsignals.sources.tables import read_table
@@ -109,3 +109,17 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.extract_text(read_table(spark, root, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 1024 tokens."""
+    pieces = packing.token_pieces(read_table(spark, root, "documents"))
+    # The ids are compared by checksum here, so the packing moves no tokens.
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def benchmark_like(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the wording of the benchmark."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
