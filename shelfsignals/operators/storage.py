@@ -1,42 +1,34 @@
-"""Merges into date-partitioned Parquet tables, without a table format.
+"""Merges into the warehouse's partitioned Parquet tables, without a table format.
 
 A merge never overwrites the path it reads. It:
 
-1. finds the dates the change touches (one value per calendar day, so the
-   list brought to the driver is bounded by the calendar, not the data);
-2. reads only those date partitions of the target (partition pruning);
-3. computes the new content of those dates and writes it to a staging folder;
-4. removes target partitions that end up empty;
-5. swaps each staged date folder into the target (remove the old folder,
-   rename the staged one into its place), the same delete-then-rename a
-   dynamic partition overwrite performs at commit, without writing the data
-   a second time;
-6. removes its staging folder.
-
-A crash before step 5 leaves the target untouched, and rerunning the job
-recomputes the same content. Step 5 swaps one date at a time, so a crash
-inside it can leave a date missing from the target, exactly as a dynamic
-partition overwrite can; jobs that rebuild dates from a snapshot (the
-ingest and the stream mirrors) recompute it on the next run.
+1. stores the change and lists the cells (dates and key buckets) it touches, of which there are at most
+   as many as calendar days times buckets, however large the data;
+2. reads only those cells of the table (partition pruning) and stores their new content;
+3. replaces the cells by that content with a dynamic partition overwrite.
+
+A crash before step 3 leaves the table untouched. A merge that is given a ``token`` keeps its new content
+under that name until step 3 is through: repeated with the same token after a crash inside step 3, it
+takes that content and finishes the step.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+import uuid
+from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfsignals.sources.tables import read_or_empty
-from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, on_dates, partitioned_schema,
-                                            with_date_part, write_partitioned)
+from shelfsignals.sources.tables import path_exists, read_or_empty
+from shelfsignals.sources.warehouse import (BUCKET, CELL, DATE_PART, Warehouse, on_dates, with_date_part,
+                                            write_partitioned)
 
 MergePolicy = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created (staging, an emptied partition it rewrote)."""
+    """Remove a staging folder that this run made."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,47 +41,69 @@ def distinct_dates(df: DataFrame) -> list:
     return sorted(r[0] for r in df.select(DATE_PART).distinct().collect() if r[0] is not None)
 
 
-def rewrite_dates(wh: Warehouse, table: str, read_table: Callable[[], DataFrame], dates: list,
-                  new_content: Callable[[DataFrame], DataFrame],
-                  compression: str | None = None) -> list:
-    """Replace the partitions ``dates`` of ``table`` by ``new_content(existing rows)``.
+def touched_cells(rows: DataFrame) -> list[tuple]:
+    """Date and bucket of every cell in which ``rows`` lie."""
+    return sorted(tuple(r) for r in rows.select(*CELL).distinct().collect() if r[0] is not None)
+
+
+def replace_cells(wh: Warehouse, table: str, rows: DataFrame, cells: Iterable[tuple],
+                  compression: str | None = None) -> None:
+    """Make ``rows``, which carry the partition columns, the whole content of ``cells``."""
+    cells = list(cells)
+    if not cells:
+        return
+    marks = wh.spark.createDataFrame(cells, f"{DATE_PART} date, {BUCKET} int")
+    write_partitioned(rows.unionByName(marks, allowMissingColumns=True), wh.path(table), part=CELL,
+                      dynamic=True, compression=compression)
+    wh.hold(table, cells)
 
-    ``new_content`` receives the current rows of those dates (with the
-    partition column) and returns their replacement, also with the partition
-    column. Returns the dates that became empty and were dropped.
-    """
-    spark = wh.spark
-    if not dates:
-        return []
-    existing = read_table().where(F.col(DATE_PART).isin(dates))
-    if table in wh.TIME_COLUMNS:
-        # The same dates as a time range, which input tables without date folders can push down.
-        existing = existing.where(on_dates(wh.TIME_COLUMNS[table], dates))
-    merged = new_content(existing)
-    staging = wh.staging_path(table)
-    write_partitioned(merged, staging, compression=compression)
-    staged = read_or_empty(spark, staging, merged.schema)
-    present = set(distinct_dates(staged))
-    emptied = [d for d in dates if d not in present]
-    target = wh.path(table)
-    for d in emptied:
-        delete_path(spark, f"{target}/{DATE_PART}={d.isoformat()}")
-    for d in sorted(present):
-        part = f"{DATE_PART}={d.isoformat()}"
-        swap_in(spark, f"{staging}/{part}", f"{target}/{part}")
-    delete_path(spark, staging)
-    wh.hold(table, dates)
-    return emptied
-
-
-def overlay_dates(wh: Warehouse, table: str, rows: DataFrame, dates: list, key) -> None:
-    """Write ``dates`` of ``table`` as its input rows with ``rows`` on top, matched by ``key``.
+
+def overlay_dates(wh: Warehouse, table: str, rows: DataFrame, dates: list) -> None:
+    """Write ``dates`` of ``table`` as its input rows with ``rows`` on top, matched by key.
 
     Only the input table is read, never what an earlier call wrote, so a call that is repeated
     after a crash at any point ends with the same content.
     """
-    write_partitioned(replace_keys(key)(wh.input_on(table, dates), rows), wh.path(table), dynamic=True)
-    wh.hold(table, dates)
+    if dates:
+        content = replace_keys(wh.TABLE_KEYS[table])(wh.input_on(table, dates), wh.with_cells(rows, table))
+        replace_cells(wh, table, content, wh.cells_of(dates))
+
+
+def kept_until_done(wh: Warehouse, name: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, Callable]:
+    """The rows of ``build()``, stored under ``name``, and a function that removes them when all is done.
+
+    If an earlier run stored them and did not get to the end, they are taken as they are. Steps that change
+    what ``build`` reads can so be repeated after a crash. What an earlier run stored is left in place.
+    """
+    path = wh.path(f"_merges/{name}")
+    found = path_exists(wh.spark, f"{path}/_SUCCESS")
+    if not found:
+        build().write.mode("overwrite").parquet(path)
+    return wh.spark.read.parquet(path), lambda: None if found else delete_path(wh.spark, path)
+
+
+def merge_into(wh: Warehouse, table: str, updates: DataFrame, policy: MergePolicy,
+               compression: str | None = None, token: str | None = None) -> list[tuple]:
+    """Apply ``policy(existing, updates)`` to the cells that ``updates`` touch; returns those cells."""
+    changes = wh.staging_path(f"{table}-updates")
+
+    def merged() -> DataFrame:
+        rows = wh.with_cells(updates, table)
+        rows.write.mode("overwrite").parquet(changes)
+        staged = read_or_empty(wh.spark, changes, rows.schema)
+        cells = touched_cells(staged)
+        existing = wh.read(table, keep_partition=True).where(
+            # The same dates as a time range, which input tables without date folders can push down.
+            on_dates(wh.TIME_COLUMNS[table], sorted({day for day, _ in cells})) & wh.in_cells(cells))
+        marks = wh.spark.createDataFrame(cells, f"{DATE_PART} date, {BUCKET} int")
+        return policy(existing, staged).unionByName(marks, allowMissingColumns=True)
+
+    content, done = kept_until_done(wh, f"{table}-{token or uuid.uuid4().hex[:12]}", merged)
+    cells = touched_cells(content)
+    replace_cells(wh, table, content.where(F.col(wh.TIME_COLUMNS[table]).isNotNull()), cells, compression)
+    delete_path(wh.spark, changes)
+    done()
+    return cells
 
 
 def land_rows(wh: Warehouse, table: str, rows: DataFrame, ts: str, epoch: str) -> list:
@@ -107,19 +121,6 @@ def land_rows(wh: Warehouse, table: str, rows: DataFrame, ts: str, epoch: str) -
     return dates
 
 
-def swap_in(spark: SparkSession, staged: str, final: str) -> None:
-    """Replace the folder ``final`` by the folder ``staged`` (both written by this job)."""
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(staged)
-    dst = jvm.org.apache.hadoop.fs.Path(final)
-    fs = dst.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not move staged partition {staged} to {final}")
-
-
 def replace_keys(key) -> MergePolicy:
     """Rows of ``updates`` replace every existing row with the same key."""
     def policy(existing: DataFrame, updates: DataFrame) -> DataFrame:
@@ -141,57 +142,3 @@ def delete_keys(key) -> MergePolicy:
     def policy(existing: DataFrame, updates: DataFrame) -> DataFrame:
         return existing.join(updates.select(*key).distinct(), list(key), "left_anti")
     return policy
-
-
-def merge_into(wh: Warehouse, table: str, read_table: Callable[[], DataFrame],
-               updates: DataFrame, policy: MergePolicy,
-               compression: str | None = None) -> list:
-    """Apply ``policy(existing, updates)`` to the dates ``updates`` touches.
-
-    ``updates`` must carry the partition column. ``updates`` is materialised
-    to staging first, so its lineage never reads the partitions being
-    replaced.
-    """
-    spark = wh.spark
-    staged_path = wh.staging_path(f"{table}-updates")
-    updates.write.mode("overwrite").parquet(staged_path)
-    staged = read_or_empty(spark, staged_path, updates.schema)
-    dates = distinct_dates(staged)
-    emptied = rewrite_dates(wh, table, read_table, dates,
-                            lambda existing: policy(existing, staged), compression)
-    delete_path(spark, staged_path)
-    return emptied
-
-
-def snapshot_dates(wh: Warehouse, table: str, dates: list,
-                   source: Callable[[list], DataFrame] | None = None) -> None:
-    """Keep a copy of ``table``'s partitions for ``dates`` as they were before first change.
-
-    Copy-on-first-touch: only dates not yet copied are copied, so the
-    snapshot costs what the changed dates hold, not the whole table. The
-    copy is written before its marker, and the marker before any rewrite.
-    ``source(dates)`` supplies the rows (with the partition column) when the
-    table's original lives outside the warehouse; by default the
-    warehouse's own table is copied.
-    """
-    spark = wh.spark
-    markers = wh.path(f"_snapshots/{table}")
-    marker_schema = T.StructType([T.StructField("snapshotted", T.BooleanType()),
-                                  T.StructField(DATE_PART, T.DateType())])
-    done = set(distinct_dates(read_or_empty(spark, markers, marker_schema)))
-    todo = [d for d in dates if d not in done]
-    if not todo:
-        return
-    if source is None:
-        current = wh.read(table, keep_partition=True).where(F.col(DATE_PART).isin(todo))
-    else:
-        current = source(todo)
-    write_partitioned(current, wh.path(f"{table}_base"), dynamic=True)
-    marks = spark.createDataFrame([(True, d) for d in todo], marker_schema)
-    write_partitioned(marks, markers, dynamic=True)
-
-
-def snapshot_of(wh: Warehouse, table: str) -> DataFrame:
-    """The snapshot rows of ``table`` (with the partition column)."""
-    return read_or_empty(wh.spark, wh.path(f"{table}_base"),
-                         partitioned_schema(wh.TABLE_SCHEMAS[table]))

@@ -4,8 +4,7 @@ The ingest is defined per run date ``d`` (the UTC date of ``run_ts``), as a
 pure function of
 
 * every landed row received so far whose run falls on ``d``,
-* the history and hot-tier partitions of ``d`` as they were before the
-  first ingest touched ``d`` (kept as copy-on-first-touch snapshots), and
+* the history and hot-tier rows of ``d`` in the input tables, and
 * the outlier baseline frozen when the ingest store was created.
 
 For each touched date the job recomputes: de-duplication within each fetch,
@@ -29,11 +28,10 @@ from shelfsignals.operators import quality, storage
 from shelfsignals.operators.history import current_history
 from shelfsignals.plans.storage import history_rows, price_rows_of_history
 from shelfsignals.sources.tables import path_exists, read_or_empty, read_table
-from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, on_dates, partitioned_schema,
-                                            with_date_part, write_partitioned)
+from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, partitioned_schema, with_date_part,
+                                            write_partitioned)
 
 HISTORY_KEY = list(schemas.HISTORY_KEY)
-PRICES_KEY = list(schemas.PRICES_KEY)
 LANDED_WITH_PARTS = partitioned_schema(schemas.LANDED).add("epoch", "string")
 
 
@@ -42,29 +40,14 @@ class NoValidRows(RuntimeError):
 
 
 class IngestStore:
-    """A warehouse prepared for ingest: snapshots, frozen baseline and landed rows."""
+    """A warehouse prepared for ingest: frozen baseline, landed rows and the keys accepted from them."""
 
-    def __init__(self, wh: Warehouse, rules, source_root: str | None = None,
-                 batch_history: DataFrame | None = None):
+    def __init__(self, wh: Warehouse, rules, batch_history: DataFrame | None = None):
         self.wh = wh
         self.spark = wh.spark
         self.rules = rules
-        self.source_root = source_root
         self.batch_history = batch_history
 
-    def _source(self, table: str):
-        """Rows of ``table`` on given dates, read from the source tables (lazy import)."""
-        if self.source_root is None:
-            return None
-        name, ts = {"history": ("history", "observed_at"), "prices": ("prices", "timestamp")}[table]
-
-        def rows(dates: list) -> DataFrame:
-            df = read_table(self.spark, self.source_root, name).where(on_dates(ts, dates))
-            if name == "history":
-                df = current_history(df)
-            return with_date_part(df, ts)
-        return rows
-
     # Frozen inputs -------------------------------------------------------
     def ensure_baseline(self, history: DataFrame | None = None) -> DataFrame:
         """Outlier baseline over history as it was when the store was first used.
@@ -111,30 +94,27 @@ class IngestStore:
         routed = spark.read.parquet(routed_path)
         if require_valid and routed.where(F.col("route") == "valid").limit(1).count() == 0:
             raise NoValidRows("no landed row passed validation")
-        accepted = with_date_part(history_rows(routed.where(F.col("route") == "valid")),
-                                  "observed_at")
-        rejected = with_date_part(
-            routed.where(F.col("route") == "quarantine").select(
-                F.col("run_ts").alias("rejected_at"), "product_id", "product_name", "reason"),
-            "rejected_at")
-
-        storage.snapshot_dates(wh, "history", dates, self._source("history"))
-        storage.snapshot_dates(wh, "prices", dates, self._source("prices"))
-        storage.rewrite_dates(wh, "history", lambda: storage.snapshot_of(wh, "history"), dates,
-                              lambda base: storage.replace_keys(HISTORY_KEY)(base, accepted))
-        hot_rows = with_date_part(price_rows_of_history(accepted), "timestamp")
-        storage.rewrite_dates(wh, "prices", lambda: storage.snapshot_of(wh, "prices"), dates,
-                              lambda base: storage.replace_keys(PRICES_KEY)(base, hot_rows))
-        storage.rewrite_dates(wh, "quarantine", self._quarantine_with_part, dates,
-                              lambda _old: rejected)
+        accepted = history_rows(routed.where(F.col("route") == "valid"))
+        rejected = routed.where(F.col("route") == "quarantine").select(
+            F.col("run_ts").alias("rejected_at"), "product_id", "product_name", "reason")
+        storage.overlay_dates(wh, "history", accepted, dates)
+        storage.overlay_dates(wh, "prices", price_rows_of_history(accepted), dates)
+        self._replace_dates("accepted", with_date_part(accepted.select(*HISTORY_KEY), "observed_at"), dates)
+        self._replace_dates("quarantine", with_date_part(rejected, "rejected_at"), dates)
         return accepted
 
-    def _quarantine_with_part(self) -> DataFrame:
-        schema = partitioned_schema(quality_schema())
-        return read_or_empty(self.spark, self.wh.path("quarantine"), schema)
+    def _replace_dates(self, table: str, rows: DataFrame, dates: list) -> None:
+        """Make ``rows`` the content of ``dates``; a row of nulls, which readers skip, keeps an empty date."""
+        marks = self.spark.createDataFrame([(d,) for d in dates], f"{DATE_PART} date")
+        write_partitioned(rows.unionByName(marks, allowMissingColumns=True), self.wh.path(table), dynamic=True)
+
+    def accepted(self) -> DataFrame:
+        """History keys of every row accepted so far."""
+        keys = T.StructType([schemas.HISTORY[c] for c in HISTORY_KEY])
+        return read_or_empty(self.spark, self.wh.path("accepted"), keys).where("observed_at is not null")
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine_with_part().drop(DATE_PART)
+        return read_or_empty(self.spark, self.wh.path("quarantine"), quality_schema()).where("rejected_at is not null")
 
     def ingest(self, landed: DataFrame, epoch: str, require_valid: bool = False) -> DataFrame:
         """Land ``landed`` under ``epoch`` and recompute every run date it touches."""
@@ -148,20 +128,19 @@ def quality_schema():
                          T.StructField("reason", T.StringType())])
 
 
-def open_store(spark: SparkSession, root: str, job: str, single_batch: bool = False) -> IngestStore:
-    """A fresh warehouse over the tables under ``root``, ready for ingest.
+def open_store(spark: SparkSession, root: str, job: str, single_batch: bool = False,
+               warehouse: str | None = None) -> IngestStore:
+    """A warehouse over the tables under ``root``, ready for ingest: that at ``warehouse``, or a fresh one.
 
-    Nothing is copied up front: the history and hot-tier partitions of a run
-    date are copied from ``root`` when an ingest first touches that date.
-    The outlier baseline is frozen now, over all of current history; a store
+    Nothing is copied: a run date is read from ``root`` until an ingest touches it. The outlier baseline is frozen when a warehouse is first opened, over all of current history; a store
     for a ``single_batch`` computes it for the products of that batch only.
     """
-    wh = Warehouse.fresh(spark, job)
+    wh = Warehouse.at(spark, warehouse, job).import_tables(root, ["history", "prices"])
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
     history = current_history(read_table(spark, root, "history"), through="discount_price")
     if single_batch:
-        return IngestStore(wh, rules, root, history)
-    store = IngestStore(wh, rules, source_root=root)
+        return IngestStore(wh, rules, history)
+    store = IngestStore(wh, rules)
     store.ensure_baseline(history)
     return store
 

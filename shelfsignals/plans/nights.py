@@ -1,8 +1,8 @@
 """Nightly ingest of landed products into a lasting warehouse.
 
-Each night is validated against everything accepted before it. A night's own date folders in
-``history``, ``prices`` and ``quarantine`` are written from the input tables and the night's rows
-alone, and the night enters the ledger last. A night interrupted by a crash is therefore not yet
+Each night is validated against everything accepted before it, of which it reads only the price counts of
+its own products. A night's own dates in ``history``, ``prices`` and ``quarantine`` are written from the
+input tables and the night's rows alone, and the night enters the ledger last. A night interrupted by a crash is therefore not yet
 visible and is done again in full by the next run.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsignals import schemas
 from shelfsignals.operators import quality, storage
+from shelfsignals.operators.baselines import StoredBaseline
 from shelfsignals.plans.storage import history_rows, price_rows_of_history
 from shelfsignals.sources.tables import read_or_empty, read_table
 from shelfsignals.sources.warehouse import (DATE_PART, Warehouse, on_dates, with_date_part,
@@ -26,10 +27,10 @@ def ledger(wh: Warehouse) -> DataFrame:
     return read_or_empty(wh.spark, wh.path("nights"), LEDGER)
 
 
-def ingest_night(wh: Warehouse, rules, landed: DataFrame, night) -> None:
+def ingest_night(wh: Warehouse, rules, stored: StoredBaseline, landed: DataFrame, night) -> None:
     """Validate the rows landed on ``night`` and write what they change."""
     rows = quality.default_labels(quality.stamp_observations(quality.dedupe_products(landed)))
-    baseline = quality.outlier_baseline(quality.of_products(wh.history(), landed))
+    baseline = stored.of_products(landed)
     staging = wh.staging_path("routed")
     (quality.split_quarantine(quality.resolve_ticker(rows, rules), baseline)
      .write.mode("overwrite").parquet(staging))
@@ -39,14 +40,17 @@ def ingest_night(wh: Warehouse, rules, landed: DataFrame, night) -> None:
     rejected = routed.where(F.col("route") != "valid").select(
         F.col("run_ts").alias("rejected_at"), "product_id", "product_name", "reason")
     write_partitioned(with_date_part(rejected, "rejected_at"), wh.path("quarantine"), dynamic=True)
+    booked = None
     if counts.accepted:
         accepted = history_rows(routed.where(F.col("route") == "valid"))
-        storage.overlay_dates(wh, "prices", with_date_part(price_rows_of_history(accepted), "timestamp"),
-                              [night], schemas.PRICES_KEY)
-        storage.overlay_dates(wh, "history", with_date_part(accepted, "observed_at"), [night],
-                              schemas.HISTORY_KEY)
+        storage.overlay_dates(wh, "prices", price_rows_of_history(accepted), [night])
+        storage.overlay_dates(wh, "history", accepted, [night])
+        replaced = wh.input_on("history", [night]).join(accepted, list(schemas.HISTORY_KEY), "left_semi")
+        booked = stored.book(accepted, replaced, night.isoformat())
     entry = wh.spark.createDataFrame([(counts.accepted, counts.rejected, not counts.accepted, night)], LEDGER)
     write_partitioned(entry, wh.path("nights"), dynamic=True)
+    if booked:
+        booked()
     storage.delete_path(wh.spark, staging)
 
 
@@ -67,9 +71,10 @@ def ingest_nights(spark: SparkSession, root: str, warehouse: str | None = None)
     """
     wh = open_nights(spark, root, warehouse)
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
+    stored = StoredBaseline(wh)
     landed = read_table(spark, root, "landed_products")
     done = set(storage.distinct_dates(ledger(wh)))
     for night in storage.distinct_dates(with_date_part(landed, "run_ts")):
         if night not in done:
-            ingest_night(wh, rules, landed.where(on_dates("run_ts", [night])), night)
+            ingest_night(wh, rules, stored, landed.where(on_dates("run_ts", [night])), night)
     return wh.history().select(*schemas.HISTORY_BASE_COLUMNS)

@@ -1,8 +1,9 @@
 """Storage jobs: tier reads, history merges, hot/cold tiering and feed delivery.
 
-Jobs that write start a fresh warehouse under the shared scratch root
-(``spark.checkpoint.dir``) over the input tables they change, apply their
-merge to the dates it touches, and return what the table holds afterwards, read back from storage.
+Jobs that write apply their merge to the cells it touches and return what the table holds afterwards,
+read back from storage. Given a ``warehouse`` path, they continue there, so that tonight's run builds on
+last night's; without one they start a fresh warehouse under the shared scratch root
+(``spark.checkpoint.dir``). The input tables under ``root`` are what a warehouse starts from.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import types as T
 from shelfsignals import schemas
 from shelfsignals.operators import indices, quality, stockouts, storage
 from shelfsignals.operators.history import CURRENT_HISTORY_CTE, current_history
+from shelfsignals.session import reliable_checkpoint
 from shelfsignals.sources import tiers
 from shelfsignals.sources.tables import read_or_empty, read_table, table_path
-from shelfsignals.sources.warehouse import Warehouse, with_date_part, write_partitioned
+from shelfsignals.sources.warehouse import Warehouse, write_partitioned
 
 DEFAULT_AS_OF = tiers.DEFAULT_AS_OF
 DEFAULT_SYNC_SINCE = "2026-11-27 00:00:00"
@@ -100,18 +102,16 @@ def one_row_per_key(batch: DataFrame) -> DataFrame:
     return batch.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
-def upsert_history_rows(wh: Warehouse, rows: DataFrame) -> None:
-    """Insert new keys, replace matching keys, rewriting only the touched dates."""
-    storage.merge_into(wh, "history", lambda: wh.read("history", keep_partition=True),
-                       with_date_part(rows, "observed_at"), storage.replace_keys(HISTORY_KEY))
+def upsert_history_rows(wh: Warehouse, rows: DataFrame) -> list[tuple]:
+    """Insert new keys and replace matching keys; returns the cells that this rewrote."""
+    return storage.merge_into(wh, "history", rows, storage.replace_keys(HISTORY_KEY))
 
 
-def mirror_to_hot(wh: Warehouse, rows: DataFrame, existing_wins: bool = False) -> None:
+def mirror_to_hot(wh: Warehouse, rows: DataFrame, existing_wins: bool = False, token: str | None = None) -> None:
     """Write price rows into the hot tier; new values win unless ``existing_wins``."""
     policy = (storage.insert_missing(PRICES_KEY) if existing_wins
               else storage.replace_keys(PRICES_KEY))
-    storage.merge_into(wh, "prices", lambda: wh.read("prices", keep_partition=True),
-                       with_date_part(rows.select(*schemas.PRICE_COLUMNS), "timestamp"), policy)
+    storage.merge_into(wh, "prices", rows.select(*schemas.PRICE_COLUMNS), policy, token=token)
 
 
 def price_rows_of_history(history: DataFrame) -> DataFrame:
@@ -120,9 +120,9 @@ def price_rows_of_history(history: DataFrame) -> DataFrame:
                           *[c for c in schemas.PRICE_COLUMNS if c != "timestamp"])
 
 
-def upsert_history(spark: SparkSession, root: str) -> DataFrame:
+def upsert_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Merge the landed batch (stamped and resolved, not validated) into history."""
-    wh = Warehouse.fresh(spark, "upsert-history").import_tables(root, ["history"])
+    wh = Warehouse.at(spark, warehouse, "upsert-history").import_tables(root, ["history"])
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
     batch = quality.resolve_ticker(
         quality.stamp_observations(read_table(spark, root, "landed_products")), rules)
@@ -131,43 +131,47 @@ def upsert_history(spark: SparkSession, root: str) -> DataFrame:
     return wh.history().select(*schemas.HISTORY_BASE_COLUMNS)
 
 
-def sync_prices(spark: SparkSession, root: str, since: str = DEFAULT_SYNC_SINCE) -> DataFrame:
+def sync_prices(spark: SparkSession, root: str, since: str = DEFAULT_SYNC_SINCE,
+                warehouse: str | None = None) -> DataFrame:
     """Mirror history rows written since ``since`` into the hot tier; history wins."""
-    wh = Warehouse.fresh(spark, "sync-prices").import_tables(root, ["prices"])
-    recent = current_history(read_table(spark, root, "history")).where(
+    wh = Warehouse.at(spark, warehouse, "sync-prices").import_tables(root, ["history", "prices"])
+    recent = wh.history().where(
         F.col("effective_at") >= _ts(since))
     mirror_to_hot(wh, price_rows_of_history(recent))
     return wh.hot()
 
 
-def backfill_prices(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def backfill_prices(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                    warehouse: str | None = None) -> DataFrame:
     """Add history rows of the retention window that the hot tier lacks; hot rows win."""
-    wh = Warehouse.fresh(spark, "backfill-prices").import_tables(root, ["prices"])
-    recent = current_history(read_table(spark, root, "history")).where(
+    wh = Warehouse.at(spark, warehouse, "backfill-prices").import_tables(root, ["history", "prices"])
+    recent = wh.history().where(
         F.col("observed_at") >= _ts(tiers.cutoff_of(as_of)))
     mirror_to_hot(wh, price_rows_of_history(recent), existing_wins=True)
     return wh.hot()
 
 
-def retag_history(spark: SparkSession, root: str) -> DataFrame:
+def retag_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Resolve the tickers of all stored history anew and write the changed ones back.
 
-    Only dates with a changed ticker are rewritten, in history and in the hot tier. Returns every
+    Only cells with a changed ticker are rewritten, in history and in the hot tier. Returns every
     history key with its old and its new ticker.
     """
-    wh = Warehouse.fresh(spark, "retag-history").import_tables(root, ["history", "prices"])
+    wh = Warehouse.at(spark, warehouse, "retag-history").import_tables(root, ["history", "prices"])
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
-    current = current_history(read_table(spark, root, "history")).withColumnRenamed("parent_ticker", "old_ticker")
-    tagged = quality.resolve_ticker(current, rules)
-    changed = tagged.where(~F.col("parent_ticker").eqNullSafe(F.col("old_ticker")))
-    upsert_history_rows(wh, changed.select(*schemas.HISTORY.fieldNames()))
-    tickers = tagged.select(F.col("observed_at").alias("timestamp"), *PRICES_KEY[1:],
-                            F.col("parent_ticker").alias("new_ticker"))
+    current = wh.history().withColumnRenamed("parent_ticker", "old_ticker")
+    # Stored before anything is rewritten, since the old tickers are gone afterwards.
+    tags = reliable_checkpoint(quality.resolve_ticker(current, rules).select(*HISTORY_KEY, "old_ticker", "parent_ticker"))
+    changed = tags.where(~F.col("parent_ticker").eqNullSafe(F.col("old_ticker"))).drop("old_ticker")
+    upsert_history_rows(wh, wh.history().drop("parent_ticker").join(changed, HISTORY_KEY)
+                        .select(*schemas.HISTORY.fieldNames()))
+    tickers = tags.select(F.col("observed_at").alias("timestamp"), *PRICES_KEY[1:],
+                          F.col("parent_ticker").alias("new_ticker"))
     stale = (wh.hot().join(tickers, PRICES_KEY)
              .where(~F.col("parent_ticker").eqNullSafe(F.col("new_ticker")))
              .withColumn("parent_ticker", F.col("new_ticker")))
     mirror_to_hot(wh, stale)
-    return tagged.select(*HISTORY_KEY, "old_ticker", "parent_ticker")
+    return tags
 
 
 # Tiering -------------------------------------------------------------------
@@ -177,13 +181,10 @@ def archive_old_hot(wh: Warehouse, cutoff: str) -> DataFrame:
     The moved rows are materialised first, so later steps never re-read a
     hot partition that the purge may rewrite.
     """
-    spark = wh.spark
     moved_path = wh.staging_path("moved")
-    (wh.read("prices", keep_partition=True).where(F.col("timestamp") < _ts(cutoff))
-     .write.mode("overwrite").parquet(moved_path))
-    moved = read_or_empty(spark, moved_path, wh.read("prices", keep_partition=True).schema)
-    storage.merge_into(wh, "cold", lambda: wh.read("cold", keep_partition=True), moved,
-                       storage.replace_keys(PRICES_KEY), compression="gzip")
+    wh.hot().where(F.col("timestamp") < _ts(cutoff)).write.mode("overwrite").parquet(moved_path)
+    moved = read_or_empty(wh.spark, moved_path, schemas.PRICES)
+    storage.merge_into(wh, "cold", moved, storage.replace_keys(PRICES_KEY), compression="gzip")
     return moved
 
 
@@ -196,32 +197,33 @@ def verify_archived(wh: Warehouse, moved: DataFrame) -> None:
 
 
 def purge_archived(wh: Warehouse, cutoff: str) -> None:
-    """Delete hot rows older than ``cutoff`` whose key is in the archive; drop emptied dates."""
-    archived_old = (wh.read("prices", keep_partition=True)
-                    .where(F.col("timestamp") < _ts(cutoff))
+    """Delete hot rows older than ``cutoff`` whose key is in the archive."""
+    archived_old = (wh.hot().where(F.col("timestamp") < _ts(cutoff))
                     .join(wh.cold().select(*PRICES_KEY).distinct(), PRICES_KEY, "left_semi"))
-    storage.merge_into(wh, "prices", lambda: wh.read("prices", keep_partition=True),
-                       archived_old, storage.delete_keys(PRICES_KEY))
+    storage.merge_into(wh, "prices", archived_old, storage.delete_keys(PRICES_KEY))
 
 
-def archive_cold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def archive_cold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                 warehouse: str | None = None) -> DataFrame:
     """Merge hot rows older than 30 days into the archive; returns the rows written."""
-    wh = Warehouse.fresh(spark, "archive-cold").import_tables(root, ["prices", "cold_prices"])
+    wh = Warehouse.at(spark, warehouse, "archive-cold").import_tables(root, ["prices", "cold_prices"])
     moved = archive_old_hot(wh, tiers.cutoff_of(as_of))
     return wh.cold().join(moved.select(*PRICES_KEY), PRICES_KEY, "left_semi").select(
         *schemas.PRICE_COLUMNS)
 
 
-def purge_hot(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def purge_hot(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+              warehouse: str | None = None) -> DataFrame:
     """Delete archived hot rows older than 30 days; returns the hot tier afterwards."""
-    wh = Warehouse.fresh(spark, "purge-hot").import_tables(root, ["prices", "cold_prices"])
+    wh = Warehouse.at(spark, warehouse, "purge-hot").import_tables(root, ["prices", "cold_prices"])
     purge_archived(wh, tiers.cutoff_of(as_of))
     return wh.hot()
 
 
-def tier_offload(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def tier_offload(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                 warehouse: str | None = None) -> DataFrame:
     """Archive old hot rows, verify them, then purge them; returns the archive afterwards."""
-    wh = Warehouse.fresh(spark, "tier-offload").import_tables(root, ["prices", "cold_prices"])
+    wh = Warehouse.at(spark, warehouse, "tier-offload").import_tables(root, ["prices", "cold_prices"])
     offload(wh, as_of)
     return wh.cold()
 
@@ -231,8 +233,7 @@ def offload(wh: Warehouse, as_of: str = DEFAULT_AS_OF) -> None:
     cutoff = tiers.cutoff_of(as_of)
     moved = archive_old_hot(wh, cutoff)
     verify_archived(wh, moved)
-    storage.merge_into(wh, "prices", lambda: wh.read("prices", keep_partition=True),
-                       moved, storage.delete_keys(PRICES_KEY))
+    storage.merge_into(wh, "prices", moved, storage.delete_keys(PRICES_KEY))
 
 
 # Feeds ---------------------------------------------------------------------
@@ -266,18 +267,18 @@ def read_feed(wh: Warehouse, feed: str, with_parts: bool = False) -> DataFrame:
     return df if with_parts else df.select(*FEEDS[feed].fieldNames())
 
 
-def export_stockout_feed(spark: SparkSession, root: str) -> DataFrame:
+def export_stockout_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write the daily brand stockout feed; returns the feed read back."""
-    wh = Warehouse.fresh(spark, "export-stockout")
-    current = current_history(read_table(spark, root, "history"))
+    wh = Warehouse.at(spark, warehouse, "export-stockout").import_tables(root, ["history"])
+    current = wh.history()
     write_feed(wh, "stockout", stockouts.brand_stockouts(current))
     return read_feed(wh, "stockout")
 
 
-def export_inflation_feed(spark: SparkSession, root: str) -> DataFrame:
+def export_inflation_feed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write the daily inflation index feed; returns the feed read back."""
-    wh = Warehouse.fresh(spark, "export-inflation")
-    current = current_history(read_table(spark, root, "history"))
+    wh = Warehouse.at(spark, warehouse, "export-inflation").import_tables(root, ["history"])
+    current = wh.history()
     write_feed(wh, "inflation", indices.inflation_index(current))
     return read_feed(wh, "inflation")
 
@@ -299,10 +300,10 @@ def manifest(wh: Warehouse) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
+def delivery_manifest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Export both feeds, read five rows of each back, and list the delivered partitions."""
-    wh = Warehouse.fresh(spark, "delivery")
-    current = current_history(read_table(spark, root, "history"))
+    wh = Warehouse.at(spark, warehouse, "delivery").import_tables(root, ["history"])
+    current = wh.history()
     write_feed(wh, "stockout", stockouts.brand_stockouts(current))
     write_feed(wh, "inflation", indices.inflation_index(current))
     for feed in FEEDS:

@@ -2,19 +2,22 @@
 
 Layout under a warehouse root:
 
-* ``history/observed_date=YYYY-MM-DD``  -- current history, one row per key.
-* ``prices/observed_date=...``          -- the hot price tier.
-* ``cold/observed_date=...``            -- the cold archive, gzip-compressed.
+* ``history/observed_date=YYYY-MM-DD/key_bucket=N`` -- current history, one row per key.
+* ``prices/observed_date=.../key_bucket=N`` -- the hot price tier.
+* ``cold/observed_date=.../key_bucket=N``   -- the cold archive, gzip-compressed.
 * ``quarantine/batch_id=...``           -- rejected landed rows, one folder per batch.
 * ``errors/batch_id=...``               -- structurally invalid responses.
 * ``feeds/<feed>/year=YYYY/month=MM/day=DD`` -- delivered signal feeds.
 * ``_staging/...``                      -- scratch of a running merge.
 
-Every table is rewritten one date partition at a time (see
-``shelfsignals.operators.storage``), so a daily batch touches only the days
-it carries. Jobs that start from plain input tables name them with
-:meth:`Warehouse.import_tables`; a date stays in the input table until a merge
-first rewrites it, so nothing is copied that no merge touches.
+The three keyed tables are rewritten one *cell* at a time: the rows of one date whose key falls into one
+of ``buckets`` hash buckets. A late delivery of a few rows so rewrites a few buckets of their dates, not
+the dates (see ``shelfsignals.operators.storage``). Jobs that start from plain input tables name them
+with :meth:`Warehouse.import_tables`; a cell stays in the input table until a merge first rewrites it, so
+nothing is copied that no merge touches.
+
+A rewritten cell holds one row of nulls besides its data, which readers skip. It keeps an emptied cell in
+place, so that the input's rows do not come back and no folder has to be removed.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import os
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +38,8 @@ from shelfsignals.sources.tables import path_exists, read_or_empty, read_table
 from shelfsignals.sources.tiers import dedupe_cold
 
 DATE_PART = "observed_date"
+BUCKET = "key_bucket"
+CELL = [DATE_PART, BUCKET]
 
 
 def on_dates(ts: str, dates: list):
@@ -62,11 +67,16 @@ def partitioned_schema(schema: T.StructType) -> T.StructType:
 
 
 class Warehouse:
-    """Paths and readers of one warehouse root."""
+    """Paths and readers of one warehouse root.
+
+    ``buckets`` is the number of key buckets per date. It must stay the same for all runs on one root;
+    choose it so that one date's rows divided by it fit a task.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self._inputs: dict[str, DataFrame] = {}
         self._held: dict[str, set] = {}
 
@@ -88,24 +98,42 @@ class Warehouse:
 
     # Readers -------------------------------------------------------------
     TABLE_SCHEMAS = {"history": schemas.HISTORY, "prices": schemas.PRICES, "cold": schemas.PRICES}
+    TABLE_KEYS = {"history": schemas.HISTORY_KEY, "prices": schemas.PRICES_KEY, "cold": schemas.PRICES_KEY}
     TIME_COLUMNS = {"history": "observed_at", "prices": "timestamp", "cold": "timestamp"}
 
+    def with_cells(self, df: DataFrame, table: str) -> DataFrame:
+        """Add the partition columns of a keyed ``table``: the date and the key's bucket."""
+        bucket = F.pmod(F.xxhash64(*self.TABLE_KEYS[table]), F.lit(self.buckets)).cast("int")
+        return with_date_part(df, self.TIME_COLUMNS[table]).withColumn(BUCKET, bucket)
+
+    def in_cells(self, cells: Iterable[tuple]) -> Column:
+        """Whether a row with partition columns lies in one of ``cells``."""
+        epoch = dt.date(1970, 1, 1)
+        codes = sorted((day - epoch).days * self.buckets + bucket for day, bucket in cells)
+        return F.coalesce((F.unix_date(DATE_PART) * self.buckets + F.col(BUCKET)).isin(codes), F.lit(False))
+
+    def cells_of(self, dates: Iterable) -> list[tuple]:
+        return [(day, bucket) for day in dates for bucket in range(self.buckets)]
+
     def read(self, table: str, keep_partition: bool = False) -> DataFrame:
-        """Rows of a date-partitioned table; empty with its schema if absent."""
-        df = read_or_empty(self.spark, self.path(table),
-                           partitioned_schema(self.TABLE_SCHEMAS[table]))
+        """Rows of a keyed table; empty with its schema if absent."""
+        df = read_or_empty(self.spark, self.path(table), self._stored_schema(table))
+        df = df.where(F.col(self.TIME_COLUMNS[table]).isNotNull())
         if table in self._inputs:
-            held = F.coalesce(F.col(DATE_PART).isin(sorted(self._held[table])), F.lit(False))
-            df = df.where(held).unionByName(self._inputs[table].where(~held))
-        return df if keep_partition else df.drop(DATE_PART)
+            if self._held[table]:
+                held = self.in_cells(self._held[table])
+                df = df.where(held).unionByName(self._inputs[table].where(~held))
+            else:
+                df = self._inputs[table]
+        return df if keep_partition else df.drop(*CELL)
 
     def input_on(self, table: str, dates: list) -> DataFrame:
         """Rows of the input table behind ``table`` on ``dates``, as they were before any merge."""
         return self._inputs[table].where(on_dates(self.TIME_COLUMNS[table], dates))
 
-    def hold(self, table: str, dates: Iterable) -> None:
-        """Read ``dates`` of ``table`` from this warehouse from now on, no longer from its input."""
-        self._held.setdefault(table, set()).update(dates)
+    def hold(self, table: str, cells: Iterable[tuple]) -> None:
+        """Read ``cells`` of ``table`` from this warehouse from now on, no longer from its input."""
+        self._held.setdefault(table, set()).update(cells)
 
     def history(self) -> DataFrame:
         return self.read("history")
@@ -133,7 +161,7 @@ class Warehouse:
 
         ``history`` is read as current history (latest version per key), ``prices`` as the hot
         tier and ``cold_prices`` as the archive with one row per key. ``held`` names the dates
-        whose rows this warehouse holds itself; by default, all dates stored in it.
+        whose rows this warehouse holds itself; by default, every cell stored in it.
         """
         layouts = {"history": ("history", current_history), "prices": ("prices", None),
                    "cold_prices": ("cold", lambda df: dedupe_cold(df, list(schemas.PRICES_KEY)))}
@@ -142,17 +170,19 @@ class Warehouse:
                 raise ValueError(f"no warehouse layout for table {name!r}")
             target, clean = layouts[name]
             df = read_table(self.spark, source_root, name)
-            df = with_date_part(clean(df) if clean else df, self.TIME_COLUMNS[target])
-            self._held[target] = set(self.stored_dates(target) if held is None else held)
-            self._inputs[target] = df
+            self._held[target] = set(self.stored_cells(target) if held is None else self.cells_of(held))
+            self._inputs[target] = self.with_cells(clean(df) if clean else df, target)
         return self
 
-    def stored_dates(self, table: str) -> list:
-        """Dates with a partition of ``table`` in this warehouse."""
+    def _stored_schema(self, table: str) -> T.StructType:
+        return partitioned_schema(self.TABLE_SCHEMAS[table]).add(BUCKET, "integer")
+
+    def stored_cells(self, table: str) -> list[tuple]:
+        """Date and bucket of every partition of ``table`` in this warehouse."""
         if not path_exists(self.spark, self.path(table)):
             return []
-        stored = self.spark.read.schema(partitioned_schema(self.TABLE_SCHEMAS[table])).parquet(self.path(table))
-        return [r[0] for r in stored.select(DATE_PART).distinct().collect()]
+        stored = self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
+        return [tuple(r) for r in stored.select(*CELL).distinct().collect()]
 
 
 def write_partitioned(df: DataFrame, path: str, compression: str | None = None,

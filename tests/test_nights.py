@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfsignals import schemas
+from shelfsignals.operators import baselines
 from shelfsignals.operators import history as hist
-from shelfsignals.operators import indices
+from shelfsignals.operators import indices, quality
 from shelfsignals.plans import nights, signals, storage
 from shelfsignals.sources.tables import read_table
 
@@ -59,6 +61,35 @@ def test_a_night_counts_in_the_next_nights_checks(spark, tmp_path):
     assert _rows(nights.ingest_nights(spark, root)) == _rows(got)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_price_counts_give_the_outlier_baseline(spark, scale):
+    history = signals.load_current_history(spark, data_root(scale), through=None)
+    want = {r.product_id: r for r in quality.outlier_baseline(history).collect()}
+    # Counted in two parts, with rows counted too often and taken back again.
+    early = history.where("observed_at < '2026-10-01 00:00:00'")
+    counts = baselines.add_counts(baselines.price_counts(history), baselines.price_counts(early),
+                                  baselines.price_counts(early, -1))
+    got = {r.product_id: r for r in baselines.baseline_of_counts(counts).collect()}
+    assert got.keys() == want.keys()
+    for product, row in got.items():
+        assert (row.hist_rows, row.hist_median) == (want[product].hist_rows, want[product].hist_median)
+        assert row.hist_std == pytest.approx(want[product].hist_std, rel=1e-9, abs=1e-9)
+
+
+def test_stored_counts_follow_the_ingested_history(spark, tmp_path):
+    place = str(tmp_path / "wh")
+    got = nights.ingest_nights(spark, data_root("odd"), place)
+    wh = nights.open_nights(spark, data_root("odd"), place)
+    stored = baselines.StoredBaseline(wh)
+    assert _rows(stored.counts().drop("product_bucket")) == _rows(baselines.price_counts(got))
+    # A night that was cut off after booking, before it entered the ledger, is booked once.
+    batch = got.where("discount_price is not null").limit(5)
+    stored.book(batch, batch.limit(0), "again")
+    once = _rows(stored.counts().drop("product_bucket"))
+    stored.book(batch, batch.limit(0), "again")()
+    assert _rows(stored.counts().drop("product_bucket")) == once != _rows(baselines.price_counts(got))
+
+
 def test_nights_keep_one_row_per_key(spark):
     root = data_root("odd")
     got = nights.ingest_nights(spark, root)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsignals import schemas
 from shelfsignals.operators import storage as merges
 from shelfsignals.plans import storage
 from shelfsignals.sources import tiers
-from shelfsignals.sources.warehouse import Warehouse, with_date_part, write_partitioned
+from shelfsignals.sources.warehouse import Warehouse
 
 from .conftest import data_root
 from .oracle import assert_matches, duck
@@ -59,22 +63,68 @@ def test_offload_rerun_changes_nothing(spark):
     assert wh.hot().where(F.col("timestamp") < F.lit(cutoff).cast("timestamp")).count() == 0
 
 
-def test_emptied_partitions_are_dropped(spark, tmp_path):
-    import os
-    rows = spark.createDataFrame(
-        [("2026-01-01 10:00:00", "a", 1), ("2026-01-02 10:00:00", "b", 2)],
-        "ts string, k string, v int").withColumn("ts", F.col("ts").cast("timestamp"))
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    write_partitioned(with_date_part(rows, "ts"), wh.path("t"))
+def _listings(spark, days, price=1):
+    """Made-up hot rows: two products on each of ``days`` of January 2026."""
+    rows = [(dt.datetime(2026, 1, day, 10), "s", None, "Zepto", p, p, price, price, None, None, True)
+            for day in days for p in ("a", "b")]
+    plain = spark.createDataFrame(rows, "timestamp timestamp, store_id string, parent_ticker string, platform_name string, "
+                                  "product_id string, product_name string, listed_price int, discount_price int, "
+                                  "category string, brand_name string, stock_status boolean")
+    return plain.select(*[F.col(f.name).cast(f.dataType) for f in schemas.PRICES.fields])
+
+
+def _files(wh, table):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(wh.path(table)) for f in files if f[0] not in "._"}
+
 
-    def read():
-        return spark.read.parquet(wh.path("t"))
-    doomed = with_date_part(rows.where("k = 'a'"), "ts")
-    emptied = merges.merge_into(wh, "t", read, doomed, merges.delete_keys(["ts", "k"]))
-    assert [d.isoformat() for d in emptied] == ["2026-01-01"]
-    assert sorted(os.listdir(wh.path("t"))) == ["_SUCCESS", "observed_date=2026-01-02"] or \
-        "observed_date=2026-01-01" not in os.listdir(wh.path("t"))
-    assert [r.k for r in read().collect()] == ["b"]
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), buckets=64)
+    storage.mirror_to_hot(wh, _listings(spark, [1, 2]))
+    before = _files(wh, "prices")
+    storage.mirror_to_hot(wh, _listings(spark, [2], price=5).where("product_id = 'a'"))
+    assert len(before - _files(wh, "prices")) == 1
+    assert sorted((r.timestamp.day, r.product_id, int(r.discount_price)) for r in wh.hot().collect()) == [
+        (1, "a", 1), (1, "b", 1), (2, "a", 5), (2, "b", 1)]
+
+
+def test_emptied_cells_stay_empty(spark, tmp_path):
+    root, place = str(tmp_path / "in"), str(tmp_path / "wh")
+    _listings(spark, [1, 2]).write.parquet(f"{root}/prices.parquet")
+    wh = Warehouse(spark, place).import_tables(root, ["prices"])
+    merges.merge_into(wh, "prices", wh.hot().where("day(timestamp) = 1"), merges.delete_keys(schemas.PRICES_KEY))
+    for seen in (wh, Warehouse(spark, place).import_tables(root, ["prices"])):
+        assert sorted((r.timestamp.day, r.product_id) for r in seen.hot().collect()) == [(2, "a"), (2, "b")]
+
+
+def test_a_merge_cut_off_while_replacing_is_finished_by_its_token(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    storage.mirror_to_hot(wh, _listings(spark, [1, 2]))
+    replace = merges.replace_cells
+
+    def lost(wh, table, rows, cells, compression=None):
+        replace(wh, table, rows.limit(0), cells)  # the old partitions are gone, the new ones not there yet
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(merges, "replace_cells", lost)
+    with pytest.raises(RuntimeError, match="lost"):
+        storage.mirror_to_hot(wh, _listings(spark, [2], price=5), token="n1")
+    monkeypatch.setattr(merges, "replace_cells", replace)
+    storage.mirror_to_hot(wh, _listings(spark, [2], price=5), token="n1")
+    assert sorted((r.timestamp.day, int(r.discount_price)) for r in wh.hot().collect()) == [(1, 1), (1, 1), (2, 5), (2, 5)]
+
+
+def test_jobs_continue_in_a_lasting_warehouse(spark, tmp_path):
+    root, place = data_root("odd"), str(tmp_path / "wh")
+    storage.upsert_history(spark, root, place)
+    # The landed rows are in the warehouse's history alone, so the mirrored tier shows that it was used.
+    hot = storage.sync_prices(spark, root, warehouse=place)
+    assert {(r.timestamp, r.store_id, r.product_id) for r in hot.collect()} >= {
+        (r.observed_at, r.store_id, r.product_id) for r in Warehouse(spark, place).read("history").where(
+            "effective_at >= '2026-11-27 00:00:00'").collect()}
+    archived = _sorted(storage.tier_offload(spark, root, warehouse=place))
+    assert _sorted(storage.tier_offload(spark, root, warehouse=place)) == archived
+    wh = Warehouse(spark, place).import_tables(root, ["prices"])
+    assert wh.hot().where("timestamp < '2026-11-01 00:00:00'").count() == 0 and wh.hot().count() > 0
 
 
 def test_upsert_history_is_idempotent(spark):
@@ -90,7 +140,6 @@ def test_upsert_history_is_idempotent(spark):
     rows = storage.history_rows(storage.one_row_per_key(batch))
     storage.upsert_history_rows(wh, rows)
     storage.upsert_history_rows(wh, rows)
-    from shelfsignals import schemas
     assert _sorted(wh.history().select(*schemas.HISTORY_BASE_COLUMNS)) == first
     keys = wh.history().groupBy("observed_at", "platform_name", "store_id", "product_id").count()
     assert keys.where("count > 1").count() == 0
