@@ -34,6 +34,24 @@ def brand_stockouts(history: DataFrame, extra_keys: list[str] | None = None) ->
             .withColumn("oos_rate", _rate("oos_products", "total_products")))
 
 
+def signed_counts(changes: DataFrame) -> DataFrame:
+    """What signed history rows (1 for a new version, -1 for the one it replaces) add to each brand's counts."""
+    return (changes
+            .where(F.col("brand_name").isNotNull())
+            .withColumn("observed_date", observed_date("observed_at"))
+            .groupBy(*BRAND_KEY)
+            .agg(F.sum("sign").alias("total"), F.sum(F.when(~F.col("stock_status"), F.col("sign")).otherwise(0)).alias("oos"))
+            .where("total <> 0 or oos <> 0"))
+
+
+def rates_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`brand_stockouts` from the sum of signed counts."""
+    return (counts.groupBy(*BRAND_KEY)
+            .agg(F.sum("total").alias("total_products"), F.sum("oos").alias("oos_products"))
+            .where("total_products > 0")
+            .withColumn("oos_rate", _rate("oos_products", "total_products")))
+
+
 def city_brand_stockouts(history: DataFrame) -> DataFrame:
     """Brand stockouts computed separately for each city of the store."""
     with_city = history.withColumn("city", store_city("store_id"))

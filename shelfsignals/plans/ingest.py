@@ -17,8 +17,6 @@ replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,8 +130,9 @@ def open_store(spark: SparkSession, root: str, job: str, single_batch: bool = Fa
                warehouse: str | None = None) -> IngestStore:
     """A warehouse over the tables under ``root``, ready for ingest: that at ``warehouse``, or a fresh one.
 
-    Nothing is copied: a run date is read from ``root`` until an ingest touches it. The outlier baseline is frozen when a warehouse is first opened, over all of current history; a store
-    for a ``single_batch`` computes it for the products of that batch only.
+    Nothing is copied: a run date is read from ``root`` until an ingest touches it. The outlier
+    baseline is frozen when a warehouse is first opened, over all of current history; a store for a
+    ``single_batch`` computes it for the products of that batch only.
     """
     wh = Warehouse.at(spark, warehouse, job).import_tables(root, ["history", "prices"])
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
@@ -145,9 +144,11 @@ def open_store(spark: SparkSession, root: str, job: str, single_batch: bool = Fa
     return store
 
 
-def batch_epoch(root: str) -> str:
-    """A stable epoch label for a batch run over the tables under ``root``."""
-    return "batch-" + hashlib.sha1(root.encode()).hexdigest()[:12]
+def batch_label(landed: DataFrame) -> str:
+    """A label that follows from the rows of a batch, whatever their order."""
+    digest = landed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*landed.columns)),
+                        F.sum(F.xxhash64(*landed.columns, F.lit(1)) % (1 << 40))).first()
+    return "batch-" + "-".join(f"{(value or 0) % (1 << 64):x}" for value in digest)
 
 
 def written_rows(store: IngestStore, accepted: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def ingest_landed_batch(spark: SparkSession, root: str) -> DataFrame:
     """
     landed = read_table(spark, root, "landed_products")
     store = open_store(spark, root, "ingest-landed", single_batch=True)
-    accepted = store.ingest(landed, batch_epoch(root), require_valid=True)
+    accepted = store.ingest(landed, "batch", require_valid=True)
     return written_rows(store, accepted)
 
 
@@ -175,12 +176,13 @@ def append_quarantine(wh: Warehouse, rejected: DataFrame, batch_id: str) -> None
     write_partitioned(rows, wh.path("quarantine"), part="batch_id", dynamic=True)
 
 
-def quarantine_sink(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_sink(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Route every landed row and append the rejects to the quarantine table.
 
-    Returns the quarantine table after the run (without its batch column).
+    Returns the quarantine table after the run (without its batch column). With a ``warehouse`` path, a
+    later run appends its rejects there; the same rows sent again are stored once.
     """
-    wh = Warehouse.fresh(spark, "quarantine-sink")
+    wh = Warehouse.at(spark, warehouse, "quarantine-sink")
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
     landed = read_table(spark, root, "landed_products")
     history = current_history(read_table(spark, root, "history"), through="discount_price")
@@ -189,5 +191,5 @@ def quarantine_sink(spark: SparkSession, root: str) -> DataFrame:
     routed = quality.split_quarantine(stamped, baseline)
     rejected = routed.where(F.col("route") == "quarantine").select(
         F.col("run_ts").alias("rejected_at"), "product_id", "product_name", "reason")
-    append_quarantine(wh, rejected, batch_epoch(root))
+    append_quarantine(wh, rejected, batch_label(landed))
     return wh.quarantine().drop("batch_id")

@@ -1,38 +1,37 @@
 """Structured Streaming versions of the mirror, stockout and ingest jobs.
 
-Every stream reads files with an explicit schema, keeps its progress in a
-checkpoint folder inside the warehouse (a restart resumes where it
-stopped), and applies each micro-batch in ``foreachBatch``. A micro-batch
-is folded into per-date state and then only the dates it touches are
-recomputed and rewritten:
-
-* the history mirror keeps every arrived row by observation date and takes
-  the current version of each key, so exact repeats count once and late
-  rows for old dates update those dates;
-* the ingest keeps every landed row by run date and recomputes that date.
-
-Because each date's result is a function of the rows that have arrived,
-not of their order or batching, the final state equals the batch job's and
-a replayed micro-batch (after a failure) changes nothing. No watermark is
-used: rows of any age are applied.
+Every stream reads files with an explicit schema, keeps its progress in a checkpoint folder inside the
+warehouse (a restart resumes where it stopped), and applies each micro-batch in ``foreachBatch``:
+
+* the mirror of history finds the keys whose current version a micro-batch changes. Each such change is
+  booked once: the old version's share of a stockout rate is taken off and the new one's added, and the
+  hot tier gets the new row. The work follows the size of the micro-batch, not that of its dates;
+* the ingest keeps every landed row by run date and recomputes the dates a micro-batch touches.
+
+The final state depends on the rows that have arrived, not on their order or batching, so it equals the
+batch job's, and a replayed micro-batch (after a failure) changes nothing. No watermark is used: rows of
+any age are applied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsignals import schemas
 from shelfsignals.operators import storage, stockouts
-from shelfsignals.operators.history import CURRENT_HISTORY_CTE, current_history
+from shelfsignals.operators.history import CURRENT_HISTORY_CTE, current_history, version_order
 from shelfsignals.plans import ingest as ingest_plan
 from shelfsignals.plans import payloads as payload_plan
-from shelfsignals.plans.storage import price_rows_of_history, read_feed, write_feed
+from shelfsignals.plans.storage import mirror_to_hot, price_rows_of_history, read_feed, write_feed
 from shelfsignals.sources.streams import stream_table
 from shelfsignals.sources.tables import read_or_empty
-from shelfsignals.sources.warehouse import DATE_PART, Warehouse, partitioned_schema, with_date_part
+from shelfsignals.sources.warehouse import CELL, DATE_PART, Warehouse, partitioned_schema, write_partitioned
 
-PRICES_KEY = list(schemas.PRICES_KEY)
+HISTORY_KEY = list(schemas.HISTORY_KEY)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, once: bool = True):
@@ -46,41 +45,46 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, once: bool = True):
 
 # History mirror ------------------------------------------------------------
 class HistoryMirror:
-    """Current history by observation date, from every history row that has arrived.
-
-    Arrivals are stored by date and micro-batch and never rewritten by later ones, so a crash loses
-    none of them and a replayed micro-batch replaces only its own.
-    """
-
-    TABLE = "history_arrivals"
-
-    def __init__(self, wh: Warehouse):
-        self.wh = wh
-
-    def absorb(self, rows: DataFrame, epoch: int) -> list:
-        """Store the rows of one micro-batch; returns the observation dates touched."""
-        return storage.land_rows(self.wh, self.TABLE, rows.select(*schemas.HISTORY.fieldNames()),
-                                 "observed_at", f"stream-{epoch}")
-
-    def on(self, dates: list) -> DataFrame:
-        """Current history of ``dates``."""
-        arrived = read_or_empty(self.wh.spark, self.wh.path(self.TABLE),
-                                partitioned_schema(schemas.HISTORY).add("epoch", "string"))
-        return current_history(arrived.where(F.col(DATE_PART).isin(dates)).drop(DATE_PART, "epoch"))
-
-
-def mirror_dates_to_hot(wh: Warehouse, mirror: HistoryMirror, dates: list) -> None:
-    """Hot partitions of ``dates`` = their input rows with the mirrored history rows on top."""
-    if dates:
-        rows = with_date_part(price_rows_of_history(mirror.on(dates)), "timestamp")
-        storage.overlay_dates(wh, "prices", rows, dates, PRICES_KEY)
+    """Current history of all rows that have arrived, in the folder ``name`` of a stream's warehouse."""
+
+    def __init__(self, wh: Warehouse, name: str):
+        self.wh = Warehouse(wh.spark, wh.path(name), wh.buckets)
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """What ``rows`` change: the new current versions with ``sign`` 1, those they replace with -1."""
+        wh = self.wh
+        arrived = wh.with_cells(current_history(rows.select(*schemas.HISTORY.fieldNames())), "history")
+        cells = storage.touched_cells(arrived)
+        stored = wh.read("history", keep_partition=True).where(wh.in_cells(cells)).join(
+            arrived.select(*HISTORY_KEY), HISTORY_KEY, "left_semi")
+        versions = stored.withColumn("sign", F.lit(-1)).unionByName(arrived.withColumn("sign", F.lit(1)))
+        # Of two versions of a key one is current. If it was stored before, nothing changes; equal
+        # versions (a repeated row) leave the stored one in place.
+        order = version_order(versions.drop("sign", *CELL)) + [F.col("sign")]
+        first = F.first("sign").over(Window.partitionBy(*HISTORY_KEY).orderBy(*order))
+        return versions.withColumn("_first", first).where("_first = 1").drop("_first", *CELL)
+
+    def absorb(self, rows: DataFrame, epoch: int, use: Callable[[DataFrame], None]) -> None:
+        """Hand the changes of one micro-batch to ``use`` and take them over.
+
+        The changes are stored first. If the micro-batch is cut off and replayed, ``use`` gets the
+        same ones again, so it must leave the same state when called twice.
+        """
+        changes, done = storage.kept_until_done(self.wh, f"changes-{epoch}", lambda: self.changes(rows))
+        use(changes)
+        storage.merge_into(self.wh, "history", changes.where("sign = 1").drop("sign"),
+                           storage.replace_keys(HISTORY_KEY), token=f"stream-{epoch}")
+        self._done, previous = done, getattr(self, "_done", None)
+        if previous:
+            previous()  # its micro-batch is committed by now and can't come again
 
 
 def sync_prices_stream(spark: SparkSession, wh: Warehouse, history: DataFrame):
-    mirror = HistoryMirror(wh)
+    mirror = HistoryMirror(wh, "synced")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        mirror_dates_to_hot(wh, mirror, mirror.absorb(batch, epoch))
+        mirror.absorb(batch, epoch, lambda changes: mirror_to_hot(
+            wh, price_rows_of_history(changes.where("sign = 1")), token=f"stream-{epoch}"))
     return run_stream(history, handle, wh.path("_checkpoints/sync_prices"))
 
 
@@ -94,20 +98,28 @@ def stream_sync_prices(spark: SparkSession, root: str, warehouse: str | None = N
     return wh.hot()
 
 
-def refresh_stockout_feed(wh: Warehouse, mirror: HistoryMirror, dates: list) -> None:
-    """Recompute the brand stockout feed for ``dates`` from the mirror."""
-    if not dates:
-        return
-    days = wh.spark.createDataFrame([(d,) for d in dates], "observed_date date")
-    # A date left without any brand gets one row without a brand, which readers skip.
-    write_feed(wh, "stockout", days.join(stockouts.brand_stockouts(mirror.on(dates)), "observed_date", "left"))
+STOCKOUT_CHANGES = "stockout_changes"
+_CHANGES_SCHEMA = "platform_name string, brand_name string, total long, oos long, observed_date date, epoch string"
+
+
+def book_stockouts(wh: Warehouse, changes: DataFrame, epoch: int) -> None:
+    """Store what a micro-batch adds to and takes off the counts of each brand, and renew their dates' feed."""
+    signed = stockouts.signed_counts(changes).withColumn("epoch", F.lit(f"stream-{epoch}"))
+    write_partitioned(signed, wh.path(STOCKOUT_CHANGES), part=[DATE_PART, "epoch"], dynamic=True)
+    booked = read_or_empty(wh.spark, wh.path(STOCKOUT_CHANGES), T.StructType.fromDDL(_CHANGES_SCHEMA))
+    dates = storage.distinct_dates(booked.where(F.col("epoch") == f"stream-{epoch}"))
+    if dates:
+        days = wh.spark.createDataFrame([(d,) for d in dates], f"{DATE_PART} date")
+        # A date left without any brand gets one row without a brand, which readers skip.
+        rates = stockouts.rates_of_counts(booked.where(F.col(DATE_PART).isin(dates)))
+        write_feed(wh, "stockout", days.join(rates, DATE_PART, "left"))
 
 
 def brand_stockouts_stream(spark: SparkSession, wh: Warehouse, history: DataFrame):
-    mirror = HistoryMirror(wh)
+    mirror = HistoryMirror(wh, "counted")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        refresh_stockout_feed(wh, mirror, mirror.absorb(batch, epoch))
+        mirror.absorb(batch, epoch, lambda changes: book_stockouts(wh, changes, epoch))
     return run_stream(history, handle, wh.path("_checkpoints/brand_stockouts"))
 
 
@@ -135,16 +147,16 @@ def landed_stream(store: ingest_plan.IngestStore, landed: DataFrame):
 
 def accepted_rows(store: ingest_plan.IngestStore) -> DataFrame:
     """History rows of every key accepted from the landed rows received so far."""
-    landed = read_or_empty(store.spark, store.wh.path("landed"), ingest_plan.LANDED_WITH_PARTS)
-    routed = store.route(landed.drop(DATE_PART, "epoch"))
-    valid = routed.where(F.col("route") == "valid").select(
-        F.col("run_ts").alias("observed_at"), "platform_name", "store_id", "product_id")
-    return ingest_plan.written_rows(store, valid)
+    return ingest_plan.written_rows(store, store.accepted())
 
 
-def stream_ingest_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest landed records read as a stream; returns the rows written for accepted keys."""
-    store = ingest_plan.open_store(spark, root, "stream-landed")
+def stream_ingest_landed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Ingest landed records read as a stream; returns the rows written for accepted keys.
+
+    With a ``warehouse`` path, later runs resume where this one stopped; ``history`` and ``prices`` under
+    ``root`` must stay as they were.
+    """
+    store = ingest_plan.open_store(spark, root, "stream-landed", warehouse=warehouse)
     landed_stream(store, stream_table(spark, root, "landed_products"))
     return accepted_rows(store)
 
@@ -176,14 +188,16 @@ def payload_stream(store: ingest_plan.IngestStore, payload_rows: DataFrame):
     return run_stream(payload_rows, handle, wh.path("_checkpoints/payloads"))
 
 
-def stream_ingest_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """The nightly ingest over payloads read as a stream; returns the rows written."""
-    store = ingest_plan.open_store(spark, root, "stream-payloads")
+def stream_ingest_payloads(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The nightly ingest over payloads read as a stream; returns the rows written.
+
+    With a ``warehouse`` path, later runs resume where this one stopped, as :func:`stream_ingest_landed`.
+    """
+    store = ingest_plan.open_store(spark, root, "stream-payloads", warehouse=warehouse)
     payload_stream(store, stream_table(spark, root, "payloads"))
     return accepted_rows(store)
 
 
-
 # Reference queries (DuckDB dialect): the final state after the whole input has arrived.
 _PRICE_COLS = ("store_id, parent_ticker, platform_name, product_id, product_name, listed_price, "
                "discount_price, category, brand_name, stock_status")
