@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfsignals import schemas
 from shelfsignals.operators.history import CURRENT_HISTORY_CTE
+from shelfsignals.operators.rule_index import first_matches
 
 FETCH = list(schemas.FETCH_KEY)
 LANDED_ID = ["run_ts", "platform_name", "zone", "payload_seq", "ordinal"]
@@ -73,14 +74,21 @@ def default_labels(df: DataFrame) -> DataFrame:
             .withColumn("category", fill("category", "General")))
 
 
-def compile_ticker_rules(rules: DataFrame):
-    """The rule table as ordered ``(tier, priority, pattern, ticker)`` tuples.
+#: A rule table of up to so many rules becomes one expression; a longer one is searched through an index.
+MAX_COMPILED_RULES = 500
+
+
+def compile_ticker_rules(rules: DataFrame, limit: int = MAX_COMPILED_RULES):
+    """The rule table as ordered ``(tier, priority, pattern, ticker)`` tuples, if it has at most ``limit`` rules.
 
     Neighbouring rules of one tier and ticker become one alternation, which keeps their order and
-    keeps the expression short for rule tables of any length.
+    keeps the expression short. A longer table is returned as it is.
     """
-    rows = (rules.select("tier", "priority", "pattern", "ticker").distinct()
-            .orderBy("tier", "priority").collect())
+    rules = rules.select("tier", "priority", "pattern", "ticker").distinct()
+    rows = rules.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return rules
+    rows.sort(key=lambda r: (r.tier, r.priority))
     compiled = []
     for (tier, ticker), same in groupby(rows, key=lambda r: (r.tier, r.ticker)):
         same = list(same)
@@ -96,9 +104,7 @@ def ticker_expression(rules, brand: Column, name: Column, platform: Column,
     of Unicode white space; matching ignores case and treats word
     boundaries and spaces as Unicode.
     """
-    brand_clean = unicode_strip(F.when(brand.isNull() | (brand == ""), F.lit("Unknown"))
-                                .otherwise(brand))
-    name_clean = unicode_strip(name)
+    brand_clean, name_clean = searched_brand(brand), unicode_strip(name)
     expr = None
     for tier, _priority, pattern, ticker in rules:
         if tier == 1:
@@ -110,17 +116,45 @@ def ticker_expression(rules, brand: Column, name: Column, platform: Column,
             continue
         cond = F.coalesce(cond, F.lit(False))
         expr = F.when(cond, F.lit(ticker)) if expr is None else expr.when(cond, F.lit(ticker))
+    fallback = platform_ticker(platform, store)
+    return fallback if expr is None else expr.otherwise(fallback)
+
+
+def searched_brand(brand: Column) -> Column:
+    """The brand as the rules see it: trimmed, and 'Unknown' if null or empty."""
+    return unicode_strip(F.when(brand.isNull() | (brand == ""), F.lit("Unknown")).otherwise(brand))
+
+
+def platform_ticker(platform: Column, store: Column) -> Column:
+    """The ticker of the storefront's own company, for products that no rule names."""
     plat = F.lower(F.coalesce(platform, F.lit("")))
     st = F.lower(F.coalesce(store, F.lit("")))
-    fallback = (F.when(plat.contains("blinkit") | st.contains("blinkit") | st.contains("grofers"),
-                       F.lit("ZOMATO"))
-                .when(plat.contains("swiggy") | st.contains("swiggy"), F.lit("SWIGGY"))
-                .otherwise(F.lit("UNLISTED")))
-    return fallback if expr is None else expr.otherwise(fallback)
+    return (F.when(plat.contains("blinkit") | st.contains("blinkit") | st.contains("grofers"), F.lit("ZOMATO"))
+            .when(plat.contains("swiggy") | st.contains("swiggy"), F.lit("SWIGGY"))
+            .otherwise(F.lit("UNLISTED")))
+
+
+def look_up_tickers(stamped: DataFrame, rules: DataFrame) -> DataFrame:
+    """:func:`resolve_ticker` for rule tables of any length.
+
+    Each distinct brand and product name is searched once, and the rows are joined with the results.
+    """
+    rows = stamped.withColumns({"_brand": searched_brand(F.col("brand_name")), "_name": unicode_strip(F.col("product_name"))})
+    found = []
+    for tier, column in ((1, "_brand"), (2, "_name")):
+        texts = rows.where(F.col(column) != "").select(F.col(column).alias("text"))
+        hits = first_matches(texts, rules.where(F.col("tier") == tier), at_start=tier == 1)
+        rows = rows.join(hits.select(F.col("text").alias(column), F.col("ticker").alias(f"_ticker{tier}")), column, "left")
+        found.append(F.col(f"_ticker{tier}"))
+    own = platform_ticker(F.col("platform_name"), F.col("store_id"))
+    resolved = rows.withColumn("parent_ticker", F.coalesce(*found, own))
+    return resolved.select(*stamped.drop("parent_ticker").columns, "parent_ticker")
 
 
 def resolve_ticker(stamped: DataFrame, rules) -> DataFrame:
-    """Add ``parent_ticker`` to stamped landed rows using compiled ``rules``."""
+    """Add ``parent_ticker`` to stamped landed rows using ``rules`` from :func:`compile_ticker_rules`."""
+    if isinstance(rules, DataFrame):
+        return look_up_tickers(stamped, rules)
     return stamped.withColumn("parent_ticker", ticker_expression(
         rules, F.col("brand_name"), F.col("product_name"), F.col("platform_name"),
         F.col("store_id")))

@@ -73,7 +73,7 @@ class Warehouse:
     choose it so that one date's rows divided by it fit a task.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
