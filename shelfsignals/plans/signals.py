@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfsignals.functions.classify import TARGET_ZONES, staple_sector, store_city, store_zone
 from shelfsignals import schemas
-from shelfsignals.operators import (companies, coverage, filters, history as hist, indices, movements,
-                                    reports, revisions, spreads, stockouts)
+from shelfsignals.operators import (as_known, companies, coverage, filters, history as hist, indices, movements,
+                                    quality, reports, revisions, spreads, stockouts)
 from shelfsignals.sources.tables import read_table
 
 DEFAULT_POINT_IN_TIME = "2026-10-15 00:00:00"
@@ -211,3 +211,10 @@ def spread_report(spark: SparkSession, root: str) -> DataFrame:
 def index_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Each day's inflation index as first delivered and as known today."""
     return revisions.index_revisions(read_table(spark, root, "history"))
+
+
+def prices_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """For each landed product, the price and stock status that history knew of its listing when its run began."""
+    landed = quality.stamp_observations(read_table(spark, root, "landed_products")).where("product_id is not null")
+    requests = landed.select("run_ts", "platform_name", "zone", "payload_seq", "ordinal", "product_id", "store_id")
+    return as_known.last_known(requests, read_table(spark, root, "history"), "run_ts").drop("store_id")

@@ -20,6 +20,7 @@ BASE_CONF = {
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     # A response body with a repeated key still parses; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Remove checkpoint files once the materialised frame is no longer referenced.
@@ -29,9 +30,12 @@ BASE_CONF = {
 
 # SQL settings the results depend on: UTC calendar dates and timestamp literals, and response
 # bodies with repeated keys still parsing. Applied to any session a job reads through.
+# Spark 4.1 can take the union of two tables dealt by the same columns for dealt by them itself, and then
+# splits groups of a later aggregation or window; a union of requests and history showed it.
 RESULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
