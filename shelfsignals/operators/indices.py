@@ -105,7 +105,12 @@ def basket(sectors: DataFrame, keys: list[str]) -> DataFrame:
 def inflation_index(history: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Daily weighted basket over all rows, filled sector means and day-over-day change."""
     keys = list(keys or [])
-    daily = basket(sector_prices(history, keys), keys)
+    return inflation_of_sums(daily_sector_sums(history, keys, in_stock_only=False), keys)
+
+
+def inflation_of_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`inflation_index` from the daily sums of :func:`daily_sector_sums`."""
+    daily = basket(sector_means(sums, keys), keys)
     return daily.withColumn("inflation_dod", relative_change("index_value", keys)).select(
         *keys, "observed_date", *SECTOR_COLUMNS, "index_value", "inflation_dod")
 

@@ -156,12 +156,13 @@ class Warehouse:
         return self.path(os.path.join("feeds", feed))
 
     # Inputs --------------------------------------------------------------
-    def import_tables(self, source_root: str, names, held: Iterable | None = None) -> "Warehouse":
+    def import_tables(self, source_root: str, names, unfinished: Iterable = ()) -> "Warehouse":
         """Start tables from the input tables under ``source_root``, without copying them.
 
         ``history`` is read as current history (latest version per key), ``prices`` as the hot
-        tier and ``cold_prices`` as the archive with one row per key. ``held`` names the dates
-        whose rows this warehouse holds itself; by default, every cell stored in it.
+        tier and ``cold_prices`` as the archive with one row per key. Cells stored in
+        this warehouse take the place of the input's, but for those on the dates ``unfinished``, left by
+        a batch that was cut off.
         """
         layouts = {"history": ("history", current_history), "prices": ("prices", None),
                    "cold_prices": ("cold", lambda df: dedupe_cold(df, list(schemas.PRICES_KEY)))}
@@ -170,7 +171,7 @@ class Warehouse:
                 raise ValueError(f"no warehouse layout for table {name!r}")
             target, clean = layouts[name]
             df = read_table(self.spark, source_root, name)
-            self._held[target] = set(self.stored_cells(target) if held is None else self.cells_of(held))
+            self._held[target] = {cell for cell in self.stored_cells(target) if cell[0] not in set(unfinished)}
             self._inputs[target] = self.with_cells(clean(df) if clean else df, target)
         return self
 
