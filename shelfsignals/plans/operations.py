@@ -32,16 +32,20 @@ def heartbeats(wh: Warehouse) -> DataFrame:
 
 def renew_feeds(wh: Warehouse, night) -> None:
     """Bring both delivery feeds up to the warehouse's history, of which only ``night`` has changed."""
-    path, rows = wh.path("sector_sums"), wh.history()
+    path = wh.path("sector_sums")
     first = not path_exists(wh.spark, f"{path}/_SUCCESS")
-    if not first:
-        rows = rows.where(on_dates("observed_at", [night]))
+    rows = wh.history() if first else night_rows(wh, night)
     write_feed(wh, "stockout", stockouts.brand_stockouts(rows))
     # Stored after the stockout feed: once there are sums, that feed is complete.
     write_partitioned(indices.daily_sector_sums(rows, [], in_stock_only=False), path, dynamic=not first)
     write_feed(wh, "inflation", indices.inflation_of_sums(wh.spark.read.parquet(path), []))
 
 
+def night_rows(wh: Warehouse, night) -> DataFrame:
+    """History of an ingested night, which the warehouse holds itself."""
+    return wh.written("history").where(on_dates("observed_at", [night]))
+
+
 def rows_by_platform(history: DataFrame) -> dict[str, int]:
     return {r["platform_name"]: r["count"] for r in history.groupBy("platform_name").count().collect()}
 
@@ -50,7 +54,9 @@ def stored_rows(wh: Warehouse, before: dict[str, int] | None, night) -> dict[str
     """Rows of history per platform after ``night``, from those ``before`` it if they are known."""
     if before is None:
         return rows_by_platform(wh.history())
-    now = rows_by_platform(wh.history().where(on_dates("observed_at", [night])))
+    now = rows_by_platform(night_rows(wh, night))
+    if not now:  # a failed night changes nothing
+        return before
     then = rows_by_platform(wh.input_on("history", [night]))
     counts = {p: before.get(p, 0) + now.get(p, 0) - then.get(p, 0) for p in before.keys() | now.keys()}
     return {platform: n for platform, n in counts.items() if n}

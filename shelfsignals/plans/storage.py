@@ -8,6 +8,8 @@ last night's; without one they start a fresh warehouse under the shared scratch
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from shelfsignals.sources import tiers
 from shelfsignals.sources.tables import read_or_empty, read_table, table_path
 from shelfsignals.sources.warehouse import Warehouse, write_partitioned
 
+log = logging.getLogger(__name__)
 DEFAULT_AS_OF = tiers.DEFAULT_AS_OF
 DEFAULT_SYNC_SINCE = "2026-11-27 00:00:00"
 PRICES_KEY = list(schemas.PRICES_KEY)
@@ -190,7 +193,8 @@ def archive_old_hot(wh: Warehouse, cutoff: str) -> DataFrame:
 
 def verify_archived(wh: Warehouse, moved: DataFrame) -> None:
     """Raise unless every moved key can be read back from the archive."""
-    missing = moved.select(*PRICES_KEY).join(wh.cold().select(*PRICES_KEY), PRICES_KEY,
+    # The merge that archived them holds every cell in which they lie.
+    missing = moved.select(*PRICES_KEY).join(wh.written("cold").select(*PRICES_KEY), PRICES_KEY,
                                              "left_anti")
     if missing.limit(1).count() > 0:
         raise RuntimeError("archive verification failed: moved rows are missing from the archive")
@@ -300,13 +304,53 @@ def manifest(wh: Warehouse) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+class DeliveryError(RuntimeError):
+    """Raised when a feed reads back differently from what was delivered."""
+
+
+CHECKSUMS = "rows long, digest long, observed_date string, feed string"
+
+
+def checksums(rows: DataFrame, feed: str) -> DataFrame:
+    """Per date of a feed: its rows and a digest that doesn't depend on their order."""
+    columns = [F.date_format("observed_date", "yyyy-MM-dd"), *FEEDS[feed].fieldNames()[1:]]
+    # Doubled rows cancel out in an exclusive or, so they are told by a second hash that adds up.
+    total = F.sum(F.xxhash64(F.lit(1), *columns) % (1 << 40))
+    return (rows.groupBy(columns[0].alias("observed_date"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*columns)).bitwiseXOR(total).alias("digest"))
+            .select("rows", "digest", "observed_date", F.lit(feed).alias("feed")))
+
+
+def deliver(wh: Warehouse, feed: str, rows: DataFrame) -> list[str]:
+    """Write ``feed``, read it back and compare; returns the dates whose earlier delivery said something else.
+
+    Raises :class:`DeliveryError` if a date doesn't read back as it was delivered.
+    """
+    rows = reliable_checkpoint(rows)
+    sent = checksums(rows, feed)
+    write_feed(wh, feed, rows)
+    same = ["observed_date", "feed", "rows", "digest"]
+    lost = sent.join(checksums(read_feed(wh, feed), feed), same, "left_anti").select("observed_date").collect()
+    if lost:
+        raise DeliveryError(f"{feed} feed of {len(lost)} dates did not read back, first {min(r[0] for r in lost)}")
+    before = read_or_empty(wh.spark, wh.path("deliveries"), CHECKSUMS).where(F.col("feed") == feed)
+    changed = sorted(r[0] for r in before.join(sent, ["observed_date", "feed"], "left_semi")
+                     .join(sent, same, "left_anti").select("observed_date").collect())
+    write_partitioned(sent, wh.path("deliveries"), part=["feed", "observed_date"], dynamic=True)
+    return changed
+
+
 def delivery_manifest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Export both feeds, read five rows of each back, and list the delivered partitions."""
+    """Deliver both feeds, check that they read back, and list the delivered partitions.
+
+    Dates that an earlier delivery in the same ``warehouse`` gave differently are reported in the log.
+    """
     wh = Warehouse.at(spark, warehouse, "delivery").import_tables(root, ["history"])
     current = wh.history()
-    write_feed(wh, "stockout", stockouts.brand_stockouts(current))
-    write_feed(wh, "inflation", indices.inflation_index(current))
-    for feed in FEEDS:
+    for feed, signal in (("stockout", stockouts.brand_stockouts), ("inflation", indices.inflation_index)):
+        changed = deliver(wh, feed, signal(current))
+        if changed:
+            log.warning("the %s feed was delivered anew with other rows for %s", feed, ", ".join(changed))
         read_feed(wh, feed).limit(5).collect()
     return manifest(wh)
 

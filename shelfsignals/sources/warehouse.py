@@ -115,16 +115,20 @@ class Warehouse:
     def cells_of(self, dates: Iterable) -> list[tuple]:
         return [(day, bucket) for day in dates for bucket in range(self.buckets)]
 
-    def read(self, table: str, keep_partition: bool = False) -> DataFrame:
-        """Rows of a keyed table; empty with its schema if absent."""
+    def written(self, table: str) -> DataFrame:
+        """Rows of a keyed table that this warehouse holds itself, with the partition columns."""
         df = read_or_empty(self.spark, self.path(table), self._stored_schema(table))
         df = df.where(F.col(self.TIME_COLUMNS[table]).isNotNull())
-        if table in self._inputs:
-            if self._held[table]:
-                held = self.in_cells(self._held[table])
-                df = df.where(held).unionByName(self._inputs[table].where(~held))
-            else:
-                df = self._inputs[table]
+        return df.where(self.in_cells(self._held[table])) if table in self._inputs else df
+
+    def read(self, table: str, keep_partition: bool = False) -> DataFrame:
+        """Rows of a keyed table; empty with its schema if absent."""
+        if table not in self._inputs:
+            df = self.written(table)
+        elif self._held[table]:
+            df = self.written(table).unionByName(self._inputs[table].where(~self.in_cells(self._held[table])))
+        else:
+            df = self._inputs[table]
         return df if keep_partition else df.drop(*CELL)
 
     def input_on(self, table: str, dates: list) -> DataFrame:

@@ -19,7 +19,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfsignals import schemas
 from shelfsignals.operators import storage, stockouts
@@ -106,7 +105,7 @@ def book_stockouts(wh: Warehouse, changes: DataFrame, epoch: int) -> None:
     """Store what a micro-batch adds to and takes off the counts of each brand, and renew their dates' feed."""
     signed = stockouts.signed_counts(changes).withColumn("epoch", F.lit(f"stream-{epoch}"))
     write_partitioned(signed, wh.path(STOCKOUT_CHANGES), part=[DATE_PART, "epoch"], dynamic=True)
-    booked = read_or_empty(wh.spark, wh.path(STOCKOUT_CHANGES), T.StructType.fromDDL(_CHANGES_SCHEMA))
+    booked = read_or_empty(wh.spark, wh.path(STOCKOUT_CHANGES), _CHANGES_SCHEMA)
     dates = storage.distinct_dates(booked.where(F.col("epoch") == f"stream-{epoch}"))
     if dates:
         days = wh.spark.createDataFrame([(d,) for d in dates], f"{DATE_PART} date")

@@ -153,3 +153,19 @@ def test_delivery_manifest_counts_rows(spark):
     assert got["inflation"] == storage.export_inflation_feed(spark, root).count()
     assert m.where("files < 1 OR size_kb <= 0").count() == 0
     assert m.where("length(month) <> 2 OR length(day) <> 2").count() == 0
+
+
+def test_changed_and_damaged_deliveries_are_noticed(spark, tmp_path, monkeypatch):
+    # Made-up stockout rates of two days.
+    def rates(oos):
+        return spark.createDataFrame([(dt.date(2026, 1, d), "Zepto", b, 10, n, 10.0 * n) for d, b, n in ((1, "a", 1), (2, "a", oos), (2, "b", 3))],
+                                     "observed_date date, platform_name string, brand_name string, total_products long, "
+                                     "oos_products long, oos_rate double")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert storage.deliver(wh, "stockout", rates(2)) == []
+    assert storage.deliver(wh, "stockout", rates(2).orderBy("brand_name")) == []
+    assert storage.deliver(wh, "stockout", rates(5)) == ["2026-01-02"]
+    write = storage.write_feed
+    monkeypatch.setattr(storage, "write_feed", lambda wh, feed, rows: write(wh, feed, rows.where("brand_name = 'a'")))
+    with pytest.raises(storage.DeliveryError, match="1 dates did not read back, first 2026-01-02"):
+        storage.deliver(wh, "stockout", rates(5))
