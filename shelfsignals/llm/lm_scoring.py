@@ -134,7 +134,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     placed = (bundles.select("bundle", F.posexplode("doc_ids").alias("place", "doc_id"))
               .join(good, F.col("doc_id") == F.col("good_id")).groupBy(F.col("bundle").alias("of_bundle"))
               .agg(F.collect_list("place").alias("places")))
-    counts = count_ngrams(bundles, placed)
+    counts = saved(count_ngrams(bundles, placed), "ngrams")
     sums = counts.agg(*(F.sum(c).alias(f"all_{c}") for c in ("vocabulary", "target", "background")))
     found = counts.select(F.col("bundle").alias("of_bundle"), "part", "n", "counts").crossJoin(F.broadcast(sums))
 

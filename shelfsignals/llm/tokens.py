@@ -22,6 +22,8 @@ SPACED[[9, 10, 11, 12, 13, 32]] = False
 ALNUM = np.zeros(256, dtype=bool)
 ALNUM[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
+#: Bytes of text hashed at a time; a power of two.
+PIECE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _ODD = np.uint64(_BASE)
 _BYTE_KEYS = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -77,12 +79,27 @@ def split_words(column: pa.Array, members: np.ndarray) -> Words:
 
 
 def _hash_runs(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of all runs from one running sum over the batch.
+    """Hashes of all runs, taken in pieces of the text that are cut between runs.
+
+    A piece bounds the memory for its sums and powers, whatever the length of the text.
+    """
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    at = 0
+    while at < len(starts):
+        first = starts[at]
+        to = max(at + 1, int(np.searchsorted(ends, first + PIECE, "right")))
+        hashes[at:to] = _hash_piece(text[first:ends[to - 1]], starts[at:to] - first, ends[at:to] - first)
+        at = to
+    return hashes
+
+
+def _hash_piece(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of the runs of one piece from one running sum.
 
     The sum up to a run's end less that up to its start is the run's polynomial times a power
     of the odd base, which its inverse modulo 2**64 takes out again.
     """
-    n = 1 << int(len(text)).bit_length()
+    n = max(PIECE, 1 << int(len(text)).bit_length())
     sums = np.zeros(len(text) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_KEYS[text] * _powers(_BASE, n)[:len(text)], out=sums[1:])
     runs = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), n)[starts]
