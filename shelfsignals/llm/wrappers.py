@@ -39,6 +39,23 @@ ARTICLE = ("article", "main")
 FRAME = frozenset(("html", "body", *ARTICLE))
 
 
+#: Elements told apart around a block; those further inside count as one, which bounds a wrapper's depth.
+DEPTH = 100
+
+
+def path_of(steps: list[str]) -> str:
+    """The path of these nested elements.
+
+    The elements below ``DEPTH`` share a step, which stands for the first of them that decides about the
+    text: one without article text, else an article element, else any.
+    """
+    if len(steps) > DEPTH:
+        deep = steps[DEPTH:]
+        telling = [s for s in deep if s[0] == "!"] or [s for s in ARTICLE if s in deep] or deep
+        steps = [*steps[:DEPTH], telling[0]]
+    return "/".join(steps)
+
+
 def blocks(page: str | None) -> list[tuple[str, str]]:
     """Text blocks of a page in order, each with the path of the elements around it.
 
@@ -53,7 +70,7 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         if block:
-            out.append(("/".join(step for _, step, _ in stack), block))
+            out.append((path_of([step for _, step, _ in stack]), block))
         text.clear()
 
     def close(k: int) -> None:
