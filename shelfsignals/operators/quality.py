@@ -75,7 +75,7 @@ def default_labels(df: DataFrame) -> DataFrame:
 
 
 #: A rule table of up to so many rules becomes one expression; a longer one is searched through an index.
-MAX_COMPILED_RULES = 500
+MAX_COMPILED_RULES = 10_000
 
 
 def compile_ticker_rules(rules: DataFrame, limit: int = MAX_COMPILED_RULES):
