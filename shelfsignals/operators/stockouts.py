@@ -34,12 +34,12 @@ def brand_stockouts(history: DataFrame, extra_keys: list[str] | None = None) ->
             .withColumn("oos_rate", _rate("oos_products", "total_products")))
 
 
-def signed_counts(changes: DataFrame) -> DataFrame:
+def signed_counts(changes: DataFrame, *extra_keys: str) -> DataFrame:
     """What signed history rows (1 for a new version, -1 for the one it replaces) add to each brand's counts."""
     return (changes
             .where(F.col("brand_name").isNotNull())
             .withColumn("observed_date", observed_date("observed_at"))
-            .groupBy(*BRAND_KEY)
+            .groupBy(*extra_keys, *BRAND_KEY)
             .agg(F.sum("sign").alias("total"), F.sum(F.when(~F.col("stock_status"), F.col("sign")).otherwise(0)).alias("oos"))
             .where("total <> 0 or oos <> 0"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfsignals.functions.classify import TARGET_ZONES, staple_sector, store_city, store_zone
 from shelfsignals import schemas
 from shelfsignals.operators import (as_known, companies, coverage, filters, history as hist, indices, movements,
-                                    quality, reports, revisions, spreads, stockouts)
+                                    platforms, quality, reports, revisions, spreads, stockouts, vintages)
 from shelfsignals.sources.tables import read_table
 
 DEFAULT_POINT_IN_TIME = "2026-10-15 00:00:00"
@@ -188,6 +188,21 @@ def stockout_streaks(spark: SparkSession, root: str) -> DataFrame:
     return movements.stockout_streaks(load_current_history(spark, root))
 
 
+def feed_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """What every daily delivery of the stockout feed changed."""
+    return vintages.feed_vintages(read_table(spark, root, "history"))
+
+
+def platform_price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each platform's price level against the others for the same products, per day and city."""
+    return platforms.platform_price_gaps(load_current_history(spark, root, "discount_price"))
+
+
+def discount_depth(spark: SparkSession, root: str) -> DataFrame:
+    """How many listings of each company sell below list price on each platform and day, and how far below."""
+    return platforms.discount_depth(load_current_history(spark, root, "parent_ticker"))
+
+
 def brand_price_index(spark: SparkSession, root: str) -> DataFrame:
     """Daily mean selling price of each brand with its change since the brand's previous date."""
     return companies.brand_price_index(load_current_history(spark, root, "discount_price"))

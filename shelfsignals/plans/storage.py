@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfsignals import schemas
-from shelfsignals.operators import indices, quality, stockouts, storage
+from shelfsignals.operators import audits, indices, quality, stockouts, storage
 from shelfsignals.operators.history import CURRENT_HISTORY_CTE, current_history
 from shelfsignals.session import reliable_checkpoint
 from shelfsignals.sources import tiers
@@ -66,6 +66,13 @@ def reconcile_tiers(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("ok", (F.col("tier") == "history") | (F.col("rows") > 0)))
 
 
+def audit_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the history keys that both price tiers together match, alter or lack, and keys only they have."""
+    history = current_history(read_table(spark, root, "history"), through="parent_ticker")
+    return audits.audit_tiers(history, *[tiers.cold_archive(read_table(spark, root, name))
+                                         for name in ("prices", "cold_prices")])
+
+
 def export_dates(spark: SparkSession, root: str) -> DataFrame:
     """Dates present in either delivery feed."""
     current = current_history(read_table(spark, root, "history"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from shelfsignals.operators import (companies, coverage, filters, history, indices, movements,
-                                    reports, spreads, stockouts)
-from shelfsignals.plans import signals
+from shelfsignals.operators import (audits, companies, coverage, filters, history, indices, movements,
+                                    platforms, reports, spreads, stockouts, vintages)
+from shelfsignals.plans import signals, storage
 
 from .conftest import data_root
 from .oracle import assert_matches, duck
@@ -51,6 +51,10 @@ CASES = {
     "spread_report": (signals.spread_report, spreads.SPREAD_REPORT_SQL, False),
     "price_change_log": (signals.price_change_log, movements.PRICE_CHANGE_LOG_SQL, False),
     "stockout_streaks": (signals.stockout_streaks, movements.STOCKOUT_STREAKS_SQL, False),
+    "platform_price_gaps": (signals.platform_price_gaps, platforms.PLATFORM_PRICE_GAPS_SQL, False),
+    "discount_depth": (signals.discount_depth, platforms.DISCOUNT_DEPTH_SQL, False),
+    "feed_vintages": (signals.feed_vintages, vintages.FEED_VINTAGES_SQL, False),
+    "audit_tiers": (storage.audit_tiers, audits.AUDIT_TIERS_SQL, False),
 }
 
 
