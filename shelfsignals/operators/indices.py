@@ -10,7 +10,7 @@ volatility are window steps over one row per day and group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsignals.functions.classify import (CITY_RULES, OTHER, SECTOR_RULES, SECTORS, observed_date,
@@ -22,9 +22,9 @@ WEIGHTS = (0.4, 0.3, 0.3)
 SECTOR_COLUMNS = ("dairy_avg_price", "produce_avg_price", "staples_avg_price")
 
 
-def daily_sector_sums(history: DataFrame, keys: list[str], in_stock_only: bool) -> DataFrame:
+def sector_sums(sector: Column, in_stock_only: bool) -> list[Column]:
+    """Sums and counts of selling prices per staple sector and over all rows, as aggregates."""
     price = F.col("discount_price")
-    sector = staple_sector("category")
     eligible = F.col("stock_status") if in_stock_only else F.lit(True)
     aggs = []
     for i, name in enumerate(SECTORS):
@@ -34,10 +34,14 @@ def daily_sector_sums(history: DataFrame, keys: list[str], in_stock_only: bool)
     aggs.append(F.count_if(eligible & (sector != OTHER)).alias("_kept"))
     aggs.append(F.sum(price).alias("_all_sum"))
     aggs.append(F.count(price).alias("_all_cnt"))
+    return aggs
+
+
+def daily_sector_sums(history: DataFrame, keys: list[str], in_stock_only: bool) -> DataFrame:
     return (history
             .withColumn("observed_date", observed_date("observed_at"))
             .groupBy(*keys, "observed_date")
-            .agg(*aggs))
+            .agg(*sector_sums(staple_sector("category"), in_stock_only)))
 
 
 def _mean(total, count):
@@ -124,7 +128,12 @@ def staples_index(history: DataFrame, keys: list[str] | None = None,
     fewer than two values give 0.
     """
     keys = list(keys or [])
-    daily = basket(sector_prices(history, keys, in_stock_only=True), keys)
+    return staples_of_sums(daily_sector_sums(history, keys, in_stock_only=True), keys, volatility_rows)
+
+
+def staples_of_sums(sums: DataFrame, keys: list[str], volatility_rows: int = 7) -> DataFrame:
+    """:func:`staples_index` from the daily sums over in-stock rows of :func:`daily_sector_sums`."""
+    daily = basket(sector_means(sums, keys), keys)
     daily = daily.withColumn("drift_dod", relative_change("index_value", keys))
     w = ((Window.partitionBy(*keys) if keys else Window.partitionBy())
          .orderBy("observed_date").rowsBetween(-(volatility_rows - 1), Window.currentRow))
