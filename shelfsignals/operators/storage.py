@@ -54,7 +54,7 @@ def replace_cells(wh: Warehouse, table: str, rows: DataFrame, cells: Iterable[tu
         return
     marks = wh.spark.createDataFrame(cells, f"{DATE_PART} date, {BUCKET} int")
     write_partitioned(rows.unionByName(marks, allowMissingColumns=True), wh.path(table), part=CELL,
-                      dynamic=True, compression=compression)
+                      dynamic=True, compression=compression, lookup=wh.LOOKUPS.get(table))
     wh.hold(table, cells)
 
 

@@ -100,6 +100,8 @@ class Warehouse:
     TABLE_SCHEMAS = {"history": schemas.HISTORY, "prices": schemas.PRICES, "cold": schemas.PRICES}
     TABLE_KEYS = {"history": schemas.HISTORY_KEY, "prices": schemas.PRICES_KEY, "cold": schemas.PRICES_KEY}
     TIME_COLUMNS = {"history": "observed_at", "prices": "timestamp", "cold": "timestamp"}
+    #: Order of a table's rows within a cell, and the column whose values its files list in Bloom filters.
+    LOOKUPS = {"history": ("effective_at", "product_id")}
 
     def with_cells(self, df: DataFrame, table: str) -> DataFrame:
         """Add the partition columns of a keyed ``table``: the date and the key's bucket."""
@@ -191,15 +193,25 @@ class Warehouse:
 
 
 def write_partitioned(df: DataFrame, path: str, compression: str | None = None,
-                      mode: str = "overwrite", part=DATE_PART, dynamic: bool = False) -> None:
+                      mode: str = "overwrite", part=DATE_PART, dynamic: bool = False,
+                      lookup: tuple[str, str] | None = None) -> None:
     """Write ``df`` partitioned by ``part``.
 
     The rebalance hint clusters rows by partition value so each date gets few
     files, while adaptive execution splits an oversized date across tasks and
     merges small ones.
+
+    ``lookup`` names a column to sort each partition by and one to build Bloom filters on. Row groups then
+    span short ranges of the first, and readers skip those that hold none of the wanted values of the second.
     """
     parts = [part] if isinstance(part, str) else list(part)
-    writer = df.hint("rebalance", *parts).write.mode(mode).partitionBy(*parts)
+    rows = df.hint("rebalance", *parts)
+    if lookup:
+        rows = rows.sortWithinPartitions(*parts, lookup[0])
+    writer = rows.write.mode(mode).partitionBy(*parts)
+    if lookup:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{lookup[1]}", "true").option(
+            "parquet.bloom.filter.adaptive.enabled", "true")
     if dynamic:
         # Replace only the partitions present in ``df``.
         writer = writer.option("partitionOverwriteMode", "dynamic")
