@@ -22,8 +22,9 @@ from shelfsignals.llm.tokens import slices
 
 WORD = re.compile(r"[^\W\d_]+")
 MARK = "▁"
-#: Longest piece used, and the length of the parts into which longer words are cut.
-PIECE, PART = 8, 24
+#: Words of more characters are scored one by one with rescaled sums, since their probabilities underflow.
+#: Training reads them in parts of this length.
+PART = 24
 FLOOR = 1e-7
 UNKNOWN = "und"
 
@@ -35,26 +36,29 @@ class Model:
     languages: list[str]
     pieces: dict[str, int]
     probabilities: np.ndarray
+    longest: int = 1
+
+    def __post_init__(self):
+        self.longest = max(map(len, self.pieces), default=1)
 
 
 def read_pieces(path: str | None = None) -> dict[str, int]:
-    """Lower-cased pieces of a public sentence-piece vocabulary of up to PIECE letters, numbered from 2."""
+    """Lower-cased pieces of letters of a public sentence-piece vocabulary, numbered from 2."""
     import sentencepiece
 
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = sorted({p for i in range(vocabulary.get_piece_size())
-                     if 0 < len(p := vocabulary.id_to_piece(i).lower()) <= PIECE
-                     and (p.strip(MARK).isalpha() or p == MARK)})
+                     if (p := vocabulary.id_to_piece(i).lower()).strip(MARK).isalpha() or p == MARK})
     return {p: k + 2 for k, p in enumerate(pieces)}
 
 
-def _cuts(n: int) -> list[tuple[int, int]]:
-    return [(i, j) for j in range(1, n + 1) for i in range(max(0, j - PIECE), j)]
+def _cuts(n: int, longest: int) -> list[tuple[int, int]]:
+    return [(i, j) for j in range(1, n + 1) for i in range(max(0, j - longest), j)]
 
 
-def _numbers(words: list[str], n: int, pieces: dict[str, int]) -> np.ndarray:
-    cuts, get = _cuts(n), pieces.get
+def _numbers(words: list[str], cuts: list[tuple[int, int]], pieces: dict[str, int]) -> np.ndarray:
+    get = pieces.get
     flat = np.fromiter((get(w[i:j], 0) for w in words for i, j in cuts), np.int32, len(words) * len(cuts))
     out = flat.reshape(len(words), len(cuts))
     single = np.array([j - i == 1 for i, j in cuts])
@@ -62,34 +66,47 @@ def _numbers(words: list[str], n: int, pieces: dict[str, int]) -> np.ndarray:
     return out
 
 
-def _forward(numbers: np.ndarray, n: int, probabilities: np.ndarray) -> np.ndarray:
+def _forward(numbers: np.ndarray, n: int, cuts: list[tuple[int, int]], probabilities: np.ndarray) -> np.ndarray:
     """Summed probability of every prefix: by length, word and language."""
     alpha = np.zeros((n + 1, len(numbers), probabilities.shape[1]))
     alpha[0] = 1
-    for k, (i, j) in enumerate(_cuts(n)):
+    for k, (i, j) in enumerate(cuts):
         alpha[j] += alpha[i] * probabilities[numbers[:, k]]
     return alpha
 
 
+def _long_score(word: str, model: Model) -> np.ndarray:
+    """Log-probability of a word of any length: the same sum, rescaled after every character."""
+    sums, scale = np.ones((1, len(model.languages))), np.zeros(len(model.languages))
+    for j in range(1, len(word) + 1):
+        numbers = [model.pieces.get(word[i:j], int(j - i == 1)) for i in range(j - len(sums), j)]
+        total = (sums * model.probabilities[numbers]).sum(axis=0)
+        sums = np.concatenate([sums[max(0, len(sums) + 1 - model.longest):], total[None]]) / total
+        scale += np.log(total)
+    return scale
+
+
 def word_scores(words: list[str], model: Model) -> np.ndarray:
-    """Log-probability of each word part under every language."""
+    """Log-probability of each word under every language."""
     out = np.zeros((len(words), len(model.languages)))
     by_length: dict[int, list[int]] = {}
     for k, w in enumerate(words):
         by_length.setdefault(len(w), []).append(k)
     for n, rows in by_length.items():
+        if n > PART:
+            for k in rows:
+                out[k] = _long_score(words[k], model)
+            continue
+        cuts = _cuts(n, model.longest)
         for at in range(0, len(rows), 5000):
             some = rows[at:at + 5000]
-            numbers = _numbers([words[k] for k in some], n, model.pieces)
-            out[some] = np.log(_forward(numbers, n, model.probabilities)[n])
+            numbers = _numbers([words[k] for k in some], cuts, model.pieces)
+            out[some] = np.log(_forward(numbers, n, cuts, model.probabilities)[n])
     return out
 
 
-def _parts(text: str) -> list[str]:
-    words = [MARK + w for w in WORD.findall(text.lower())]
-    if any(len(w) > PART for w in words):
-        words = [w[i:i + PART] for w in words for i in range(0, len(w), PART)]
-    return words
+def _words(text: str) -> list[str]:
+    return [MARK + w for w in WORD.findall(text.lower())]
 
 
 def _expected(words: list[str], weights: np.ndarray, model: Model, language: int) -> np.ndarray:
@@ -100,13 +117,13 @@ def _expected(words: list[str], weights: np.ndarray, model: Model, language: int
     for k, w in enumerate(words):
         by_length.setdefault(len(w), []).append(k)
     for n, rows in by_length.items():
+        cuts = _cuts(n, model.longest)
         for at in range(0, len(rows), 5000):
             some = rows[at:at + 5000]
-            numbers = _numbers([words[k] for k in some], n, model.pieces)
-            alpha = _forward(numbers, n, p)[:, :, 0]
+            numbers = _numbers([words[k] for k in some], cuts, model.pieces)
+            alpha = _forward(numbers, n, cuts, p)[:, :, 0]
             beta = np.zeros_like(alpha)
             beta[n] = 1
-            cuts = _cuts(n)
             for k in range(len(cuts) - 1, -1, -1):
                 i, j = cuts[k]
                 beta[i] += p[numbers[:, k], 0] * beta[j]
@@ -154,11 +171,12 @@ def _piece_counts(chosen: DataFrame, shared) -> DataFrame:
     def run(batches):
         model = shared.value
         counts: list[dict[str, int]] = [{} for _ in model.languages]
-        for part in slices(batches):
-            for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+        for batch in slices(batches):
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 own = counts[model.languages.index(lang)]
-                for w in _parts(text):
-                    own[w] = own.get(w, 0) + 1
+                for w in _words(text):
+                    for part in (w[i:i + PART] for i in range(0, len(w), PART)):
+                        own[part] = own.get(part, 0) + 1
         for k, own in enumerate(counts):
             uses = _expected(list(own), np.fromiter(own.values(), float, len(own)), model, k)
             some = np.flatnonzero(uses)
@@ -188,7 +206,7 @@ class Scorer:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
-        parts = [_parts(t) if t else [] for t in texts]
+        parts = [_words(t) if t else [] for t in texts]
         names, scores = [], []
         for at in range(0, len(parts), 200):
             some = parts[at:at + 200]
