@@ -8,6 +8,7 @@ explains it better by a clear log-likelihood ratio. Everything runs as column fu
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,17 @@ FIRST, WIDTH = 43, 80
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
-def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """Code-point spans of all matches, from the lengths of the matches and the gaps between."""
+#: Formats of dates and times in ordinary tokens, and characters that documents repeat as rules.
+DATED = ("yyyy-MM-dd", "dd/MM/yyyy", "yyyy/MM/dd-HH", "yyyyMMdd_HHmmss", "MMM-dd-yyyy")
+RULES = "-=_+/"
+
+
+def _spans(text: Column, kind: int, pattern: str, group: int, least: int,
+           keep: Callable[[Column], Column] | None = None) -> Column:
+    """Code-point spans of all matches, from the lengths of the matches and the gaps between.
+
+    Matches shorter than ``least`` or turned down by ``keep`` are left out before the spans are gathered.
+    """
     found = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), lambda g: F.char_length(g)).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
@@ -41,7 +51,8 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
         end = begin + F.coalesce(F.char_length(m["match"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
                         m["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.char_length(m["value"]) >= least,
+        wanted = F.char_length(m["value"]) >= least
+        return F.struct(end.alias("at"), F.when(wanted if keep is None else wanted & keep(m["value"]),
                                                 F.array_append(acc["out"], span))
                         .otherwise(acc["out"]).alias("out"))
 
@@ -60,7 +71,8 @@ def train_ratios(docs: DataFrame, sample_rows: int = 5000, smoothing: float = 5.
     """Log-likelihood ratio, random over ordinary, of every pair of characters.
 
     Trained on about ``sample_rows`` rows chosen by hash (all rows of a smaller table): values of
-    the fixed formats are random strings, all-letter words of 8 or more are ordinary. What comes
+    the fixed formats are random strings. Ordinary are all-letter words of 8 or more, neighbouring words and
+    numbers joined as identifiers and paths join them, dates, and rules such as dashes. What comes
     back to the driver is one count per label and pair, at most 2 * WIDTH**2 numbers. Pairs not
     seen fall back on how often their second character is; with no sample a model is uniform.
     """
@@ -71,10 +83,16 @@ def train_ratios(docs: DataFrame, sample_rows: int = 5000, smoothing: float = 5.
     secret = F.concat(*[F.regexp_extract_all(text, F.lit(p), F.lit(g)) for _, p, g, _ in FORMATS])
     plain = F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{8,}(?![A-Za-z0-9+/_=-])"),
                                  F.lit(0))
+    phrases = F.regexp_extract_all(text, F.lit(r"(?<![^\s])(?:[A-Za-z]+|[0-9]+)(?: (?:[A-Za-z]+|[0-9]+)){1,3}(?![^\s])"),
+                                   F.lit(0))
+    joined = F.flatten(F.transform(phrases, lambda p: F.array(*[F.translate(p, " ", mark) for mark in "_-/"])))
     labelled = part.select(F.explode(F.array(
         F.struct(F.lit(1).alias("random"), F.filter(secret, lambda t: F.char_length(t) >= 12).alias("tokens")),
-        F.struct(F.lit(0).alias("random"), plain.alias("tokens")))).alias("s"))
-    tokens = labelled.select("s.random", F.explode("s.tokens").alias("token"))
+        F.struct(F.lit(0).alias("random"), F.concat(plain, joined, F.transform(joined, lambda t: F.upper(t))).alias("tokens")))).alias("s"))
+    day = F.timestamp_seconds(F.lit(1_600_000_000) + F.col("id") * 100_003)
+    dated = docs.sparkSession.range(2000).select(F.lit(0).alias("random"), F.explode(F.array(
+        *[F.date_format(day, f) for f in DATED], *[F.lit(c * 12) for c in RULES])).alias("token"))
+    tokens = labelled.select("s.random", F.explode("s.tokens").alias("token")).unionByName(dated)
     tokens = tokens.filter(~F.col("token").contains("."))
     counts = (tokens.select("random", F.explode(_pairs(F.col("token"))).alias("pair"))
               .groupBy("random", "pair").count().collect())
@@ -113,10 +131,9 @@ def scan_secrets(docs: DataFrame, ratios: list[float], *keep: str, least: float
     def ratio(token: Column) -> Column:
         return F.aggregate(_pairs(token), F.lit(0.0), lambda acc, p: acc + F.get(table, p))
 
-    tokens = _spans(text, len(FORMATS), TOKEN, 0, 0)
+    tokens = _spans(text, len(FORMATS), TOKEN, 0, 0, lambda value: ratio(value) >= least)
     random = F.filter(tokens, lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"])
-                                                  & (t["start"] < b["end"]))
-                      & (ratio(t["value"]) >= least))
+                                                  & (t["start"] < b["end"])))
     return (base.withColumn("random", random)
             .select(*keep, "base", F.array_sort(F.concat("base", "random")).alias("spans")))
 
