@@ -30,7 +30,7 @@ class Phrases:
     items: np.ndarray
 
 
-def _block(ids: list[str], texts: list[str | None], width: int) -> Phrases:
+def _block(ids: list[str | None], texts: list[str | None], width: int) -> Phrases:
     words = split_words(pa.array(texts, pa.string()), ALNUM)
     terms, numbers = np.unique(words.hashes, return_inverse=True)
     rows, owner = [], []
@@ -58,10 +58,9 @@ def phrase_blocks(benchmark: DataFrame, width: int = 10, block_chars: int = 20_0
         if ids and size + len(row[1] or "") > block_chars:
             blocks.append(sc.broadcast(_block(ids, texts, width)))
             ids, texts, size = [], [], 0
-        if row[0] is not None:
-            ids.append(row[0])
-            texts.append(row[1])
-            size += len(row[1] or "")
+        ids.append(row[0])
+        texts.append(row[1])
+        size += len(row[1] or "")
     if ids:
         blocks.append(sc.broadcast(_block(ids, texts, width)))
     return blocks
@@ -112,6 +111,10 @@ def _search(numbers: np.ndarray, bounds: np.ndarray, phrases: Phrases, slop: int
     return window, start, doc, exact, length
 
 
+def _in_order(items: set[str | None]) -> list[str | None]:
+    return sorted(items - {None}) + [None] * (None in items)
+
+
 def match_documents(column: pa.Array, blocks: list[Phrases], slop: int = 2):
     """Per text: words, words inside exact matches, items matched, items only nearly matched."""
     words = split_words(column, ALNUM)
@@ -131,8 +134,8 @@ def match_documents(column: pa.Array, blocks: list[Phrases], slop: int = 2):
             for d, k in pairs:
                 found[d].add(phrases.items[k])
     hit = np.concatenate([[0], np.cumsum(np.cumsum(edges)[:-1] > 0)])
-    return (np.diff(words.bounds), np.diff(hit[words.bounds]), [sorted(i) for i in items],
-            [sorted(n - i) for n, i in zip(near, items)])
+    return (np.diff(words.bounds), np.diff(hit[words.bounds]), [_in_order(i) for i in items],
+            [_in_order(n - i) for n, i in zip(near, items)])
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 2) -> DataFrame:
@@ -140,7 +143,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, s
 
     A document word is hit when it lies in an occurrence of ``width`` consecutive words of an item,
     or of a whole shorter item. ``near_items`` have a window whose words all occur within ``slop``
-    words of their place, but no exact one. Null texts have no words; repeated rows match alike.
+    words of their place, but no exact one. Null texts have no words; repeated rows match alike. Items
+    without an id count too: together they are one null at the end of the list.
     """
     blocks = phrase_blocks(benchmark, width)
 
