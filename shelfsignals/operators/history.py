@@ -5,9 +5,10 @@ product_id) may land several times, as exact repeats or as re-versions with
 a later ``effective_at``. The current view keeps one row per key.
 
 Scale: the key includes the observation time, so no key is hot even when a
-single product dominates the table. Keeping the first row per key is a
-``row_number() == 1`` filter, which Spark plans with a partial group limit
-before the shuffle, so repeats are dropped map-side.
+single product dominates the table. Rows are dealt by key before they are
+sorted. Spark would otherwise sort every input split first to drop repeats
+early, and a split of well-compressed Parquet holds many more rows than a
+shuffle partition.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ KEY = list(schemas.HISTORY_KEY)
 def keep_first_per_key(df: DataFrame, key, order: list[Column]) -> DataFrame:
     """One row per ``key``: the first under ``order``."""
     w = Window.partitionBy(*key).orderBy(*order)
-    return (df.withColumn("_rank", F.row_number().over(w))
+    return (df.repartition(*key).withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
 

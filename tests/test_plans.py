@@ -50,3 +50,15 @@ def test_scans_read_only_needed_columns(spark):
     assert read and all("brand_name" not in line and "category" not in line for line in read)
     plan = _plan(geo.near_hotspot(spark, data_root("sf0.01")))
     assert "source" not in "".join(line for line in plan.split("\n") if "scan_points" in line)
+
+
+#: Signals that read current history and must hold no more than a shuffle partition in a task.
+SORTED_AFTER_DEALING = [signals.run_metrics]
+
+
+@pytest.mark.parametrize("job", SORTED_AFTER_DEALING)
+def test_history_is_dealt_by_key_before_it_is_sorted(spark, job):
+    plan = _plan(job(spark, data_root("sf0.01"))).split("== Initial Plan ==")[0]
+    scan = plan.rindex("Scan parquet")
+    dealt = plan.rindex("Exchange", 0, scan)
+    assert "Sort" not in plan[dealt:scan], plan
