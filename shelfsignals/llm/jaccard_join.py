@@ -26,6 +26,9 @@ COMMON_SHARE, COMMON_LEAST = 1e-4, 20
 SLICE = 3_000_000
 #: Lists with more documents are searched in tasks; up to this length their pairs are joined.
 LIST = 128
+#: Sets are indexed by their smallest hashes, a tenth of them at 90 percent. So many times that share of all
+#: shingles, again the smallest, is counted exactly, so that most indexed shingles are among these.
+COUNTED = 1.5
 #: Shingles that a task holds of each of the two blocks that it compares.
 BLOCK = 2_000_000
 
@@ -35,16 +38,20 @@ def _needed(n, percent: int):
     return -(-percent * n // 100)
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     """Hashes of shingles that many documents share, most shared last.
 
-    Every task names the shingles that occur twice among each SLICE of its own; their sums
-    decide. At most mean set size / COMMON_SHARE shingles come back. The list only sets
-    the order in which shingles are indexed, so the join is exact whatever it holds.
+    The shingles with the smallest hashes are counted in full, and are common from half of LIST
+    documents on, so that however large the corpus, lists of indexed shingles stay short. Of the
+    others, every task names those that occur twice among each SLICE of its own; their sums decide.
+    The list only sets the order in which shingles are indexed, so the join is exact whatever it holds.
     """
+    # As signed numbers, the hashes below ``end`` start from 0.
+    end = np.uint64(min(COUNTED * (100 - percent) / 100, 0.5) * 2 ** 64)
+
     def often(held: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(held), return_counts=True)
-        some = counts >= 2
+        some = (counts >= 2) | (values < end)
         return pa.RecordBatch.from_arrays([pa.array(values[some].view(np.int64)), pa.array(counts[some], pa.int64())],
                                           ["shingle", "n"])
 
@@ -60,7 +67,8 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     least = max(COMMON_LEAST, int(COMMON_SHARE * docs.count()))
     counted = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    table = counted.filter(F.col("n") >= least).toArrow()
+    low = F.col("shingle").between(0, int(end) - 1)
+    table = counted.filter(F.col("n") >= F.when(low, min(least, LIST // 2)).otherwise(least)).toArrow()
     order = np.lexsort((table["shingle"].to_numpy(), table["n"].to_numpy()))
     return table["shingle"].to_numpy()[order].view(np.uint64)
 
@@ -99,7 +107,7 @@ def differing_bits(x: bytes, y: bytes) -> int:
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, text_hash, n, key, bits, prefix``: each document's set and its rarest shingles."""
-    common = common_shingles(docs, size)
+    common = common_shingles(docs, size, percent)
     order = np.argsort(common)
     shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
 
