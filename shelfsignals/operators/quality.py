@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfsignals import schemas
 from shelfsignals.operators.history import CURRENT_HISTORY_CTE
 from shelfsignals.operators.rule_index import first_matches
+from shelfsignals.session import reliable_checkpoint
 
 FETCH = list(schemas.FETCH_KEY)
 LANDED_ID = ["run_ts", "platform_name", "zone", "payload_seq", "ordinal"]
@@ -96,9 +97,8 @@ def compile_ticker_rules(rules: DataFrame, limit: int = MAX_COMPILED_RULES):
     return compiled
 
 
-def ticker_expression(rules, brand: Column, name: Column, platform: Column,
-                      store: Column) -> Column:
-    """First rule hit wins: brand prefix rules, then product-name rules, then the platform.
+def rule_ticker(rules, brand: Column, name: Column) -> Column:
+    """``struct<ticker>`` of the first rule hit, or null: brand prefix rules, then product-name rules.
 
     A null or empty brand counts as 'Unknown'. Brand and name are trimmed
     of Unicode white space; matching ignores case and treats word
@@ -115,9 +115,19 @@ def ticker_expression(rules, brand: Column, name: Column, platform: Column,
         else:
             continue
         cond = F.coalesce(cond, F.lit(False))
-        expr = F.when(cond, F.lit(ticker)) if expr is None else expr.when(cond, F.lit(ticker))
-    fallback = platform_ticker(platform, store)
-    return fallback if expr is None else expr.otherwise(fallback)
+        hit = F.struct(F.lit(ticker).cast("string").alias("ticker"))
+        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
+    return F.lit(None).cast("struct<ticker:string>") if expr is None else expr
+
+
+def ticker_expression(rules, brand: Column, name: Column, platform: Column,
+                      store: Column) -> Column:
+    """The ticker of the first rule hit, else that of the platform."""
+    return _or_platform(rule_ticker(rules, brand, name), platform, store)
+
+
+def _or_platform(hit: Column, platform: Column, store: Column) -> Column:
+    return F.coalesce(hit, F.struct(platform_ticker(platform, store).alias("ticker")))["ticker"]
 
 
 def searched_brand(brand: Column) -> Column:
@@ -160,6 +170,20 @@ def resolve_ticker(stamped: DataFrame, rules) -> DataFrame:
         F.col("store_id")))
 
 
+def resolve_stored_tickers(stored: DataFrame, rules) -> DataFrame:
+    """:func:`resolve_ticker` for stored rows, in which the same products recur day after day.
+
+    Each distinct pair of brand and product name is searched once, and the rows are joined with the results.
+    """
+    if isinstance(rules, DataFrame):
+        return look_up_tickers(stored, rules)
+    names = stored.select(F.col("brand_name").alias("_brand"), F.col("product_name").alias("_name")).distinct()
+    hits = reliable_checkpoint(names.withColumn("_hit", rule_ticker(rules, F.col("_brand"), F.col("_name"))))
+    same = F.col("brand_name").eqNullSafe(F.col("_brand")) & F.col("product_name").eqNullSafe(F.col("_name"))
+    ticker = _or_platform(F.col("_hit"), F.col("platform_name"), F.col("store_id"))
+    return stored.join(hits, same, "left").withColumn("parent_ticker", ticker).drop("_brand", "_name", "_hit")
+
+
 def required_reason(df: DataFrame) -> Column:
     """The first failing required-field check, or null."""
     def missing(c):

@@ -22,18 +22,22 @@ REJECTED = T.StructType([schemas.HISTORY[c] for c in (*KEY, "product_name", "dis
                         + [T.StructField("reason", T.StringType())])
 
 
-def judge_history(current: DataFrame, rules) -> DataFrame:
-    """Rows of current history with ``reason``, their first failing check, or null.
+def tag_history(current: DataFrame, rules) -> DataFrame:
+    """Current history with the ticker that ``rules`` give today, and the stored one as ``stored_ticker``."""
+    return quality.resolve_stored_tickers(current.withColumnRenamed("parent_ticker", "stored_ticker"), rules)
 
-    The ticker checked is the one that ``rules`` give today; the stored ``parent_ticker`` stays in the row.
-    Prices are compared with those of all rows that pass the other checks.
+
+def judge_history(tagged: DataFrame) -> DataFrame:
+    """Rows of :func:`tag_history` as history rows with ``reason``, their first failing check, or null.
+
+    The ticker checked is today's; the stored one stays in the row. Prices are compared with those of all
+    rows that pass the other checks.
     """
-    tagged = quality.resolve_ticker(current.withColumnRenamed("parent_ticker", "stored_ticker"), rules)
     price = F.col("discount_price")
     sound = tagged.where(quality.required_reason(tagged).isNull() & quality.bounds_reason(price).isNull())
     judged = quality.split_quarantine(tagged, quality.outlier_baseline(sound))
     return judged.drop("parent_ticker", "route").withColumnRenamed("stored_ticker", "parent_ticker").select(
-        *current.columns, "reason")
+        *schemas.HISTORY.fieldNames(), "reason")
 
 
 def clean_history(wh: Warehouse) -> DataFrame:
@@ -57,11 +61,12 @@ def revalidate_history(spark: SparkSession, root: str, warehouse: str | None = N
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
     staged = wh.staging_path("current-history")
     wh.history().write.parquet(staged)
-    judged = judge_history(spark.read.schema(schemas.HISTORY).parquet(staged), rules)
+    tagged = tag_history(spark.read.schema(schemas.HISTORY).parquet(staged), rules)
+    judged = judge_history(tagged)
     failing = reliable_checkpoint(judged.where("reason is not null").select(*REJECTED.fieldNames()))
     passing = with_date_part(judged.where("reason is null").drop("reason"), "observed_at")
     # A row of nulls per date replaces what an earlier run kept of a date on which nothing passes now.
-    dates = spark.read.schema(schemas.HISTORY).parquet(staged).select(F.to_date("observed_at").alias(DATE_PART)).distinct()
+    dates = tagged.select(F.to_date("observed_at").alias(DATE_PART)).distinct()
     write_partitioned(passing.unionByName(dates, allowMissingColumns=True), wh.path("clean_history"), dynamic=True)
     new = failing.join(rejected_history(wh), [*KEY, "reason"], "left_anti")
     new.select(*REJECTED.fieldNames()).write.mode("append").parquet(wh.path("rejected_history"))

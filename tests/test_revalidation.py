@@ -51,3 +51,15 @@ def test_history_files_are_ordered_by_time_of_writing_and_name_their_products(sp
     assert absent.collect() == []
     scan = absent._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 0
+
+
+def test_stored_tickers_equal_those_of_every_row_searched(spark):
+    from shelfsignals.operators import quality
+
+    rules = [(1, 1, "acme", "ACME"), (2, 1, "milk", "DAIRY")]
+    rows = [(b, n, p, "store") for b in ("Acme Foods", "", None, "Other") for n in ("Milk", "Bread", " ", None)
+            for p in ("Blinkit", "Swiggy", None)]
+    stored = spark.createDataFrame(rows * 2, "brand_name string, product_name string, platform_name string, store_id string")
+    found = quality.resolve_stored_tickers(stored, rules)
+    want = quality.resolve_ticker(stored, rules)
+    assert found.columns == want.columns and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
