@@ -54,7 +54,7 @@ def test_scans_read_only_needed_columns(spark):
 
 #: Signals that read current history and must hold no more than a shuffle partition in a task.
 SORTED_AFTER_DEALING = [
-    signals.run_metrics, signals.stockout_velocity, signals.zone_stockouts]
+    signals.run_metrics, signals.stockout_velocity, signals.zone_stockouts, validation.outlier_baseline]
 
 
 @pytest.mark.parametrize("job", SORTED_AFTER_DEALING)
