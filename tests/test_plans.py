@@ -55,7 +55,8 @@ def test_scans_read_only_needed_columns(spark):
 #: Signals that read current history and must hold no more than a shuffle partition in a task.
 SORTED_AFTER_DEALING = [
     signals.run_metrics, signals.stockout_velocity, signals.zone_stockouts, validation.outlier_baseline,
-    signals.point_in_time, signals.latest_tickers, signals.scan_history, signals.brand_stockout_report]
+    signals.point_in_time, signals.latest_tickers, signals.scan_history, signals.brand_stockout_report,
+    signals.brand_stockouts]
 
 
 @pytest.mark.parametrize("job", SORTED_AFTER_DEALING)
