@@ -56,7 +56,7 @@ def test_scans_read_only_needed_columns(spark):
 SORTED_AFTER_DEALING = [
     signals.run_metrics, signals.stockout_velocity, signals.zone_stockouts, validation.outlier_baseline,
     signals.point_in_time, signals.latest_tickers, signals.scan_history, signals.brand_stockout_report,
-    signals.brand_stockouts, signals.city_brand_stockouts]
+    signals.brand_stockouts, signals.city_brand_stockouts, signals.city_inflation_index]
 
 
 @pytest.mark.parametrize("job", SORTED_AFTER_DEALING)
