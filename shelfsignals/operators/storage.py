@@ -83,14 +83,18 @@ def kept_until_done(wh: Warehouse, name: str, build: Callable[[], DataFrame]) ->
 
 
 def merge_into(wh: Warehouse, table: str, updates: DataFrame, policy: MergePolicy,
-               compression: str | None = None, token: str | None = None) -> list[tuple]:
-    """Apply ``policy(existing, updates)`` to the cells that ``updates`` touch; returns those cells."""
+               compression: str | None = None, token: str | None = None, stored: bool = False) -> list[tuple]:
+    """Apply ``policy(existing, updates)`` to the cells that ``updates`` touch; returns those cells.
+
+    Updates that are plain rows of files this merge leaves alone are ``stored`` already and not stored again.
+    """
     changes = wh.staging_path(f"{table}-updates")
 
     def merged() -> DataFrame:
         rows = wh.with_cells(updates, table)
-        rows.write.mode("overwrite").parquet(changes)
-        staged = read_or_empty(wh.spark, changes, rows.schema)
+        if not stored:
+            rows.write.mode("overwrite").parquet(changes)
+        staged = rows if stored else read_or_empty(wh.spark, changes, rows.schema)
         cells = touched_cells(staged)
         existing = wh.read(table, keep_partition=True).where(
             # The same dates as a time range, which input tables without date folders can push down.

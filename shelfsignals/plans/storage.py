@@ -117,11 +117,12 @@ def upsert_history_rows(wh: Warehouse, rows: DataFrame) -> list[tuple]:
     return storage.merge_into(wh, "history", rows, storage.replace_keys(HISTORY_KEY))
 
 
-def mirror_to_hot(wh: Warehouse, rows: DataFrame, existing_wins: bool = False, token: str | None = None) -> None:
+def mirror_to_hot(wh: Warehouse, rows: DataFrame, existing_wins: bool = False, token: str | None = None,
+                  stored: bool = False) -> None:
     """Write price rows into the hot tier; new values win unless ``existing_wins``."""
     policy = (storage.insert_missing(PRICES_KEY) if existing_wins
               else storage.replace_keys(PRICES_KEY))
-    storage.merge_into(wh, "prices", rows.select(*schemas.PRICE_COLUMNS), policy, token=token)
+    storage.merge_into(wh, "prices", rows.select(*schemas.PRICE_COLUMNS), policy, token=token, stored=stored)
 
 
 def price_rows_of_history(history: DataFrame) -> DataFrame:

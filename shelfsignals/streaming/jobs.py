@@ -52,16 +52,22 @@ class HistoryMirror:
     def changes(self, rows: DataFrame) -> DataFrame:
         """What ``rows`` change: the new current versions with ``sign`` 1, those they replace with -1."""
         wh = self.wh
-        arrived = wh.with_cells(current_history(rows.select(*schemas.HISTORY.fieldNames())), "history")
-        cells = storage.touched_cells(arrived)
+        rows = rows.select(*schemas.HISTORY.fieldNames())
+        arrived = wh.with_cells(current_history(rows), "history").withColumn("sign", F.lit(1))
+        stored_cells = set(wh.stored_cells("history"))
+        cells = [c for c in storage.touched_cells(wh.with_cells(rows, "history")) if c in stored_cells]
+        if not cells:
+            return arrived.drop(*CELL)
         stored = wh.read("history", keep_partition=True).where(wh.in_cells(cells)).join(
-            arrived.select(*HISTORY_KEY), HISTORY_KEY, "left_semi")
-        versions = stored.withColumn("sign", F.lit(-1)).unionByName(arrived.withColumn("sign", F.lit(1)))
+            rows.select(*HISTORY_KEY), HISTORY_KEY, "left_semi")
+        versions = stored.withColumn("sign", F.lit(-1)).unionByName(arrived.where(wh.in_cells(cells)))
         # Of two versions of a key one is current. If it was stored before, nothing changes; equal
         # versions (a repeated row) leave the stored one in place.
         order = version_order(versions.drop("sign", *CELL)) + [F.col("sign")]
         first = F.first("sign").over(Window.partitionBy(*HISTORY_KEY).orderBy(*order))
-        return versions.withColumn("_first", first).where("_first = 1").drop("_first", *CELL)
+        replaced = versions.withColumn("_first", first).where("_first = 1").drop("_first")
+        # Cells that hold nothing yet take their rows as they are.
+        return arrived.where(~wh.in_cells(cells)).unionByName(replaced).drop(*CELL)
 
     def absorb(self, rows: DataFrame, epoch: int, use: Callable[[DataFrame], None]) -> None:
         """Hand the changes of one micro-batch to ``use`` and take them over.
@@ -72,7 +78,7 @@ class HistoryMirror:
         changes, done = storage.kept_until_done(self.wh, f"changes-{epoch}", lambda: self.changes(rows))
         use(changes)
         storage.merge_into(self.wh, "history", changes.where("sign = 1").drop("sign"),
-                           storage.replace_keys(HISTORY_KEY), token=f"stream-{epoch}")
+                           storage.replace_keys(HISTORY_KEY), token=f"stream-{epoch}", stored=True)
         self._done, previous = done, getattr(self, "_done", None)
         if previous:
             previous()  # its micro-batch is committed by now and can't come again
@@ -83,7 +89,7 @@ def sync_prices_stream(spark: SparkSession, wh: Warehouse, history: DataFrame):
 
     def handle(batch: DataFrame, epoch: int) -> None:
         mirror.absorb(batch, epoch, lambda changes: mirror_to_hot(
-            wh, price_rows_of_history(changes.where("sign = 1")), token=f"stream-{epoch}"))
+            wh, price_rows_of_history(changes.where("sign = 1")), token=f"stream-{epoch}", stored=True))
     return run_stream(history, handle, wh.path("_checkpoints/sync_prices"))
 
 

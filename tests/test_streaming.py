@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsignals import schemas
 from shelfsignals.plans import ingest, payloads
 from shelfsignals.sources.streams import stream_table
 from shelfsignals.sources.tables import read_table
@@ -121,3 +123,13 @@ def test_ingest_batch_is_idempotent(spark):
     assert first == second
     assert _rows(store.quarantine()) == quarantine
     assert len(quarantine) > 0
+
+
+@pytest.mark.parametrize("name", ["synced"])
+def test_first_arrivals_are_dealt_once(spark, tmp_path, name):
+    at = dt.datetime(2026, 11, 2, 18)
+    row = (at, at, "Zepto", "zepto_BLR_IND", "p1", "Milk", "Dairy", "Amul", None, None, True, None, at, None, None)
+    rows = spark.createDataFrame([row, row], schemas.HISTORY)
+    changes = jobs.HistoryMirror(Warehouse(spark, str(tmp_path)), name).changes(rows)
+    assert [r["sign"] for r in changes.collect()] == [1]
+    assert changes._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
