@@ -20,7 +20,7 @@ from shelfsignals.operators.history import CURRENT_HISTORY_CTE, current_history
 from shelfsignals.session import reliable_checkpoint
 from shelfsignals.sources import tiers
 from shelfsignals.sources.tables import read_or_empty, read_table, table_path
-from shelfsignals.sources.warehouse import Warehouse, write_partitioned
+from shelfsignals.sources.warehouse import Warehouse, on_dates, write_partitioned
 
 log = logging.getLogger(__name__)
 DEFAULT_AS_OF = tiers.DEFAULT_AS_OF
@@ -170,19 +170,22 @@ def retag_history(spark: SparkSession, root: str, warehouse: str | None = None)
     """
     wh = Warehouse.at(spark, warehouse, "retag-history").import_tables(root, ["history", "prices"])
     rules = quality.compile_ticker_rules(read_table(spark, root, "ticker_rules"))
-    current = wh.history().withColumnRenamed("parent_ticker", "old_ticker")
     # Stored before anything is rewritten, since the old tickers are gone afterwards.
-    tags = reliable_checkpoint(quality.resolve_ticker(current, rules).select(*HISTORY_KEY, "old_ticker", "parent_ticker"))
-    changed = tags.where(~F.col("parent_ticker").eqNullSafe(F.col("old_ticker"))).drop("old_ticker")
-    upsert_history_rows(wh, wh.history().drop("parent_ticker").join(changed, HISTORY_KEY)
-                        .select(*schemas.HISTORY.fieldNames()))
-    tickers = tags.select(F.col("observed_at").alias("timestamp"), *PRICES_KEY[1:],
-                          F.col("parent_ticker").alias("new_ticker"))
+    path = wh.staging_path("retagged")
+    current = wh.with_cells(wh.history().withColumn("old_ticker", F.col("parent_ticker")), "history")
+    quality.resolve_ticker(current, rules).write.parquet(path)
+    retagged = spark.read.parquet(path)
+    cells = storage.touched_cells(retagged.where(~F.col("parent_ticker").eqNullSafe(F.col("old_ticker"))))
+    storage.replace_cells(wh, "history", retagged.drop("old_ticker").where(wh.in_cells(cells)), cells)
+    # Only dates that the hot tier holds can have stale tickers there.
+    hot_dates = storage.distinct_dates(wh.read("prices", keep_partition=True))
+    tickers = retagged.where(on_dates("observed_at", hot_dates)).select(
+        F.col("observed_at").alias("timestamp"), *PRICES_KEY[1:], F.col("parent_ticker").alias("new_ticker"))
     stale = (wh.hot().join(tickers, PRICES_KEY)
              .where(~F.col("parent_ticker").eqNullSafe(F.col("new_ticker")))
              .withColumn("parent_ticker", F.col("new_ticker")))
     mirror_to_hot(wh, stale)
-    return tags
+    return retagged.select(*HISTORY_KEY, "old_ticker", "parent_ticker")
 
 
 # Tiering -------------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +170,24 @@ def test_changed_and_damaged_deliveries_are_noticed(spark, tmp_path, monkeypatch
     monkeypatch.setattr(storage, "write_feed", lambda wh, feed, rows: write(wh, feed, rows.where("brand_name = 'a'")))
     with pytest.raises(storage.DeliveryError, match="1 dates did not read back, first 2026-01-02"):
         storage.deliver(wh, "stockout", rates(5))
+
+
+def _small_history(spark, tmp_path) -> str:
+    """Tables with one observation, stored with an outdated ticker."""
+    at = dt.datetime(2026, 11, 2, 18)
+    row = (at, at, "Zepto", "zepto_BLR_IND", "p1", "Amul Milk", "Dairy", "Amul", Decimal(30), Decimal(28), True, "OLD", at, None, None)
+    root = str(tmp_path)
+    spark.createDataFrame([row], schemas.HISTORY).write.parquet(f"{root}/history.parquet")
+    spark.createDataFrame([], schemas.PRICES).write.parquet(f"{root}/prices.parquet")
+    spark.createDataFrame([(1, 1, "amul", "NEW")], schemas.TICKER_RULES).write.parquet(f"{root}/ticker_rules.parquet")
+    return root
+
+
+def test_retagging_works_out_current_history_once(spark, tmp_path, monkeypatch):
+    read = []
+    history = Warehouse.history
+    monkeypatch.setattr(Warehouse, "history", lambda wh: read.append(1) or history(wh))
+    tags = storage.retag_history(spark, _small_history(spark, tmp_path), str(tmp_path / "warehouse"))
+    assert [(r["old_ticker"], r["parent_ticker"]) for r in tags.collect()] == [("OLD", "NEW")]
+    assert [r["parent_ticker"] for r in spark.read.parquet(str(tmp_path / "warehouse/history")).where("product_id is not null").collect()] == ["NEW"]
+    assert len(read) == 1
