@@ -125,7 +125,7 @@ def test_ingest_batch_is_idempotent(spark):
     assert len(quarantine) > 0
 
 
-@pytest.mark.parametrize("name", ["synced"])
+@pytest.mark.parametrize("name", ["synced", "counted"])
 def test_first_arrivals_are_dealt_once(spark, tmp_path, name):
     at = dt.datetime(2026, 11, 2, 18)
     row = (at, at, "Zepto", "zepto_BLR_IND", "p1", "Milk", "Dairy", "Amul", None, None, True, None, at, None, None)
