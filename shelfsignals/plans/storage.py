@@ -263,6 +263,8 @@ INFLATION_FEED = T.StructType(
        ("dairy_avg_price", "produce_avg_price", "staples_avg_price", "index_value",
         "inflation_dod")])
 FEEDS = {"stockout": STOCKOUT_FEED, "inflation": INFLATION_FEED}
+#: The columns of history that the feeds are made of.
+FEED_INPUTS = ["observed_at", "platform_name", "category", "brand_name", "discount_price", "stock_status"]
 
 
 def write_feed(wh: Warehouse, feed: str, rows: DataFrame) -> None:
@@ -357,12 +359,16 @@ def delivery_manifest(spark: SparkSession, root: str, warehouse: str | None = No
     Dates that an earlier delivery in the same ``warehouse`` gave differently are reported in the log.
     """
     wh = Warehouse.at(spark, warehouse, "delivery").import_tables(root, ["history"])
-    current = wh.history()
+    # Both feeds read the same few columns, so current history is worked out once.
+    staging = wh.staging_path("current")
+    wh.history().select(*FEED_INPUTS).write.parquet(staging)
+    current = spark.read.parquet(staging)
     for feed, signal in (("stockout", stockouts.brand_stockouts), ("inflation", indices.inflation_index)):
         changed = deliver(wh, feed, signal(current))
         if changed:
             log.warning("the %s feed was delivered anew with other rows for %s", feed, ", ".join(changed))
         read_feed(wh, feed).limit(5).collect()
+    storage.delete_path(spark, staging)
     return manifest(wh)
 
 

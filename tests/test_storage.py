@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsignals import schemas
+from shelfsignals.operators import indices, stockouts
 from shelfsignals.operators import storage as merges
 from shelfsignals.plans import storage
 from shelfsignals.sources import tiers
@@ -183,6 +184,16 @@ def _small_history(spark, tmp_path) -> str:
     return root
 
 
+def test_delivery_works_out_current_history_once(spark, tmp_path, monkeypatch):
+    read = []
+    for module, name in ((stockouts, "brand_stockouts"), (indices, "inflation_index")):
+        signal = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows, signal=signal: read.append(set(rows.inputFiles())) or signal(rows))
+    manifest = storage.delivery_manifest(spark, _small_history(spark, tmp_path))
+    assert sorted((r["feed"], r["rows"]) for r in manifest.collect()) == [("inflation", 1), ("stockout", 1)]
+    assert read[0] == read[1] and not any("history.parquet" in file for file in read[0])
+
+
 def test_retagging_works_out_current_history_once(spark, tmp_path, monkeypatch):
     read = []
     history = Warehouse.history
