@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignals.llm.common import saved
@@ -31,6 +32,8 @@ LIST = 128
 COUNTED = 1.5
 #: Shingles that a task holds of each of the two blocks that it compares.
 BLOCK = 2_000_000
+#: Most bits of a map of places; a map of so many takes 32 MB.
+PLACES = 1 << 28
 
 
 def _needed(n, percent: int):
@@ -38,16 +41,41 @@ def _needed(n, percent: int):
     return -(-percent * n // 100)
 
 
-def common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
-    """Hashes of shingles that many documents share, most shared last.
+def places_taken(numbers: DataFrame) -> np.ndarray:
+    """A map with one bit for each place, set where one of the ``numbers`` (longs, one column) falls.
 
-    The shingles with the smallest hashes are counted in full, and are common from half of LIST
-    documents on, so that however large the corpus, lists of indexed shingles stay short. Of the
-    others, every task names those that occur twice among each SLICE of its own; their sums decide.
-    The list only sets the order in which shingles are indexed, so the join is exact whatever it holds.
+    It is made in parts of 4 KB across the cluster and never has more than PLACES bits.
+    """
+    number = F.col(numbers.columns[0])
+    places = min(PLACES, 1 << max(15, (16 * numbers.count()).bit_length()))
+    place = number.bitwiseAND(F.lit(places - 1))
+    # Dealt before they are aggregated: a map of each task's own numbers would be nearly empty.
+    parts = (numbers.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(F.lit(0x7FFF)).alias("bit"))
+             .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+    taken = np.zeros((places >> 15, 1 << 12), dtype=np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist()):
+        taken[part] = np.frombuffer(bits, np.uint8)
+    return taken.reshape(-1)
+
+
+def may_hold(taken: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which of the numbers fall on a place taken; true for all that the map was made of, and for few others."""
+    place = numbers.astype(np.uint64) & np.uint64(8 * len(taken) - 1)
+    return (taken[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _end(percent: int) -> np.uint64:
+    """Shingles with hashes below this are counted in full. As signed numbers, these start from 0."""
+    return np.uint64(min(COUNTED * (100 - percent) / 100, 0.5) * 2 ** 64)
+
+
+def repeated_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``shingle, n``: shingles of two or more documents, with their number.
+
+    Those with the smallest hashes are counted in full. Of the others, every task names those that
+    occur twice among each SLICE of its own.
     """
-    # As signed numbers, the hashes below ``end`` start from 0.
-    end = np.uint64(min(COUNTED * (100 - percent) / 100, 0.5) * 2 ** 64)
+    end = _end(percent)
 
     def often(held: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(held), return_counts=True)
@@ -65,14 +93,29 @@ def common_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
         if held:
             yield often(held)
 
-    least = max(COMMON_LEAST, int(COMMON_SHARE * docs.count()))
     counted = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    low = F.col("shingle").between(0, int(end) - 1)
-    table = counted.filter(F.col("n") >= F.when(low, min(least, LIST // 2)).otherwise(least)).toArrow()
+    return saved(counted.filter("n > 1"), "repeated")
+
+
+def common_shingles(docs: DataFrame, size: int, percent: int, repeated: DataFrame | None = None) -> np.ndarray:
+    """Hashes of shingles that many documents share, most shared last.
+
+    Shingles counted in full are common from half of LIST documents on, so that however large the
+    corpus, lists of indexed shingles stay short.
+    The list only sets the order in which shingles are indexed, so the join is exact whatever it holds.
+    """
+    if repeated is None:
+        repeated = repeated_shingles(docs, size, percent)
+    least = max(COMMON_LEAST, int(COMMON_SHARE * docs.count()))
+    table = repeated.filter(F.col("n") >= F.when(_counted_in_full(percent), min(least, LIST // 2)).otherwise(least)).toArrow()
     order = np.lexsort((table["shingle"].to_numpy(), table["n"].to_numpy()))
     return table["shingle"].to_numpy()[order].view(np.uint64)
 
 
+def _counted_in_full(percent: int) -> Column:
+    return F.col("shingle").between(0, int(_end(percent)) - 1)
+
+
 def _keys(sets: Words) -> list[bytes | None]:
     """A 128-bit name of every set, equal for equal sets; null for the empty set."""
     out = np.zeros((len(sets.bounds) - 1, 2), dtype=np.uint64)
@@ -106,10 +149,16 @@ def differing_bits(x: bytes, y: bytes) -> int:
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, text_hash, n, key, bits, prefix``: each document's set and its rarest shingles."""
-    common = common_shingles(docs, size, percent)
+    """``doc_id, text_hash, n, key, bits, prefix``: each document's set and its rarest shingles.
+
+    Shingles known to be in no other document link nothing and are left out. They are most of all.
+    """
+    repeated = repeated_shingles(docs, size, percent)
+    common = common_shingles(docs, size, percent, repeated)
     order = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
+    taken = places_taken(repeated.filter(_counted_in_full(percent)).select("shingle"))
+    shared = docs.sparkSession.sparkContext.broadcast((common[order], order, taken))
+    end = _end(percent)
 
     def prefix(one: np.ndarray, hot: np.ndarray, rank: np.ndarray) -> np.ndarray:
         n = len(one)
@@ -122,10 +171,11 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return one[:n - _needed(n, percent) + 1]
 
     def run(batches):
-        hot, rank = shared.value
+        hot, rank, taken = shared.value
         for part in slices(batches):
             sets = shingles(split_words(part.column("text"), SPACED), size)
             rare = [prefix(sets.hashes[a:b], hot, rank) for a, b in zip(sets.bounds[:-1], sets.bounds[1:])]
+            rare = [one[(one >= end) | may_hold(taken, one)] for one in rare]
             ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])])
             flat = np.concatenate(rare) if rare else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -231,7 +281,14 @@ def _searched(docs: DataFrame, families: DataFrame, size: int, percent: int) ->
         F.when(F.col("blocks") > 1, room).otherwise(F.pmod(room, F.lit(rooms))).alias("room"), "blocks", "key",
         F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("own"),
         F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+    # Few texts are in a family; the others need not move.
+    taken = docs.sparkSession.sparkContext.broadcast(places_taken(families.select("text_hash")))
+
+    @F.pandas_udf("boolean")
+    def in_family(text_hash: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(taken.value, text_hash.to_numpy()))
+
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).filter(in_family("text_hash")).join(
         placed, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")))
 
     def shingled(batches):
