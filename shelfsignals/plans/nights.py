@@ -74,7 +74,8 @@ def open_nights(spark: SparkSession, root: str, warehouse: str | None = None,
     """The warehouse over the tables of ``root`` as left by the nights in its ledger."""
     wh = Warehouse.at(spark, warehouse, "ingest-nights")
     done = storage.distinct_dates(ledger(wh))
-    return wh.import_tables(root, tables, unfinished=landed_nights(read_table(spark, root, "landed_products")).keys() - done)
+    nights = landed_nights(read_table(spark, root, "landed_products"))
+    return wh.import_tables(root, tables, unfinished=nights.keys() - done).keep_input("history")
 
 
 def remaining_nights(spark: SparkSession, root: str, wh: Warehouse) -> Iterator[tuple[object, Callable[[], bool]]]:

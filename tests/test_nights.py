@@ -123,3 +123,11 @@ def test_delivered_index_equals_the_point_in_time_index(spark):
         known = hist.point_in_time(history, t).where(F.col("observed_at") <= F.lit(t).cast("timestamp"))
         want = {r.observed_date: r.index_value for r in indices.inflation_index(known).collect()}.get(day)
         assert got[day].delivered_value == want
+
+
+def test_nights_work_out_current_history_once(spark, tmp_path):
+    root, place = data_root("odd"), str(tmp_path / "wh")
+    wh = nights.open_nights(spark, root, place, ("history", "prices", "cold_prices"))
+    assert _rows(wh.history().drop("observed_date")) == _rows(hist.current_history(read_table(spark, root, "history")))
+    for rows, source in ((wh.history(), "history.parquet"),):
+        assert rows.inputFiles() and not any(source in file for file in rows.inputFiles())
