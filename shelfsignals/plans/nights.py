@@ -75,7 +75,8 @@ def open_nights(spark: SparkSession, root: str, warehouse: str | None = None,
     wh = Warehouse.at(spark, warehouse, "ingest-nights")
     done = storage.distinct_dates(ledger(wh))
     nights = landed_nights(read_table(spark, root, "landed_products"))
-    return wh.import_tables(root, tables, unfinished=nights.keys() - done).keep_input("history")
+    wh.import_tables(root, tables, unfinished=nights.keys() - done).keep_input("history")
+    return wh.keep_input("cold") if "cold_prices" in tables else wh
 
 
 def remaining_nights(spark: SparkSession, root: str, wh: Warehouse) -> Iterator[tuple[object, Callable[[], bool]]]:

@@ -129,5 +129,5 @@ def test_nights_work_out_current_history_once(spark, tmp_path):
     root, place = data_root("odd"), str(tmp_path / "wh")
     wh = nights.open_nights(spark, root, place, ("history", "prices", "cold_prices"))
     assert _rows(wh.history().drop("observed_date")) == _rows(hist.current_history(read_table(spark, root, "history")))
-    for rows, source in ((wh.history(), "history.parquet"),):
+    for rows, source in ((wh.history(), "history.parquet"), (wh.cold(), "cold_prices.parquet")):
         assert rows.inputFiles() and not any(source in file for file in rows.inputFiles())
