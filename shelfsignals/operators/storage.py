@@ -17,9 +17,10 @@ from __future__ import annotations
 import uuid
 from typing import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsignals.operators.history import version_order
 from shelfsignals.sources.tables import path_exists, read_or_empty
 from shelfsignals.sources.warehouse import (BUCKET, CELL, DATE_PART, Warehouse, on_dates, with_date_part,
                                             write_partitioned)
@@ -46,14 +47,18 @@ def touched_cells(rows: DataFrame) -> list[tuple]:
     return sorted(tuple(r) for r in rows.select(*CELL).distinct().collect() if r[0] is not None)
 
 
+def cell_marks(wh: Warehouse, cells: Iterable[tuple]) -> DataFrame:
+    """The row of nulls that keeps each of ``cells`` in place."""
+    return wh.spark.createDataFrame(list(cells), f"{DATE_PART} date, {BUCKET} int")
+
+
 def replace_cells(wh: Warehouse, table: str, rows: DataFrame, cells: Iterable[tuple],
                   compression: str | None = None) -> None:
     """Make ``rows``, which carry the partition columns, the whole content of ``cells``."""
     cells = list(cells)
     if not cells:
         return
-    marks = wh.spark.createDataFrame(cells, f"{DATE_PART} date, {BUCKET} int")
-    write_partitioned(rows.unionByName(marks, allowMissingColumns=True), wh.path(table), part=CELL,
+    write_partitioned(rows.unionByName(cell_marks(wh, cells), allowMissingColumns=True), wh.path(table), part=CELL,
                       dynamic=True, compression=compression, lookup=wh.LOOKUPS.get(table))
     wh.hold(table, cells)
 
@@ -62,11 +67,25 @@ def overlay_dates(wh: Warehouse, table: str, rows: DataFrame, dates: list) -> No
     """Write ``dates`` of ``table`` as its input rows with ``rows`` on top, matched by key.
 
     Only the input table is read, never what an earlier call wrote, so a call that is repeated
-    after a crash at any point ends with the same content.
+    after a crash at any point ends with the same content. Everything is dealt by cell once: that
+    serves the search for current versions, the match by key and the write.
     """
-    if dates:
-        content = replace_keys(wh.TABLE_KEYS[table])(wh.input_on(table, dates), wh.with_cells(rows, table))
-        replace_cells(wh, table, content, wh.cells_of(dates))
+    if not dates:
+        return
+    cells = wh.cells_of(dates)
+    stored = wh.versions_on(table, dates)
+    both = (stored.withColumn("_new", F.lit(False))
+            .unionByName(wh.with_cells(rows, table).select(*stored.columns, F.lit(True).alias("_new")))
+            .unionByName(cell_marks(wh, cells).withColumn("_new", F.lit(True)), allowMissingColumns=True))
+    versioned = table == "history"
+    order = [F.col("_new").desc(), *(version_order(stored.drop(*CELL)) if versioned else [])]
+    of_key = Window.partitionBy(*CELL, *wh.TABLE_KEYS[table]).orderBy(*order)
+    kept = ~F.col("_replaced") & (F.col("_rank") == 1) if versioned else ~F.col("_replaced")
+    content = (both.repartition(*CELL)
+               .withColumns({"_replaced": F.first("_new").over(of_key), "_rank": F.row_number().over(of_key)})
+               .where(F.col("_new") | kept).drop("_new", "_replaced", "_rank"))
+    write_partitioned(content, wh.path(table), part=CELL, dynamic=True, lookup=wh.LOOKUPS.get(table), dealt=True)
+    wh.hold(table, cells)
 
 
 def kept_until_done(wh: Warehouse, name: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, Callable]:
@@ -99,8 +118,7 @@ def merge_into(wh: Warehouse, table: str, updates: DataFrame, policy: MergePolic
         existing = wh.read(table, keep_partition=True).where(
             # The same dates as a time range, which input tables without date folders can push down.
             on_dates(wh.TIME_COLUMNS[table], sorted({day for day, _ in cells})) & wh.in_cells(cells))
-        marks = wh.spark.createDataFrame(cells, f"{DATE_PART} date, {BUCKET} int")
-        return policy(existing, staged).unionByName(marks, allowMissingColumns=True)
+        return policy(existing, staged).unionByName(cell_marks(wh, cells), allowMissingColumns=True)
 
     content, done = kept_until_done(wh, f"{table}-{token or uuid.uuid4().hex[:12]}", merged)
     cells = touched_cells(content)

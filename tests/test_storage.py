@@ -202,3 +202,26 @@ def test_retagging_works_out_current_history_once(spark, tmp_path, monkeypatch):
     assert [(r["old_ticker"], r["parent_ticker"]) for r in tags.collect()] == [("OLD", "NEW")]
     assert [r["parent_ticker"] for r in spark.read.parquet(str(tmp_path / "warehouse/history")).where("product_id is not null").collect()] == ["NEW"]
     assert len(read) == 1
+
+
+def test_overlaid_dates_are_dealt_once(spark, tmp_path, monkeypatch):
+    def observed(product, written, price):  # made-up observations of one evening
+        at = dt.datetime(2026, 11, 2, 18)
+        return (at, at + dt.timedelta(hours=written), "Zepto", "zepto_BLR_IND", product, "Milk", "Dairy", "Amul",
+                Decimal(price), Decimal(price), True, "AMUL", at, None, None)
+
+    stored = [observed("versions", 1, 10), observed("versions", 2, 11), observed("versions", 2, 11), observed("replaced", 9, 20)]
+    spark.createDataFrame(stored, schemas.HISTORY).write.parquet(str(tmp_path / "in/history.parquet"))
+    wh = Warehouse(spark, str(tmp_path / "wh")).import_tables(str(tmp_path / "in"), ["history"])
+    plans, write = [], merges.write_partitioned
+
+    def planned(rows, path, **how):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, path, **how)
+
+    monkeypatch.setattr(merges, "write_partitioned", planned)
+    new = spark.createDataFrame([observed("replaced", 1, 21), observed("added", 1, 30)], schemas.HISTORY)
+    merges.overlay_dates(wh, "history", new, [dt.date(2026, 11, 2)])
+    assert sorted((r["product_id"], int(r["discount_price"])) for r in wh.history().collect()) == [
+        ("added", 30), ("replaced", 21), ("versions", 11)]
+    assert [plan.count("Exchange") for plan in plans] == [1]
