@@ -9,6 +9,7 @@ Layout under a warehouse root:
 * ``errors/batch_id=...``               -- structurally invalid responses.
 * ``feeds/<feed>/year=YYYY/month=MM/day=DD`` -- delivered signal feeds.
 * ``_staging/...``                      -- scratch of a running merge.
+* ``_inputs/<table>``                   -- input rows that nightly jobs keep (:meth:`Warehouse.keep_input`).
 
 The three keyed tables are rewritten one *cell* at a time: the rows of one date whose key falls into one
 of ``buckets`` hash buckets. A late delivery of a few rows so rewrites a few buckets of their dates, not
