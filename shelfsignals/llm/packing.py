@@ -178,7 +178,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sequence), pa.array(offset)],
                                              ["row", "sequence_id", "offset"])
 
-    placed = numbered.join(before, ["task", "size"]).select("row", "size", "nth", "before").mapInArrow(
+    # The counts are few, so they are hashed: sorting both sides would take buffers in every task.
+    placed = numbered.join(before.hint("shuffle_hash"), ["task", "size"]).select("row", "size", "nth", "before").mapInArrow(
         place, T.StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long"))
     return placed.select("row.*", "sequence_id", "offset")
 

@@ -114,8 +114,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(read_table(spark, root, "documents"))
-    # The ids are compared by checksum here, so the packing moves no tokens.
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+    # The ids are compared by checksum here, so the packing moves no tokens. Stored first, the pieces are
+    # numbered by the Python workers that cut them; in one step each task would hold two workers at once.
+    return packing.pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "tokens")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from shelfsignals.llm import queries
 from shelfsignals.llm.packing import Plan, pack, sequences, token_pieces
 
 TEXTS = [None, "", "  \n", "one short text", "one short text", "Ünïcode 😀 <|endoftext|> ÇA", "x" * 9000,
@@ -68,3 +69,19 @@ def test_other_columns_pass_through(spark):
     assert sorted((r["length"], r["task"], r["nth"]) for r in rows) == [(2, None, 1.5), (3, "x", None), (3, "x", None)]
     assert _check_places([(r["sequence_id"], r["offset"], r["length"]) for r in rows], 5) == 2
     assert pack(pieces.limit(0), 5).collect() == []
+
+
+def test_no_task_needs_two_python_workers_or_sorts_pieces(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    plans = []
+
+    def plan(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return df
+
+    monkeypatch.setattr(queries.packing, "pack", lambda pieces: plan(pack(plan(pieces))))
+    assert queries.packed_sequences(spark, str(tmp_path)).count() >= len(TEXTS)
+    given, placed = plans
+    assert "MapInArrow" not in given
+    assert "ShuffledHashJoin" in placed and "SortMergeJoin" not in placed
