@@ -19,16 +19,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsignals import schemas
 from shelfsignals.operators import storage, stockouts
-from shelfsignals.operators.history import CURRENT_HISTORY_CTE, current_history, version_order
+from shelfsignals.operators.history import CURRENT_HISTORY_CTE, version_order
 from shelfsignals.plans import ingest as ingest_plan
 from shelfsignals.plans import payloads as payload_plan
 from shelfsignals.plans.storage import mirror_to_hot, price_rows_of_history, read_feed, write_feed
 from shelfsignals.sources.streams import stream_table
 from shelfsignals.sources.tables import read_or_empty
-from shelfsignals.sources.warehouse import CELL, DATE_PART, Warehouse, partitioned_schema, write_partitioned
+from shelfsignals.sources.warehouse import BUCKET, CELL, DATE_PART, Warehouse, partitioned_schema, write_partitioned
 
 HISTORY_KEY = list(schemas.HISTORY_KEY)
 
@@ -44,44 +45,57 @@ def run_stream(stream: DataFrame, handler, checkpoint: str, once: bool = True):
 
 # History mirror ------------------------------------------------------------
 class HistoryMirror:
-    """Current history of all rows that have arrived, in the folder ``name`` of a stream's warehouse."""
+    """Current history of all rows that have arrived, in the folder ``name`` of a stream's warehouse.
 
-    def __init__(self, wh: Warehouse, name: str):
+    It is kept as the changes of every micro-batch, each in a folder of its own, with the columns up to
+    ``through``. Arriving rows are so dealt and written once, and nothing stored is ever rewritten. The
+    current version of a key is the first, in version order, of those that any micro-batch made current.
+    """
+
+    def __init__(self, wh: Warehouse, name: str, through: str = "parent_ticker"):
         self.wh = Warehouse(wh.spark, wh.path(name), wh.buckets)
+        names = schemas.HISTORY.fieldNames()
+        self.columns = names[:names.index(through) + 1]
+        fields = [schemas.HISTORY[c] for c in self.columns]
+        self.schema = T.StructType(fields).add("sign", "integer").add(DATE_PART, "date").add(BUCKET, "integer")
+
+    def _folder(self, epoch: int) -> str:
+        return f"{self.wh.path('changes')}/epoch={epoch}"
 
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """What ``rows`` change: the new current versions with ``sign`` 1, those they replace with -1."""
+    def changes(self, rows: DataFrame, epoch: int = 0) -> DataFrame:
+        """What ``rows`` change: the new current versions with ``sign`` 1, those they replace with -1.
+
+        They carry the partition columns and are dealt by them. What ``epoch`` stored itself, before it was
+        cut off, does not count.
+        """
         wh = self.wh
-        rows = rows.select(*schemas.HISTORY.fieldNames())
-        arrived = wh.with_cells(current_history(rows), "history").withColumn("sign", F.lit(1))
-        stored_cells = set(wh.stored_cells("history"))
-        cells = [c for c in storage.touched_cells(wh.with_cells(rows, "history")) if c in stored_cells]
-        if not cells:
-            return arrived.drop(*CELL)
-        stored = wh.read("history", keep_partition=True).where(wh.in_cells(cells)).join(
-            rows.select(*HISTORY_KEY), HISTORY_KEY, "left_semi")
-        versions = stored.withColumn("sign", F.lit(-1)).unionByName(arrived.where(wh.in_cells(cells)))
-        # Of two versions of a key one is current. If it was stored before, nothing changes; equal
-        # versions (a repeated row) leave the stored one in place.
+        versions = wh.with_cells(rows.select(*self.columns), "history").withColumn("sign", F.lit(1))
+        stored = read_or_empty(wh.spark, wh.path("changes"), T.StructType([*self.schema]).add("epoch", "integer"))
+        stored = stored.where(F.col("epoch") != epoch).drop("epoch")
+        stored_cells = set(storage.touched_cells(stored))
+        cells = stored_cells and stored_cells.intersection(storage.touched_cells(versions))
+        if cells:
+            keys = versions.where(wh.in_cells(cells)).select(*HISTORY_KEY)
+            earlier = stored.where(wh.in_cells(cells) & (F.col("sign") == 1)).join(keys, HISTORY_KEY, "left_semi")
+            versions = versions.unionByName(earlier.withColumn("sign", F.lit(-1)))
+        # Of equal versions (a repeated row) the stored one comes first and stays.
         order = version_order(versions.drop("sign", *CELL)) + [F.col("sign")]
-        first = F.first("sign").over(Window.partitionBy(*HISTORY_KEY).orderBy(*order))
-        replaced = versions.withColumn("_first", first).where("_first = 1").drop("_first")
-        # Cells that hold nothing yet take their rows as they are.
-        return arrived.where(~wh.in_cells(cells)).unionByName(replaced).drop(*CELL)
+        of_key = Window.partitionBy(*CELL, *HISTORY_KEY).orderBy(*order)
+        so_far = of_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # If the first version of a key is new, it replaces the first of the stored ones.
+        return (versions.repartition(*CELL)
+                .withColumns({"_first": F.first("sign").over(so_far), "_new": F.count_if(F.col("sign") == 1).over(so_far),
+                              "_stored": F.count_if(F.col("sign") == -1).over(so_far)})
+                .where("_first = 1 and if(sign = 1, _new = 1, _stored = 1)").drop("_first", "_new", "_stored"))
 
     def absorb(self, rows: DataFrame, epoch: int, use: Callable[[DataFrame], None]) -> None:
-        """Hand the changes of one micro-batch to ``use`` and take them over.
+        """Store the changes of one micro-batch and hand them to ``use``.
 
-        The changes are stored first. If the micro-batch is cut off and replayed, ``use`` gets the
-        same ones again, so it must leave the same state when called twice.
+        If the micro-batch is cut off and replayed, ``use`` gets the same ones again, so it must leave the
+        same state when called twice.
         """
-        changes, done = storage.kept_until_done(self.wh, f"changes-{epoch}", lambda: self.changes(rows))
-        use(changes)
-        storage.merge_into(self.wh, "history", changes.where("sign = 1").drop("sign"),
-                           storage.replace_keys(HISTORY_KEY), token=f"stream-{epoch}", stored=True)
-        self._done, previous = done, getattr(self, "_done", None)
-        if previous:
-            previous()  # its micro-batch is committed by now and can't come again
+        write_partitioned(self.changes(rows, epoch), self._folder(epoch), part=CELL, dynamic=True, dealt=True)
+        use(read_or_empty(self.wh.spark, self._folder(epoch), self.schema).drop(*CELL))
 
 
 def sync_prices_stream(spark: SparkSession, wh: Warehouse, history: DataFrame):
@@ -121,7 +135,7 @@ def book_stockouts(wh: Warehouse, changes: DataFrame, epoch: int) -> None:
 
 
 def brand_stockouts_stream(spark: SparkSession, wh: Warehouse, history: DataFrame):
-    mirror = HistoryMirror(wh, "counted")
+    mirror = HistoryMirror(wh, "counted", through="stock_status")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         mirror.absorb(batch, epoch, lambda changes: book_stockouts(wh, changes, epoch))

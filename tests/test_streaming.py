@@ -133,3 +133,27 @@ def test_first_arrivals_are_dealt_once(spark, tmp_path, name):
     changes = jobs.HistoryMirror(Warehouse(spark, str(tmp_path)), name).changes(rows)
     assert [r["sign"] for r in changes.collect()] == [1]
     assert changes._jdf.queryExecution().sparkPlan().toString().count("Window [") == 1
+
+
+def test_mirror_stores_each_micro_batch_once(spark, tmp_path):
+    at = dt.datetime(2026, 11, 2, 18)
+
+    def rows(*versions):
+        return spark.createDataFrame(
+            [(at, at + dt.timedelta(hours=hour), "Zepto", "zepto_BLR_IND", product, "Milk", "Dairy", "Amul", None, None,
+              stocked, None, at, None, None) for product, hour, stocked in versions], schemas.HISTORY)
+
+    def absorb(epoch, *versions):
+        seen = []
+        mirror.absorb(rows(*versions), epoch, lambda changes: seen.extend(changes.collect()))
+        return sorted((r["product_id"], r["sign"], r["stock_status"]) for r in seen)
+
+    mirror = jobs.HistoryMirror(Warehouse(spark, str(tmp_path)), "counted", "stock_status")
+    assert absorb(0, ("a", 1, True), ("b", 1, True), ("b", 1, True)) == [("a", 1, True), ("b", 1, True)]
+    stored = set(tmp_path.rglob("*.parquet"))
+    second = [("a", -1, True), ("a", 1, False), ("c", 1, True)]
+    for _ in range(2):  # the second time as after a crash
+        assert absorb(1, ("a", 2, False), ("b", 0, False), ("b", 1, True), ("c", 1, True)) == second
+    assert absorb(2, ("a", 3, True), ("a", 1, True)) == [("a", -1, False), ("a", 1, True)]
+    assert stored <= set(tmp_path.rglob("*.parquet"))
+    assert sum(spark.read.parquet(str(p)).count() for p in tmp_path.rglob("*.parquet") if p.is_file()) == 7
